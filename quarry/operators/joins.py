@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only after its size has been counted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped to every executor.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when a count proves it has at most ``limit`` rows.
+
+    Larger inputs are returned unmarked and join by shuffle (AQE can still
+    switch to a broadcast from runtime statistics).
+    """
+    if df.limit(limit + 1).count() <= limit:
+        return F.broadcast(df)
+    return df
