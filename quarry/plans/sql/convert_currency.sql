@@ -4,7 +4,7 @@ WITH latest AS (
   FROM quotes WHERE ticker IS NOT NULL AND close IS NOT NULL AND TRY_CAST(date AS DATE) IS NOT NULL
   GROUP BY ticker
 ), dim AS (
-  SELECT ticker, arg_min(currency, (CASE catalog WHEN 'default' THEN 0 WHEN 'b3' THEN 1 WHEN 'sp500' THEN 2 ELSE 3 END, catalog_position)) AS currency
+  SELECT ticker, arg_min_null(currency, (CASE catalog WHEN 'default' THEN 0 WHEN 'b3' THEN 1 WHEN 'sp500' THEN 2 ELSE 3 END, catalog_position)) AS currency
   FROM assets WHERE ticker IS NOT NULL GROUP BY ticker
 ), fx AS (
   SELECT arg_max(value, (TRY_CAST(date AS DATE), loaded_at)) AS fx

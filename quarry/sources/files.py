@@ -54,7 +54,8 @@ def scan_csv(spark: SparkSession, paths, sep: str = ",", encoding: str = "UTF-8"
     if encoding.replace("-", "").upper() == "UTF8":
         _check_utf8(spark, paths, "csv_bad_encoding")
     opts = {"header": header, "sep": sep, "encoding": encoding, "multiLine": True,
-            "escape": '"', "mode": "PERMISSIVE"}
+            "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
     columns = spark.read.options(**opts).csv(paths).columns
     if not columns:
         raise QuarryError("csv_empty_file", path=",".join(paths))

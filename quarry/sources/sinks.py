@@ -52,7 +52,8 @@ def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> str:
     parts_dir = f"{path}.parts-{uuid.uuid4().hex[:12]}"
     (df.write.mode("overwrite").option("header", False).option("sep", sep).option("encoding", "UTF-8")
        .option("quoteAll", False).option("escape", '"').option("nullValue", "")
-       .option("emptyValue", '""').csv(parts_dir))
+       .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False).csv(parts_dir))
     fs, out_path, jvm, conf = _fs(spark, path)
     names = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(parts_dir))
              if s.getPath().getName().startswith("part-")]
