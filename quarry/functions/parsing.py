@@ -109,22 +109,50 @@ def _compile_format(fmt: str) -> tuple[str, list[str]]:
     return "".join(regex), fields
 
 
-def parse_date(c, date_format: str) -> Column:
+_JAVA_FIELDS = {"Y": "yyyy", "y": "yy", "m": "M", "d": "d", "H": "H", "M": "m", "S": "s"}
+
+
+def _java_pattern(fmt: str) -> str:
+    out, i = [], 0
+    while i < len(fmt):
+        if fmt[i] == "%" and i + 1 < len(fmt):
+            out.append(_JAVA_FIELDS[fmt[i + 1]])
+            i += 2
+        else:
+            ch = fmt[i]
+            out.append(f"'{ch}'" if ch.isalpha() else ch)
+            i += 1
+    return "".join(out)
+
+
+def parse_date(c, date_format: str, trimmed: bool = False) -> Column:
     """Read date text with exactly one strftime-style format as ``timestamp_ntz``.
 
     The text is trimmed; day, month and time fields may lack a leading zero;
     a two-digit year from 69 to 99 is 19xx and from 00 to 68 is 20xx. Text that
     does not fully match, or is not a real calendar date, gives null.
+
+    An anchored regex of the format's shape guards the parse, so text of
+    another shape costs one regex test. Date-only formats are then parsed by
+    Spark's strict date parser; formats with a time are assembled from the
+    regex groups, which keeps them free of any session time zone.
     """
     regex, fields = _compile_format(date_format)
-    text = trim_unicode(col_of(c).cast("string"))
+    if "Y" not in fields and "y" not in fields:
+        raise ValueError("a date format needs a year")
+    text = col_of(c).cast("string")
+    if not trimmed:
+        text = trim_unicode(text)
+    if not any(f in fields for f in ("H", "M", "S")):
+        day = F.try_to_date(text, _java_pattern(date_format))
+        if "y" in fields:
+            day = F.when(F.year(day) >= 2069, F.add_months(day, -1200)).otherwise(day)
+        return F.when(text.rlike(regex), day.cast("timestamp_ntz"))
     part = {f: F.regexp_extract(text, regex, i + 1).try_cast("int") for i, f in enumerate(fields)}
     if "Y" in part:
         year = part["Y"]
-    elif "y" in part:
-        year = part["y"] + F.when(part["y"] >= 69, F.lit(1900)).otherwise(F.lit(2000))
     else:
-        raise ValueError("a date format needs a year")
+        year = part["y"] + F.when(part["y"] >= 69, F.lit(1900)).otherwise(F.lit(2000))
     zero = F.lit(0)
     ts = F.try_make_timestamp_ntz(
         years=year, months=part["m"], days=part["d"],

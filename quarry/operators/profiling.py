@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from ..functions.parsing import parse_boolean, parse_date, parse_number
 from .inference import Guess, detect, elect_date_format, q
+from .parallel import pinned, spread
 
 TOP_VALUES = 10
 KEY_RATIO = 0.95
@@ -88,14 +89,15 @@ def frequencies(df: DataFrame, columns: list[str], top: int = TOP_VALUES) -> dic
     """
     if not columns:
         return {}
-    pairs = df.select(F.explode(F.array(*[
+    pairs = spread(df).select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("k"), as_text(df, c).alias("v")) for i, c in enumerate(columns)
     ])).alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull())
-    counts = pairs.groupBy("k", "v").count()
+    counts = pairs.groupBy("k", "v").count().persist()
     distinct = {r["k"]: r["n"] for r in counts.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
     w = Window.partitionBy("k").orderBy(F.col("count").desc(), F.col("v"))
     best = (counts.withColumn("r", F.row_number().over(w)).where(F.col("r") <= top)
             .select("k", "v", "count", "r").collect())
+    counts.unpersist()
     tops: dict[int, list] = {}
     for r in sorted(best, key=lambda r: (r["k"], r["r"])):
         tops.setdefault(r["k"], []).append((r["v"], r["count"]))
@@ -104,58 +106,61 @@ def frequencies(df: DataFrame, columns: list[str], top: int = TOP_VALUES) -> dic
 
 # -- the wide aggregate --------------------------------------------------------------
 
-def _numeric_exprs(p: str, x: Column) -> list[Column]:
-    return [
-        F.count(x).alias(p + "values"), F.avg(x).alias(p + "mean"),
-        F.stddev_samp(x).alias(p + "std"), F.min(x).alias(p + "min"), F.max(x).alias(p + "max"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(p + "quartiles"),
-    ]
-
-
-def _flag_exprs(p: str, df: DataFrame, name: str) -> list[Column]:
-    x = F.nanvl(q(name).cast("double"), F.lit(None).cast("double"))
-    return [
-        F.bool_and(F.when(x.isNotNull(), x == F.floor(x))).alias(p + "whole"),
-        F.bool_and(F.when(x.isNotNull(), x.isin(0.0, 1.0))).alias(p + "zero_one"),
-        F.min(q(name).cast("decimal(38,0)")).alias(p + "imin"),
-        F.max(q(name).cast("decimal(38,0)")).alias(p + "imax"),
-    ]
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def column_stats(df: DataFrame, kinds: dict[str, str], formats: dict[str, str | None] | None = None,
                  flags: bool = True) -> dict[str, dict]:
-    """Statistics of every column by its semantic type, from one aggregate.
+    """Statistics of every column by its semantic type, from one grouped aggregate.
 
-    ``kinds`` maps columns to numeric, date, boolean, category or text.
+    ``kinds`` maps columns to numeric, date, boolean, category or text. Each
+    row is unpivoted into one (column, value) row per profiled column, with
+    the value already read as a number, timestamp, boolean or length, and a
+    ``groupBy(column)`` computes every statistic with a fixed set of
+    aggregate expressions.
     """
     formats = formats or {}
-    exprs = [F.count(F.lit(1)).alias("rows")]
+    null = {"x": T.DoubleType(), "ts": T.TimestampNTZType(), "b": T.BooleanType(),
+            "ln": T.IntegerType(), "fx": T.DoubleType(), "fd": T.DecimalType(38, 0)}
+    items, names = [], {}
     for i, f in enumerate(df.schema.fields):
         if f.name not in kinds:
             continue
-        p, kind = f"c{i}_", kinds[f.name]
-        exprs.append(F.count(present(df, f.name)).alias(p + "count"))
+        kind = kinds[f.name]
+        names[i] = f.name
+        v = {k: F.lit(None).cast(t) for k, t in null.items()}
         if kind == "numeric":
-            exprs += _numeric_exprs(p, as_number(df, f.name))
+            v["x"] = as_number(df, f.name)
         elif kind == "date":
-            t = as_timestamp(df, f.name, formats.get(f.name))
-            exprs += [F.min(t).alias(p + "dmin"), F.max(t).alias(p + "dmax")]
+            v["ts"] = as_timestamp(df, f.name, formats.get(f.name))
         elif kind == "boolean":
-            b = as_boolean(df, f.name)
-            exprs += [F.count_if(b).alias(p + "true"), F.count_if(~b).alias(p + "false")]
-        if kind in ("category", "text"):
-            exprs.append(F.avg(F.char_length(as_text(df, f.name))).alias(p + "mean_length"))
+            v["b"] = as_boolean(df, f.name)
+        elif kind in ("category", "text"):
+            v["ln"] = F.char_length(as_text(df, f.name))
         if flags and isinstance(f.dataType, T.NumericType):
-            exprs += _flag_exprs(p, df, f.name)
-    row = df.agg(*exprs).collect()[0].asDict()
-    out = {}
-    for i, f in enumerate(df.schema.fields):
-        if f.name not in kinds:
-            continue
-        p = f"c{i}_"
-        out[f.name] = {k[len(p):]: v for k, v in row.items() if k.startswith(p)}
-        out[f.name]["rows"] = row["rows"]
-    return out
+            v["fx"] = F.nanvl(q(f.name).cast("double"), F.lit(None).cast("double"))
+            if isinstance(f.dataType, _INTEGRAL):
+                v["fd"] = q(f.name).cast("decimal(38,0)")
+        items.append(F.struct(F.lit(i).alias("k"), present(df, f.name).isNotNull().alias("has"),
+                              *[v[k].alias(k) for k in null]))
+    if not items:
+        return {}
+    long = spread(df).select(F.explode(F.array(*items)).alias("p")).select("p.*")
+    x, fx = F.col("x"), F.col("fx")
+    rows = long.groupBy("k").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("has").alias("count"),
+        F.count(x).alias("values"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
+        F.min(x).alias("min"), F.max(x).alias("max"),
+        F.percentile(x, [0.25, 0.5, 0.75]).alias("quartiles"),
+        F.min("ts").alias("dmin"), F.max("ts").alias("dmax"),
+        F.count_if("b").alias("true"), F.count_if(~F.col("b")).alias("false"),
+        F.avg("ln").alias("mean_length"),
+        F.bool_and(F.when(fx.isNotNull(), fx == F.floor(fx))).alias("whole"),
+        F.bool_and(F.when(fx.isNotNull(), fx.isin(0.0, 1.0))).alias("zero_one"),
+        F.min(fx).alias("fmin"), F.max(fx).alias("fmax"),
+        F.min("fd").alias("imin"), F.max("fd").alias("imax"),
+    ).collect()
+    return {names[r["k"]]: r.asDict() for r in rows}
 
 
 def _span_days(lo, hi):
@@ -171,7 +176,7 @@ def flags_from(name: str, data_type, count: int, distinct: int | None, st: dict)
     almost_constant = bool(count >= 2 and distinct is not None and (distinct <= 1 or ratio <= CONSTANT_RATIO))
     binary = identifier = None
     if isinstance(data_type, T.NumericType):
-        binary = bool(count > 0 and st.get("zero_one") and st.get("imin") == 0 and st.get("imax") == 1)
+        binary = bool(count > 0 and st.get("zero_one") and st.get("fmin") == 0 and st.get("fmax") == 1)
         whole = bool(count > 0 and st.get("whole"))
         named = name.lower() == "id" or name.lower().endswith("_id")
         integral = isinstance(data_type, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
@@ -212,8 +217,14 @@ def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tupl
     """One profile row per column (see ``PROFILE_SCHEMA``), chosen by its type.
 
     Without guesses the types are detected; a column absent from the given
-    guesses is profiled as text.
+    guesses is profiled as text. The input is read by several passes, so it
+    is pinned (spread and persisted) for the duration.
     """
+    with pinned(df) as held:
+        return _profile_rows(held, guesses)
+
+
+def _profile_rows(df: DataFrame, guesses: list[Guess] | None) -> list[tuple]:
     if guesses is None:
         guesses = detect(df)
     by_name = {g.column_name: g for g in guesses}
