@@ -45,7 +45,10 @@ def price_rows(frame: DataFrame, ticker_column: str = "ticker", date_column: str
             raise QuarryError("ranking_missing_column", column=name)
     types = {f.name: f.dataType for f in frame.schema.fields}
     price = _as_number(F.col(price_column), types[price_column])
-    return frame.select(
+    # Null tests on the raw columns reach the Parquet scan as pushed filters.
+    raw = frame.where(F.col(ticker_column).isNotNull() & F.col(date_column).isNotNull()
+                      & F.col(price_column).isNotNull())
+    return raw.select(
         F.col(ticker_column).cast("string").alias("ticker"),
         _as_date(F.col(date_column), types[date_column], date_format).alias("date"),
         price.alias("price"),
@@ -82,7 +85,7 @@ def benchmark_series(frame: DataFrame, code: int | None = 11, code_column: str =
         if name not in frame.columns:
             raise QuarryError("ranking_missing_column", column=name)
     types = {f.name: f.dataType for f in frame.schema.fields}
-    src = frame
+    src = frame.where(F.col(date_column).isNotNull() & F.col(rate_column).isNotNull())
     if code is not None:
         src = src.where(F.col(code_column) == F.lit(code))
     rows = src.select(
