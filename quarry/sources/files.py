@@ -106,9 +106,11 @@ def scan_json(spark: SparkSession, paths, schema: T.StructType | None = None,
     _check_paths(spark, paths, "json")
     docs = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("request_id"),
                                                           F.col("value").alias("body"))
-    first = F.trim(F.split(F.trim(F.col("body")), "\n").getItem(0))
-    broken = docs.where(F.try_parse_json(F.col("body")).isNull()) \
-        .select("request_id", F.try_parse_json(first).isNotNull().alias("lines")).limit(1).collect()
+    lines = F.filter(F.split(F.trim(F.col("body")), "\n"), lambda x: F.trim(x) != "")
+    as_lines = (F.size(lines) > 1) & F.forall(lines, lambda x: F.try_parse_json(x).isNotNull())
+    broken = docs.select("request_id", as_lines.alias("lines"),
+                         F.try_parse_json(F.col("body")).isNull().alias("invalid")) \
+        .where(F.col("lines") | F.col("invalid")).limit(1).collect()
     if broken:
         code = "json_use_lines_mode" if broken[0]["lines"] else "json_invalid"
         raise QuarryError(code, path=broken[0]["request_id"])
