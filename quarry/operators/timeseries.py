@@ -36,6 +36,20 @@ def _as_number(c: Column, data_type) -> Column:
     return parse_number(c.cast("string"))
 
 
+def _latest(value: str, keys: int) -> Column:
+    """The value of the latest delivery.
+
+    With one arrival column this is ``max_by``, whose buffer is fixed-width,
+    so Spark plans a hash aggregate with map-side combine. Rows tied on the
+    arrival key are copies of each other, so any of them gives the value.
+    Several arrival columns are compared as a struct, with the value itself
+    breaking ties.
+    """
+    if keys == 1:
+        return F.max_by(F.col(value), F.col("_arrival0"))
+    return F.max(F.struct(*[F.col(f"_arrival{i}") for i in range(keys)], F.col(value)))[value]
+
+
 def price_rows(frame: DataFrame, ticker_column: str = "ticker", date_column: str = "date",
                price_column: str = "close", arrival: tuple[str, ...] = ("loaded_at",),
                date_format: str | None = None) -> DataFrame:
@@ -67,8 +81,7 @@ def price_panel(frame: DataFrame, ticker_column: str = "ticker", date_column: st
     or unreadable ticker, date or price are dropped.
     """
     rows = price_rows(frame, ticker_column, date_column, price_column, arrival, date_format)
-    latest = F.max(F.struct(*[F.col(f"_arrival{i}") for i in range(len(arrival))], F.col("price")))
-    return rows.groupBy("ticker", "date").agg(latest["price"].alias("price"))
+    return rows.groupBy("ticker", "date").agg(_latest("price", len(arrival)).alias("price"))
 
 
 def benchmark_series(frame: DataFrame, code: int | None = 11, code_column: str = "code",
@@ -93,8 +106,8 @@ def benchmark_series(frame: DataFrame, code: int | None = 11, code_column: str =
         _as_number(F.col(rate_column), types[rate_column]).alias("rate"),
         *[F.col(a).alias(f"_arrival{i}") for i, a in enumerate(arrival)],
     ).where(F.col("date").isNotNull() & F.col("rate").isNotNull())
-    latest = F.max(F.struct(*[F.col(f"_arrival{i}") for i in range(len(arrival))], F.col("rate")))
-    rate = latest["rate"] / F.lit(100.0) if per_cent else latest["rate"]
+    latest = _latest("rate", len(arrival))
+    rate = latest / F.lit(100.0) if per_cent else latest
     return rows.groupBy("date").agg(rate.alias("rate"))
 
 
