@@ -129,3 +129,36 @@ def totals(held: DataFrame, shares: int = SHARES_PER_PICK, dividend_yield: float
         ((F.col("value_br") + F.col("value_us")) * F.lit(dividend_yield)).alias("projected_dividends"),
         (F.col("asset_count") * F.lit(brokerage)).alias("brokerage"),
     )
+
+
+def payout_income(payouts: DataFrame) -> DataFrame:
+    """Income per portfolio and payment year: count, gross, tax withheld and net.
+
+    Rows sharing a payout id are copies of one payout and count once. A
+    missing tax is the warehouse default 0. Payouts without a portfolio form
+    their own group (null ``portfolio_id``); the year is that of the ISO
+    payment date.
+    """
+    once = payouts.dropDuplicates(["payout_id"])
+    tax = F.coalesce(F.col("tax_withheld"), F.lit(0.0))
+    return (once.groupBy("portfolio_id", F.year(iso_date(F.col("payment_date"))).alias("year"))
+            .agg(F.count(F.lit(1)).alias("payouts"), F.sum("gross_amount").alias("gross"),
+                 F.sum(tax).alias("tax"), F.sum(F.col("gross_amount") - tax).alias("net"))
+            .select("portfolio_id", F.col("year").cast("int").alias("year"), "payouts", "gross", "tax", "net"))
+
+
+def position_values(positions: DataFrame, latest: DataFrame, assets_dim: DataFrame, fx: DataFrame) -> DataFrame:
+    """Open positions valued at the latest close.
+
+    market_value = quantity × close and unrealized = market_value − net_cost,
+    both in the asset's currency; market_value_brl restates USD values with
+    the single latest FX rate. Tickers without a close have null values.
+    """
+    closes = latest.select("ticker", "close")
+    dim = sized_broadcast(assets_dim.select("ticker", "currency"))
+    usd = (F.col("currency") == F.lit("USD")) & F.col("fx").isNotNull() & (F.col("fx") != 0)
+    value = F.col("quantity") * F.col("close")
+    return (positions.join(closes, "ticker", "left").join(dim, "ticker", "left").crossJoin(F.broadcast(fx))
+            .select("portfolio_id", "ticker", "quantity", "net_cost", "close", "currency",
+                    value.alias("market_value"), (value - F.col("net_cost")).alias("unrealized"),
+                    F.when(usd, value * F.col("fx")).otherwise(value).alias("market_value_brl")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import QuarryError
-from ..functions.parsing import iso_date
+from ..functions.parsing import iso_date, parse_date
 from .inference import q
 from .profiling import as_boolean, column_flags, present
 
@@ -195,3 +195,26 @@ def approx_profile(df: DataFrame, columns: list[str], accuracy: int = 10000, rsd
     schema = ("column_name string, count bigint, min double, max double, mean double, q1 double, "
               "median double, q3 double, approx_distinct bigint")
     return df.sparkSession.createDataFrame(rows, schema)
+
+
+def time_series(df: DataFrame, date_column: str, value_column: str, group_column: str | None = None) -> DataFrame:
+    """Rows ordered by group and time, text dates read with the one elected format.
+
+    Rows with an unreadable date, or a null value or group, are dropped;
+    nothing is aggregated or resampled. When no candidate format reads any
+    date the job fails with ``time_series_unreadable_dates``.
+    """
+    from .inference import elect_date_format
+    dt = df.schema[date_column].dataType
+    if isinstance(dt, T.StringType):
+        fmt = elect_date_format(df, date_column)[0]
+        if fmt is None:
+            raise QuarryError("time_series_unreadable_dates", column=date_column)
+        when = parse_date(q(date_column), fmt)
+    else:
+        when = q(date_column).cast("timestamp_ntz")
+    keys = [q(group_column).alias(group_column)] if group_column else []
+    out = df.select(*keys, when.alias("date"), q(value_column).cast("double").alias(value_column))
+    kept = out.where(F.col("date").isNotNull() & F.col(value_column).isNotNull()
+                     & (F.col(group_column).isNotNull() if group_column else F.lit(True)))
+    return kept.orderBy(*([group_column] if group_column else []), "date")

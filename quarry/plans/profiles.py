@@ -153,3 +153,8 @@ def top_values_job(spark: SparkSession, base_dir: str, top: int = 20) -> DataFra
 def preview_job(spark: SparkSession, base_dir: str, rows: int = 50) -> DataFrame:
     """The first portfolios by id with the table's counts."""
     return sel.preview(read_table(spark, base_dir, "portfolios"), "portfolio_id", rows)
+
+
+def time_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Indicator values per series in time order, for charting."""
+    return st.time_series(read_table(spark, base_dir, "indicators"), "date", "value", "code")

@@ -108,3 +108,18 @@ def bi_dataset_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily prices with asset attributes, as published for BI tools."""
     panel = price_panel(read_table(spark, base_dir, "quotes"))
     return wh.bi_dataset(panel, pf.asset_dimension(read_table(spark, base_dir, "assets")))
+
+
+def payout_income_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payout income per portfolio and payment year."""
+    return pf.payout_income(read_table(spark, base_dir, "payouts"))
+
+
+def position_values_job(spark: SparkSession, base_dir: str, fx_code: int = 1) -> DataFrame:
+    """Open positions valued at the latest close, also in reais."""
+    from ..operators.timeseries import latest_prices
+    held = positions_job(spark, base_dir)
+    latest = latest_prices(read_table(spark, base_dir, "quotes"))
+    dim = pf.asset_dimension(read_table(spark, base_dir, "assets"))
+    fx = pf.latest_fx(read_table(spark, base_dir, "indicators"), fx_code)
+    return pf.position_values(held, latest, dim, fx)

@@ -36,10 +36,13 @@ JOBS = {
     "detect_trend": profiles.detect_trend_job,
     "trend_per_ticker": profiles.trend_per_ticker_job,
     "correlation_matrix": profiles.correlation_matrix_job,
+    "time_series": profiles.time_series_job,
     "check_unique_keys": warehouse.check_unique_keys_job,
     "check_foreign_keys": warehouse.check_foreign_keys_job,
     "check_row_rules": warehouse.check_row_rules_job,
     "positions": warehouse.positions_job,
+    "payout_income": warehouse.payout_income_job,
+    "position_values": warehouse.position_values_job,
     "calendar_dimension": warehouse.calendar_dimension_job,
     "facet_values": market.facet_values_job,
     "filter_share_symbols": ingest.filter_share_symbols_job,
