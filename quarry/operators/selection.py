@@ -4,6 +4,8 @@ Filters on a dimension become semi joins against the set of kept keys, so
 the fact table is scanned once and never duplicated by repeated dimension
 rows. Every top-k is ``orderBy().limit()``, which Spark plans as a
 distributed partial top-k, with ties broken by a label so results are stable.
+Positions over a whole table come from ``number_rows``, which numbers
+range partitions in parallel instead of sending every row to one task.
 """
 
 from __future__ import annotations
@@ -11,11 +13,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .joins import sized_broadcast
 
 SHARE_SYMBOL = r"^[A-Z]{4}[3456]$"
 
 
+def number_rows(df: DataFrame, order, name: str = "position") -> DataFrame:
+    """``df`` with the 1-based position of every row in ``order``, numbered in parallel.
+
+    Rows are range-partitioned on ``order`` and stored once; each partition
+    numbers its own rows and a table of per-partition counts (one row per
+    partition) gives each partition its offset. No task holds more than its
+    range. ``order`` should be a total order for repeatable positions.
+    """
+    spark = df.sparkSession
+    parts = max(spark.sparkContext.defaultParallelism, 1)
+    ranged = materialize(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                         .withColumn("_part", F.spark_partition_id()))
+    counts = sorted((r["_part"], r["count"]) for r in ranged.groupBy("_part").count().collect())
+    offsets, total = [], 0
+    for part, count in counts:
+        offsets.append((part, total))
+        total += count
+    table = spark.createDataFrame(offsets, "_part int, _offset long")
+    w = Window.partitionBy("_part").orderBy(*order)
+    return (ranged.join(F.broadcast(table), "_part")
+            .withColumn(name, F.row_number().over(w) + F.col("_offset"))
+            .drop("_part", "_offset"))
+
+
 def filter_by_attributes(panel: DataFrame, assets: DataFrame, countries=(), sectors=()) -> DataFrame:
     """Panel rows of tickers with some asset row in ``countries`` and ``sectors``.
 
@@ -54,15 +81,17 @@ def facet_values(assets: DataFrame, facets=("country", "sector")) -> DataFrame:
         part = assets.select(F.lit(name).alias("facet"), F.col(name).cast("string").alias("value"))
         longs = part if longs is None else longs.unionByName(part)
     distinct = longs.where(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("facet").orderBy(F.col("value"))
-    return distinct.withColumn("position", F.row_number().over(w))
+    numbered = number_rows(distinct, [F.col("facet"), F.col("value")], "_global")
+    first = numbered.groupBy("facet").agg(F.min("_global").alias("_first"))
+    return (numbered.join(F.broadcast(first), "facet")
+            .select("facet", "value", (F.col("_global") - F.col("_first") + 1).alias("position")))
 
 
 def filter_share_symbols(tickers: DataFrame, column: str = "ticker") -> DataFrame:
     """Distinct ordinary and preferred share symbols (four letters and 3-6), ``.SA`` removed."""
     sym = F.regexp_replace(F.col(column), r"\.SA$", "")
     kept = tickers.select(sym.alias("symbol")).where(F.col("symbol").rlike(SHARE_SYMBOL)).distinct()
-    return kept.withColumn("position", F.row_number().over(Window.orderBy("symbol")))
+    return number_rows(kept, [F.col("symbol")])
 
 
 def build_universe(assets: DataFrame, catalogs=("b3", "sp500"), limit: int | None = None) -> DataFrame:
@@ -76,12 +105,14 @@ def build_universe(assets: DataFrame, catalogs=("b3", "sp500"), limit: int | Non
     for i, name in reversed(list(enumerate(catalogs))):
         prio = F.when(F.col("catalog") == F.lit(name), F.lit(i)).otherwise(prio)
     rows = assets.where(F.col("catalog").isin(*catalogs)).withColumn("_prio", prio)
-    order = [F.col("_prio"), F.col("catalog_position"), F.col("ticker")]
+    order = [F.col("_prio"), F.col("catalog_position"), F.col("ticker"), F.col("name"), F.col("sector")]
     if limit is not None:
         rows = rows.orderBy(*order).limit(limit)
-    w = Window.orderBy(*order)
-    return rows.select(F.row_number().over(w).cast("bigint").alias("order"),
-                       "catalog", "catalog_position", "ticker", "name", "sector")
+        numbered = rows.withColumn("order", F.row_number().over(Window.orderBy(*order)))
+    else:
+        numbered = number_rows(rows, order, "order")
+    return numbered.select(F.col("order").cast("bigint").alias("order"),
+                           "catalog", "catalog_position", "ticker", "name", "sector")
 
 
 def top_values(df: DataFrame, label: str, value: str, top: int = 20) -> DataFrame:

@@ -163,18 +163,13 @@ def daily_returns(paired: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> Dat
 def latest_prices(quotes: DataFrame, arrival: tuple[str, ...] = ("loaded_at",)) -> DataFrame:
     """Per ticker: the greatest quote date, and the close of the greatest date with a close.
 
-    Works on raw quotes: a day whose close is null still moves ``date``; among
-    rows of the chosen day the latest delivery wins.
+    Works on raw quotes: a day whose close is null still moves ``date``. The
+    close comes from the price panel (latest delivery of each day) reduced
+    with ``max_by`` over the date; both sides are hash aggregates with
+    map-side combine, joined on one row per ticker.
     """
-    rows = quotes.select(
-        "ticker", iso_date(F.col("date")).alias("date"), F.col("close"),
-        *[F.col(a).alias(f"_arrival{i}") for i, a in enumerate(arrival)],
-    ).where(F.col("ticker").isNotNull())
-    with_close = F.when(
-        F.col("close").isNotNull() & F.col("date").isNotNull(),
-        F.struct(F.col("date"), *[F.col(f"_arrival{i}") for i in range(len(arrival))], F.col("close")),
-    )
-    return rows.groupBy("ticker").agg(
-        F.max("date").alias("date"),
-        F.max(with_close)["close"].alias("close"),
-    )
+    last_day = (quotes.where(F.col("ticker").isNotNull())
+                .groupBy("ticker").agg(F.max(iso_date(F.col("date"))).alias("date")))
+    last_close = (price_panel(quotes, arrival=arrival)
+                  .groupBy("ticker").agg(F.max_by("price", "date").alias("close")))
+    return last_day.join(last_close, "ticker", "left").select("ticker", "date", "close")

@@ -3,13 +3,13 @@
 The asset views read a snowflake of small dimensions (category, status,
 sector, macro sector, exchange, country, currency, issuer, fund segment).
 ``asset_snowflake`` derives those dimensions from the flat catalog with
-Spark, assigning surrogate keys by sorted distinct values, so the views can
-be served from either shape.
+Spark, with hashed surrogate keys, so the views can be served from either
+shape.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .joins import sized_broadcast
@@ -66,8 +66,13 @@ def calendar_dimension(dates: DataFrame, holidays=FIXED_HOLIDAYS) -> DataFrame:
 
 
 def _dimension(values: DataFrame, column: str, id_name: str) -> DataFrame:
+    """Distinct values with a surrogate key: a 64-bit hash of the value.
+
+    Hash keys need no global numbering, so building a dimension is one
+    distinct and never a single-task sort.
+    """
     distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
-    return distinct.withColumn(id_name, F.row_number().over(Window.orderBy(column)).cast("bigint"))
+    return distinct.withColumn(id_name, F.xxhash64(F.col(column)))
 
 
 def canonical_country(c):
@@ -80,7 +85,7 @@ def asset_snowflake(assets: DataFrame) -> dict[str, DataFrame]:
     """Dimensions and the asset fact derived from a flat catalog with one row per ticker."""
     a = assets.withColumn("_country", canonical_country(F.col("country")))
     categories = _dimension(a.select(F.col("type").alias("name")), "name", "asset_category_id")
-    statuses = (a.sparkSession.createDataFrame([(1, "active", 1)], "asset_status_id bigint, name string, is_tradable int"))
+    statuses = a.sparkSession.createDataFrame([(1, "active", 1)], "asset_status_id bigint, name string, is_tradable int")
     sectors = _dimension(a.select(F.col("sector").alias("name")), "name", "sector_id") \
         .withColumn("macro_sector_id", F.lit(None).cast("bigint"))
     macro_sectors = a.sparkSession.createDataFrame([], "macro_sector_id bigint, name string")
