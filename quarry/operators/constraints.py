@@ -104,6 +104,39 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
             .select(F.lit(relation).alias("relation"), F.col("v").cast("string").alias("orphan_value"), "rows"))
 
 
+def orphans_by_table(children: dict[str, DataFrame], parents: dict[str, DataFrame],
+                     relations=FOREIGN_KEYS) -> DataFrame:
+    """Orphans of many relations, reading each child and parent table once.
+
+    Each child's reference columns are unpivoted into (relation, parent,
+    value) rows and counted per value with map-side combine; the parents'
+    key values, labelled by parent, are the other side of one anti join.
+    Values compare as text, exactly.
+    """
+    counted = []
+    for child, df in children.items():
+        mine = [r for r in relations if r[0] == child]
+        if not mine:
+            continue
+        refs = F.explode(F.array(*[
+            F.struct(F.lit(f"{c}.{cc} -> {p}.{pc}").alias("relation"), F.lit(f"{p}.{pc}").alias("parent"),
+                     F.col(cc).cast("string").alias("v"))
+            for c, cc, p, pc in mine]))
+        counted.append(df.select(refs.alias("r")).select("r.*").where(F.col("v").isNotNull())
+                       .groupBy("relation", "parent", "v").agg(F.count(F.lit(1)).alias("rows")))
+    keys = []
+    for p, pc in sorted({(r[2], r[3]) for r in relations}):
+        keys.append(parents[p].where(F.col(pc).isNotNull())
+                    .select(F.lit(f"{p}.{pc}").alias("parent"), F.col(pc).cast("string").alias("v")).distinct())
+    values, known = counted[0], keys[0]
+    for part in counted[1:]:
+        values = values.unionByName(part)
+    for part in keys[1:]:
+        known = known.unionByName(part)
+    return (values.join(sized_broadcast(known), ["parent", "v"], "left_anti")
+            .select("relation", F.col("v").alias("orphan_value"), "rows"))
+
+
 def rule_violations(df: DataFrame, rules) -> DataFrame:
     """Rows breaking each rule, from one aggregate; a CHECK that is unknown passes."""
     exprs = []

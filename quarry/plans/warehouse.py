@@ -30,12 +30,15 @@ def _relation(child, child_col, parent, parent_col):
     return f"{child}.{child_col} -> {parent}.{parent_col}"
 
 
+def _all_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
+    tables = {t for r in cs.FOREIGN_KEYS for t in (r[0], r[2])}
+    frames = {t: read_table(spark, base_dir, t) for t in tables}
+    return cs.orphans_by_table(frames, frames)
+
+
 def check_foreign_keys_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Non-null references without a parent row, per relation and value."""
-    return _union([
-        cs.orphans(read_table(spark, base_dir, c), cc, read_table(spark, base_dir, p), pc,
-                   _relation(c, cc, p, pc))
-        for c, cc, p, pc in cs.FOREIGN_KEYS])
+    return _all_orphans(spark, base_dir)
 
 
 def check_row_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,12 +60,12 @@ def validate_warehouse(spark: SparkSession, base_dir: str, check_references: boo
                      .select(F.lit(t).alias("table_name"), F.lit("unique").alias("check_type"),
                              F.lit("|".join(keys)).alias("check_name"), "violations"))
     if check_references:
-        for c, cc, p, pc in cs.FOREIGN_KEYS:
-            rel = _relation(c, cc, p, pc)
-            orph = cs.orphans(read_table(spark, base_dir, c), cc, read_table(spark, base_dir, p), pc, rel)
-            parts.append(orph.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations"))
-                         .select(F.lit(c).alias("table_name"), F.lit("foreign").alias("check_type"),
-                                 F.lit(rel).alias("check_name"), "violations"))
+        found = _all_orphans(spark, base_dir).groupBy("relation").agg(F.sum("rows").alias("rows"))
+        listed = spark.createDataFrame([(c, _relation(c, cc, p, pc)) for c, cc, p, pc in cs.FOREIGN_KEYS],
+                                       "table_name string, relation string")
+        parts.append(listed.join(found, "relation", "left").select(
+            "table_name", F.lit("foreign").alias("check_type"), F.col("relation").alias("check_name"),
+            F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("violations")))
     rules = check_row_rules_job(spark, base_dir)
     parts.append(rules.select("table_name", F.lit("rule").alias("check_type"),
                               F.col("rule_name").alias("check_name"), "violations"))
