@@ -94,6 +94,33 @@ def contract_violations(df: DataFrame, table_name: str, date_columns=DATE_COLUMN
     return spark.createDataFrame(rows, schema)
 
 
+def contract_breaking_rows(df: DataFrame, date_columns=DATE_COLUMNS, value_columns=VALUE_COLUMNS) -> int:
+    """Rows that break the contract in at least one checked column (each row counted once)."""
+    broken = F.lit(False)
+    checked = False
+    for f in df.schema.fields:
+        low, c = f.name.lower(), q(f.name)
+        if low in date_columns:
+            checked = True
+            if isinstance(f.dataType, T.StringType):
+                from .inference import elect_date_format
+                fmt = elect_date_format(df, f.name)[0]
+                ok = parse_date(c, fmt).isNotNull() if fmt else trim_unicode(c).try_cast("date").isNotNull()
+            else:
+                ok = c.isNotNull()
+            broken = broken | ~ok
+        elif low in value_columns:
+            checked = True
+            if isinstance(f.dataType, T.NumericType):
+                ok = c.isNotNull() & ~F.isnan(c.cast("double"))
+            else:
+                ok = parse_number(c.cast("string")).isNotNull()
+            broken = broken | ~ok
+    if not checked:
+        return 0
+    return int(df.agg(F.count_if(broken)).collect()[0][0])
+
+
 def enforce_contract(df: DataFrame, table_name: str, **kw) -> DataFrame:
     """Fail with ``contract_violation`` naming every breaching column and its count.
 

@@ -18,19 +18,34 @@ from pyspark.sql import types as T
 from ..errors import QuarryError
 from ..functions.parsing import iso_date, parse_date
 from .inference import q
-from .profiling import as_boolean, column_flags, present
+from .inference import distinct_counts
+from .profiling import _INTEGRAL, as_boolean, column_stats, flags_from, present
 
 TREND_FLAT_SLOPE = 1e-12
 TREND_FLAT_SHARE = 0.001
 
 
 def measure_columns(df: DataFrame, exclude_identifiers: bool = True) -> list[str]:
-    """Natively numeric columns, without identifiers and 0/1 flags when asked."""
+    """Natively numeric columns, without identifiers and 0/1 flags when asked.
+
+    Exact distinct counts are only needed for integer columns that are not
+    identifiers by name, so only those go through the distinct pass.
+    """
     numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
     if not exclude_identifiers or not numeric:
         return numeric
-    flags = {r[0]: r for r in column_flags(df.select(*[q(c) for c in numeric]))}
-    return [c for c in numeric if not flags[c][5] and not flags[c][6]]
+    frame = df.select(*[q(c) for c in numeric])
+    stats = column_stats(frame, {c: "flags" for c in numeric})
+    named = {c for c in numeric if c.lower() == "id" or c.lower().endswith("_id")}
+    integral = {f.name for f in frame.schema.fields if isinstance(f.dataType, _INTEGRAL)}
+    need = [c for c in numeric if c in integral and c not in named]
+    distinct = distinct_counts(frame, need) if need else {}
+    kept = []
+    for f in frame.schema.fields:
+        fl = flags_from(f.name, f.dataType, stats[f.name]["count"], distinct.get(f.name), stats[f.name])
+        if not fl["binary"] and not fl["identifier"]:
+            kept.append(f.name)
+    return kept
 
 
 def correlation_matrix(df: DataFrame, method: str = "pearson", exclude_identifiers: bool = True) -> DataFrame:

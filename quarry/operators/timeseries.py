@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, StringType, TimestampType, TimestampNTZType
+from pyspark.sql.types import DateType, NumericType, TimestampType, TimestampNTZType
 
 from ..errors import QuarryError
 from ..functions.parsing import iso_date, parse_date, parse_number

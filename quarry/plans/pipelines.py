@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import QuarryError
@@ -102,9 +101,9 @@ def publish_validated(spark: SparkSession, base_dir: str, target: str | None = N
     breaches = []
     for name in ("quotes", "indicators"):
         found = cl.contract_violations(tables[name], name).collect()
-        bad = sum(r["violations"] for r in found)
-        report.append([name, bad])
         breaches += [f"{name}.{r['column_name']}={r['violations']}" for r in found if r["violations"]]
+        broken = any(r["violations"] for r in found)
+        report.append([name, cl.contract_breaking_rows(tables[name]) if broken else 0])
     report.append(["assets", 0])
     counts = {name: df.count() for name, df in tables.items()}
     published = not breaches

@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.errors import QuarryError
 from quarry.operators import ranking as rk

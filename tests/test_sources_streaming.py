@@ -2,10 +2,8 @@
 
 import datetime as dt
 import json
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.errors import QuarryError
 from quarry.sources import connectors, files, sinks
