@@ -179,3 +179,14 @@ def test_ranking_plan_broadcasts_the_benchmark_and_stays_in_the_jvm(spark, sf001
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "quotes" in line]
     assert scan and "ReadSchema: struct<ticker:string,date:string,close:double,loaded_at:timestamp>" in scan[0]
     assert "PushedFilters" in scan[0] and "IsNotNull(close)" in scan[0]
+
+
+def test_filters_that_leave_no_eligible_ticker_are_an_error(spark, sf001):
+    from quarry.plans import market
+    with pytest.raises(QuarryError) as err:
+        market.sector_portfolio(spark, sf001, countries=["Nowhere"])
+    assert err.value.code == "ranking_history_too_short"
+    picks, totals = market.sector_portfolio(spark, sf001)
+    rows = picks.collect()
+    assert rows and sum(r["weight"] for r in rows) == pytest.approx(100.0)
+    assert totals.collect()[0]["asset_count"] == len(rows)

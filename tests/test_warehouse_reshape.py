@@ -153,3 +153,20 @@ def test_constituents_become_catalog_rows(spark):
                                "symbol string, security string, gics_sector string")
     out = [(r["ticker"], r["name"], r["sector"]) for r in rs.normalize_constituents(df).collect()]
     assert out == [("MMM", "3M, Co.", "Industrials"), ("XYZ", "Xyz", "Desconhecido")]
+
+
+def test_parallel_numbering_is_a_dense_global_order(spark):
+    df = spark.range(0, 2000).select((F.col("id") * 7919 % 2003).alias("k")).repartition(5)
+    rows = sel.number_rows(df, [F.col("k")]).collect()
+    by_pos = sorted((r["position"], r["k"]) for r in rows)
+    assert [p for p, _ in by_pos] == list(range(1, 2001))
+    assert [k for _, k in by_pos] == sorted(r["k"] for r in rows)
+
+
+def test_download_list_keeps_repeats_in_priority_order(spark):
+    assets = spark.createDataFrame([("B1", "x", "s", "b3", 2), ("B0", "x", "s", "b3", 1), ("S0", "x", "s", "sp500", 1),
+                                    ("B1", "y", "t", "sp500", 2), ("D0", "x", "s", "default", 1)],
+                                   "ticker string, name string, sector string, catalog string, catalog_position long")
+    out = [(r["order"], r["catalog"], r["ticker"]) for r in sel.build_universe(assets).orderBy("order").collect()]
+    assert out == [(1, "b3", "B0"), (2, "b3", "B1"), (3, "sp500", "S0"), (4, "sp500", "B1")]
+    assert [r["ticker"] for r in sel.build_universe(assets, limit=1).collect()] == ["B0"]
