@@ -95,13 +95,14 @@ def _line_number(spark: SparkSession, file: str, value: str) -> int:
 
 
 def scan_json(spark: SparkSession, paths, schema: T.StructType | None = None,
-              records_path: str | None = None) -> DataFrame:
+              records_path: str | None = None, flatten: bool = True) -> DataFrame:
     """Read JSON documents (one per file): a record array, one object, or records at a path.
 
+    Nested objects become ``parent.child`` columns unless ``flatten`` is off.
     A file that is JSON Lines rather than one document fails with
     ``json_use_lines_mode``; a document that is not JSON with ``json_invalid``.
     """
-    from ..operators.reshape import extract_records
+    from ..operators.reshape import extract_records, flatten_records
     paths = _as_list(paths)
     _check_paths(spark, paths, "json")
     docs = spark.read.text(paths, wholetext=True).select(F.input_file_name().alias("request_id"),
@@ -128,7 +129,8 @@ def scan_json(spark: SparkSession, paths, schema: T.StructType | None = None,
     if schema is None:
         sample = records.limit(1000)
         schema = spark.read.json(sample.rdd.map(lambda r: r[0])).schema
-    return records.select(F.from_json("record", schema).alias("r")).select("r.*")
+    out = records.select(F.from_json("record", schema).alias("r")).select("r.*")
+    return flatten_records(out) if flatten else out
 
 
 def union_files(spark: SparkSession, paths, schema: T.StructType, fmt: str = "csv",

@@ -141,3 +141,9 @@ def test_latest_prices_stream_equals_the_batch_result(spark, tmp_path):
     _quotes(spark, [_q("A", "2024-01-01", 7.0, 2, 2), _q("A", "2024-01-02", 12.0, 3, 3)]).write.mode("append").parquet(src)
     ingest.stream_latest_prices(spark, src, target, ckpt)
     assert [tuple(r) for r in spark.read.parquet(target).collect()] == [("A", dt.date(2024, 1, 3), 12.0)]
+
+
+def test_json_documents_flatten_nested_objects(spark, tmp_path):
+    doc = write(tmp_path / "nested.json", json.dumps([{"status": "ok", "data": {"codigo": 1, "valor": 2.5}}]).encode())
+    out = files.scan_json(spark, doc)
+    assert sorted(out.columns) == ["data.codigo", "data.valor", "status"]

@@ -170,3 +170,11 @@ def test_download_list_keeps_repeats_in_priority_order(spark):
     out = [(r["order"], r["catalog"], r["ticker"]) for r in sel.build_universe(assets).orderBy("order").collect()]
     assert out == [(1, "b3", "B0"), (2, "b3", "B1"), (3, "sp500", "S0"), (4, "sp500", "B1")]
     assert [r["ticker"] for r in sel.build_universe(assets, limit=1).collect()] == ["B0"]
+
+
+def test_flatten_nested_records(spark):
+    df = spark.createDataFrame([(1, ("a", (2.5, "x")), [1, 2])],
+                               "id long, data struct<name:string, inner:struct<v:double, w:string>>, tags array<int>")
+    out = rs.flatten_records(df)
+    assert out.columns == ["id", "data.name", "data.inner.v", "data.inner.w", "tags"]
+    assert tuple(out.collect()[0]) == (1, "a", 2.5, "x", [1, 2])
