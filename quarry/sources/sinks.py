@@ -53,6 +53,7 @@ def write_single_csv(df: DataFrame, path: str, sep: str = ",") -> str:
     (df.write.mode("overwrite").option("header", False).option("sep", sep).option("encoding", "UTF-8")
        .option("quoteAll", False).option("escape", '"').option("nullValue", "")
        .option("emptyValue", '""').option("ignoreLeadingWhiteSpace", False)
+       .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
        .option("ignoreTrailingWhiteSpace", False).csv(parts_dir))
     fs, out_path, jvm, conf = _fs(spark, path)
     names = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(parts_dir))
