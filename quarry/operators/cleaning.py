@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import QuarryError
+from ..session import materialize
 from ..functions.parsing import DATE_FORMATS, parse_boolean, parse_date, parse_number, trim_unicode
 from .inference import Guess, _elect, _date_stats, detect, q
 
@@ -136,9 +137,16 @@ def enforce_contract(df: DataFrame, table_name: str, **kw) -> DataFrame:
 
 # -- duplicates, conversion, fill and drop --------------------------------------
 
-def drop_duplicate_rows(df: DataFrame) -> tuple[DataFrame, list[Action]]:
-    """Distinct rows, and a ``dropped_duplicates`` entry when any went."""
+def drop_duplicate_rows(df: DataFrame, keep: bool = False) -> tuple[DataFrame, list[Action]]:
+    """Distinct rows, and a ``dropped_duplicates`` entry when any went.
+
+    With ``keep`` the distinct rows are materialized in the shared
+    checkpoint folder, so later passes read them instead of repeating the
+    de-duplication shuffle.
+    """
     out = df.dropDuplicates()
+    if keep:
+        out = materialize(out)
     removed = df.count() - out.count()
     return out, ([Action("", "dropped_duplicates", removed, "identical rows")] if removed else [])
 
@@ -306,7 +314,7 @@ def clean(df: DataFrame, guesses: list[Guess] | None = None,
     if guesses is None:
         guesses = detect(df)
     enforce_contract(df, "input")
-    deduped, actions = drop_duplicate_rows(df)
+    deduped, actions = drop_duplicate_rows(df, keep=True)
     converted, _, conv_actions = convert_columns(deduped, guesses)
     filled, _, fill_actions = fill_and_drop(converted, default_strategies(converted, options))
     log = log_frame(df.sparkSession, actions + conv_actions + fill_actions)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest dimension, in rows, that is shipped to every executor (catalog-like
+# rows of a few hundred bytes, so a few tens of megabytes at most).
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
