@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.parsing import parse_boolean, parse_date, parse_number
+from ..functions.parsing import parse_boolean, parse_date, parse_number, trim_unicode
 from .inference import Guess, detect, elect_date_format, q
 from .parallel import pinned, spread
 
@@ -213,12 +213,187 @@ def missing_pct(missing: int, rows: int) -> float:
     return round(100.0 * missing / rows, 2) if rows else 0.0
 
 
+def value_counts_long(df: DataFrame) -> DataFrame:
+    """Every column's distinct values with their row counts, in one shuffle.
+
+    Rows are unpivoted into (column index, text as stored, typed copies of
+    native values) and counted with map-side combine, so repeated values
+    collapse before the shuffle. NaN and null are not values.
+    """
+    items = []
+    for i, f in enumerate(df.schema.fields):
+        dt = f.dataType
+        n = t = b = d = F.lit(None)
+        if isinstance(dt, T.NumericType):
+            n = F.nanvl(q(f.name).cast("double"), F.lit(None).cast("double"))
+            if isinstance(dt, _INTEGRAL):
+                d = q(f.name).cast("decimal(38,0)")
+        elif isinstance(dt, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            t = q(f.name).cast("timestamp_ntz")
+        elif isinstance(dt, T.BooleanType):
+            b = q(f.name)
+        items.append(F.struct(F.lit(i).alias("k"), as_text(df, f.name).alias("v"),
+                              n.cast("double").alias("n"), t.cast("timestamp_ntz").alias("t"),
+                              b.cast("boolean").alias("b"), d.cast("decimal(38,0)").alias("d")))
+    long = spread(df).select(F.explode(F.array(*items)).alias("p")).select("p.*").where(F.col("v").isNotNull())
+    return long.groupBy("k", "v", "n", "t", "b", "d").agg(F.count(F.lit(1)).alias("w"))
+
+
+def _weighted_detection(values: DataFrame, fields, text_cols: list[int]) -> dict[int, dict]:
+    """Detection statistics of text columns from their weighted values."""
+    from .inference import DATE_FORMATS, DETECT_FALSE_WORDS, DETECT_TRUE_WORDS
+    if not text_cols:
+        return {}
+    trimmed = (values.where(F.col("k").isin(text_cols))
+               .select("k", trim_unicode(F.col("v")).alias("t"), "w")
+               .groupBy("k", "t").agg(F.sum("w").alias("w")))
+    t, w = F.col("t"), F.col("w")
+    is_bool = F.lower(t).isin(*DETECT_TRUE_WORDS, *DETECT_FALSE_WORDS)
+    is_num = parse_number(t).isNotNull()
+    exprs = []
+    for j, fmt in enumerate(DATE_FORMATS):
+        ok = parse_date(t, fmt, trimmed=True).isNotNull()
+        exprs += [F.sum(F.when(ok, w).otherwise(0)).alias(f"d{j}"), F.min(F.when(~ok, t)).alias(f"f{j}")]
+    rows = trimmed.groupBy("k").agg(
+        F.sum(w).alias("n"), F.count(F.lit(1)).alias("distinct"),
+        F.sum(F.when(is_bool, w).otherwise(0)).alias("b"), F.min(F.when(~is_bool, t)).alias("bf"),
+        F.sum(F.when(is_num, w).otherwise(0)).alias("m"), F.min(F.when(~is_num, t)).alias("mf"),
+        *exprs).collect()
+    return {r["k"]: r.asDict() for r in rows}
+
+
 def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tuple]:
     """One profile row per column (see ``PROFILE_SCHEMA``), chosen by its type.
 
     Without guesses the types are detected; a column absent from the given
-    guesses is profiled as text. The input is read by several passes, so it
-    is pinned (spread and persisted) for the duration.
+    guesses is profiled as text. The table is read once into weighted
+    (column, value, count) rows; detection, frequencies, distinct counts and
+    every statistic then come from those rows (quantiles are exact weighted
+    percentiles, the deviation a second pass around the weighted mean), so a
+    repeated value is parsed once and the input is shuffled once.
+    """
+    from .inference import MAX_CATEGORY_RATIO, MIN_MATCH_RATIO, _elect, _is_native
+    fields = df.schema.fields
+    total = df.count()
+    values = value_counts_long(df).persist()
+    try:
+        text_cols = [i for i, f in enumerate(fields) if _is_native(f.dataType) is None]
+        det = _weighted_detection(values, fields, text_cols)
+        counts = {r["k"]: (r["n"], r["distinct"]) for r in
+                  values.groupBy("k").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()}
+        by_name = {g.column_name: g for g in (guesses or [])}
+        kinds, formats = {}, {}
+        for i, f in enumerate(fields):
+            n = counts.get(i, (0, 0))[0]
+            native = _is_native(f.dataType)
+            g = by_name.get(f.name)
+            if guesses is not None:
+                kinds[i] = g.type if g else "text"
+            elif n == 0:
+                kinds[i] = "text"
+            elif native is not None:
+                kinds[i] = native
+            else:
+                st = det[i]
+                fmt, ratio, _ = _elect(st, "", n)
+                if st["b"] / n > MIN_MATCH_RATIO:
+                    kinds[i] = "boolean"
+                elif st["m"] / n > MIN_MATCH_RATIO:
+                    kinds[i] = "numeric"
+                elif fmt is not None and ratio > MIN_MATCH_RATIO:
+                    kinds[i] = "date"
+                else:
+                    d = st["distinct"] / n
+                    kinds[i] = "category" if d <= MAX_CATEGORY_RATIO else "text"
+            if kinds[i] == "date" and native is None:
+                fmt = g.date_format if g is not None and g.date_format else None
+                if fmt is None and i in det:
+                    fmt = _elect(det[i], "", det[i]["n"])[0]
+                formats[i] = fmt
+        v, w = F.col("v"), F.col("w")
+        x = F.lit(None).cast("double")
+        ts = F.lit(None).cast("timestamp_ntz")
+        bo = F.lit(None).cast("boolean")
+        for i, f in enumerate(fields):
+            native = _is_native(f.dataType)
+            is_k = F.col("k") == i
+            if kinds[i] == "numeric":
+                x = F.when(is_k, F.col("n") if native == "numeric" else
+                           (F.col("b").cast("double") if native == "boolean" else parse_number(v))).otherwise(x)
+            elif kinds[i] == "date":
+                parsed = F.col("t") if native == "date" else (
+                    parse_date(v, formats[i]) if formats.get(i) else F.lit(None).cast("timestamp_ntz"))
+                ts = F.when(is_k, parsed).otherwise(ts)
+            elif kinds[i] == "boolean":
+                if native == "boolean":
+                    parsed = F.col("b")
+                elif native == "numeric":
+                    parsed = F.when(F.col("n") == 1, F.lit(True)).when(F.col("n") == 0, F.lit(False))
+                else:
+                    parsed = parse_boolean(v)
+                bo = F.when(is_k, parsed).otherwise(bo)
+        typed = values.select("k", "v", "n", "d", "w", x.alias("x"), ts.alias("ts"), bo.alias("bo"))
+        xw = F.when(F.col("x").isNotNull(), w)
+        first = typed.groupBy("k").agg(
+            F.sum(xw).alias("values"), (F.sum(F.col("x") * w) / F.sum(xw)).alias("mean"),
+            F.min("x").alias("min"), F.max("x").alias("max"),
+            F.percentile("x", [0.25, 0.5, 0.75], w).alias("quartiles"),
+            F.min("ts").alias("dmin"), F.max("ts").alias("dmax"),
+            F.sum(F.when(F.col("bo"), w).otherwise(0)).alias("true"),
+            F.sum(F.when(~F.col("bo"), w).otherwise(0)).alias("false"),
+            (F.sum(F.char_length(v) * w) / F.sum(w)).alias("mean_length"),
+            F.bool_and(F.when(F.col("n").isNotNull(), F.col("n") == F.floor(F.col("n")))).alias("whole"),
+            F.bool_and(F.when(F.col("n").isNotNull(), F.col("n").isin(0.0, 1.0))).alias("zero_one"),
+            F.min("n").alias("fmin"), F.max("n").alias("fmax"),
+            F.min("d").alias("imin"), F.max("d").alias("imax"),
+        )
+        stats = {r["k"]: r.asDict() for r in first.collect()}
+        means = [(k, st["mean"]) for k, st in stats.items() if st["mean"] is not None]
+        spread_rows = {}
+        if means:
+            centre = values.sparkSession.createDataFrame(means, "k int, _m double")
+            dev = (typed.join(F.broadcast(centre), "k").where(F.col("x").isNotNull())
+                   .groupBy("k").agg(F.sum(w * (F.col("x") - F.col("_m")) * (F.col("x") - F.col("_m"))).alias("ss"),
+                                     F.sum(w).alias("nn")))
+            spread_rows = {r["k"]: (r["ss"] / (r["nn"] - 1) if r["nn"] > 1 else None) for r in dev.collect()}
+        wk = Window.partitionBy("k").orderBy(F.col("w").desc(), F.col("v"))
+        best = (values.select("k", "v", "w").withColumn("r", F.row_number().over(wk))
+                .where(F.col("r") <= TOP_VALUES).collect())
+    finally:
+        values.unpersist()
+    tops: dict[int, list] = {}
+    for r in sorted(best, key=lambda r: (r["k"], r["r"])):
+        tops.setdefault(r["k"], []).append((r["v"], r["w"]))
+    rows = []
+    for i, f in enumerate(fields):
+        st = stats.get(i, {})
+        kind = kinds[i]
+        count, distinct = counts.get(i, (0, 0))
+        numeric = kind == "numeric"
+        q1 = med = q3 = None
+        if numeric and st.get("quartiles"):
+            q1, med, q3 = st["quartiles"]
+        var = spread_rows.get(i)
+        fl = flags_from(f.name, f.dataType, count, distinct, st)
+        rows.append((
+            f.name, kind, count, total - count, missing_pct(total - count, total),
+            st.get("mean") if numeric else None, med, (var ** 0.5 if var is not None else None) if numeric else None,
+            st.get("min") if numeric else None, st.get("max") if numeric else None, q1, q3,
+            st.get("dmin") if kind == "date" else None, st.get("dmax") if kind == "date" else None,
+            _span_days(st.get("dmin"), st.get("dmax")) if kind == "date" else None,
+            st.get("true", 0) if kind == "boolean" else None, st.get("false", 0) if kind == "boolean" else None,
+            distinct if kind in ("category", "text") else None,
+            st.get("mean_length") if kind in ("category", "text") else None,
+            [(v_, c) for v_, c in tops.get(i, [])] if kind in ("category", "text", "date") else None,
+            fl["probable_key"], fl["almost_constant"], fl["binary"], fl["identifier"],
+        ))
+    return rows
+
+
+def profile_rows_by_pass(df: DataFrame, guesses: list[Guess] | None = None) -> list[tuple]:
+    """``profile_rows`` computed by separate row-level passes (detection, statistics, frequencies).
+
+    Kept as an independent formulation of the same profile.
     """
     with pinned(df) as held:
         return _profile_rows(held, guesses)
