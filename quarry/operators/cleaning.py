@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ..errors import QuarryError
 from ..session import materialize
+from .quantiles import exact_quantiles
 from ..functions.parsing import DATE_FORMATS, parse_boolean, parse_date, parse_number, trim_unicode
 from .inference import Guess, _elect, _date_stats, detect, q
 
@@ -227,13 +228,14 @@ def fill_and_drop(df: DataFrame, strategies: dict[str, str]) -> tuple[DataFrame,
     """Per column in table order: drop rows with nulls, or fill with the median or mean.
 
     Fillers and counts of a column see only the rows the earlier drops kept,
-    and are computed for every column in one aggregate. A median or mean on
+    and are computed for every column in one aggregate; exact medians are
+    found across the cluster (``quantiles.exact_quantiles``). A median or mean on
     a non-numeric column is an error.
     """
     _check_strategies(df, strategies)
     types = {f.name: f.dataType for f in df.schema.fields}
     kept = F.lit(True)
-    exprs, plan = [], []
+    exprs, plan, medians = [], [], []
     for i, name in enumerate(df.columns):
         strategy = strategies.get(name, "keep")
         c = q(name)
@@ -245,10 +247,19 @@ def fill_and_drop(df: DataFrame, strategies: dict[str, str]) -> tuple[DataFrame,
             if not isinstance(types[name], T.NumericType):
                 raise QuarryError("strategy_needs_numeric", column=name, strategy=strategy)
             v = F.when(kept & ~F.isnan(c.cast("double")), c.cast("double"))
-            stat = F.percentile(v, F.lit(0.5)) if strategy == "median" else F.avg(v)
-            exprs += [F.count_if(kept & c.isNull()).alias(f"k{i}"), stat.alias(f"s{i}")]
+            exprs.append(F.count_if(kept & c.isNull()).alias(f"k{i}"))
+            if strategy == "mean":
+                exprs.append(F.avg(v).alias(f"s{i}"))
+            else:
+                medians.append(F.struct(F.lit(i).alias("k"), v.alias("x")))
             plan.append((i, name, strategy))
     stats = df.agg(*exprs).collect()[0].asDict() if exprs else {}
+    if medians:
+        long = df.select(F.explode(F.array(*medians)).alias("p")).select("p.k", "p.x")
+        found = exact_quantiles(long, (0.5,))
+        for i, name, strategy in plan:
+            if strategy == "median":
+                stats[f"s{i}"] = found.get(i, [None])[0]
     actions, report, out = [], [], df
     fills = {}
     for i, name, strategy in plan:

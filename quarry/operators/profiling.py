@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from ..functions.parsing import parse_boolean, parse_date, parse_number, trim_unicode
 from .inference import Guess, detect, elect_date_format, q
 from .parallel import pinned, spread
+from .quantiles import exact_quantiles
 
 TOP_VALUES = 10
 KEY_RATIO = 0.95
@@ -151,7 +152,6 @@ def column_stats(df: DataFrame, kinds: dict[str, str], formats: dict[str, str |
         F.count(F.lit(1)).alias("rows"), F.count_if("has").alias("count"),
         F.count(x).alias("values"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"), F.max(x).alias("max"),
-        F.percentile(x, [0.25, 0.5, 0.75]).alias("quartiles"),
         F.min("ts").alias("dmin"), F.max("ts").alias("dmax"),
         F.count_if("b").alias("true"), F.count_if(~F.col("b")).alias("false"),
         F.avg("ln").alias("mean_length"),
@@ -160,7 +160,11 @@ def column_stats(df: DataFrame, kinds: dict[str, str], formats: dict[str, str |
         F.min(fx).alias("fmin"), F.max(fx).alias("fmax"),
         F.min("fd").alias("imin"), F.max("fd").alias("imax"),
     ).collect()
-    return {names[r["k"]]: r.asDict() for r in rows}
+    out = {names[r["k"]]: r.asDict() for r in rows}
+    if any(kinds[n] == "numeric" for n in names.values()):
+        for k, qs in exact_quantiles(long.select("k", "x")).items():
+            out[names[k]]["quartiles"] = qs
+    return out
 
 
 def _span_days(lo, hi):
@@ -337,7 +341,6 @@ def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tupl
         first = typed.groupBy("k").agg(
             F.sum(xw).alias("values"), (F.sum(F.col("x") * w) / F.sum(xw)).alias("mean"),
             F.min("x").alias("min"), F.max("x").alias("max"),
-            F.percentile("x", [0.25, 0.5, 0.75], w).alias("quartiles"),
             F.min("ts").alias("dmin"), F.max("ts").alias("dmax"),
             F.sum(F.when(F.col("bo"), w).otherwise(0)).alias("true"),
             F.sum(F.when(~F.col("bo"), w).otherwise(0)).alias("false"),
@@ -348,6 +351,10 @@ def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tupl
             F.min("d").alias("imin"), F.max("d").alias("imax"),
         )
         stats = {r["k"]: r.asDict() for r in first.collect()}
+        known = {k: d for k, (_, d) in counts.items() if kinds.get(k) == "numeric"}
+        for k, qs in exact_quantiles(typed.where(F.col("k").isin(list(known) or [-1]))
+                                     .select("k", "x", "w"), w="w", distinct=known).items():
+            stats[k]["quartiles"] = qs
         means = [(k, st["mean"]) for k, st in stats.items() if st["mean"] is not None]
         spread_rows = {}
         if means:

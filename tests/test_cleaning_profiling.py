@@ -179,3 +179,25 @@ def test_histogram_edges(spark):
 def test_boolean_counts_always_two_rows(spark):
     rows = st.boolean_counts(texts(spark, ["sim", "talvez"], "paid"), "paid").collect()
     assert sorted((r["value"], r["count"]) for r in rows) == [(False, 0), (True, 1)]
+
+
+def test_distributed_quantiles_interpolate_like_the_exact_percentile(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.quantiles import exact_quantiles
+    df = spark.range(0, 3001).select((F.col("id") % 3).alias("k"), ((F.col("id") * 7919) % 1009).cast("double").alias("x"))
+    df = df.unionByName(spark.createDataFrame([(5, 10.0), (5, 20.0), (5, 30.0), (5, 40.0), (7, 42.0)], "k long, x double"))
+    got = exact_quantiles(df.repartition(4), (0.25, 0.5, 0.75))
+    want = {r["k"]: r["q"] for r in df.groupBy("k").agg(F.percentile("x", [0.25, 0.5, 0.75]).alias("q")).collect()}
+    assert set(got) == set(want)
+    for k in want:
+        assert got[k] == pytest.approx(want[k])
+    assert got[5][1] == 25.0 and got[7] == [42.0, 42.0, 42.0]
+    weighted = spark.createDataFrame([(1, 1.0, 2), (1, 2.0, 1), (1, 3.0, 2)], "k long, x double, w long")
+    assert exact_quantiles(weighted, (0.5,), w="w")[1] == [2.0]
+    from quarry.operators import quantiles
+    ranked = quantiles._ranked_quantiles(
+        df.select(F.col("k").alias("_k"), F.col("x").alias("_x"), F.lit(1).cast("long").alias("_w")), (0.25, 0.5, 0.75))
+    for k in want:
+        assert ranked[k] == pytest.approx(want[k])
+    assert exact_quantiles(df, (0.5,), distinct={k: 10 ** 9 for k in want})[5] == [25.0]
