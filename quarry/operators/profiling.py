@@ -1,13 +1,12 @@
 """Column profiles: missing values, per-type statistics, frequencies and flags.
 
-A profile costs a fixed number of jobs whatever the column count:
-
-* one wide aggregate computes every count, mean, spread, quantile, extreme,
-  date range and true/false count of every column at once;
-* one frequency pass unpivots the columns into (column, value) pairs,
-  counts them with map-side combine, and derives exact distinct counts and
-  the most frequent values (a per-column top-k that Spark limits before the
-  shuffle).
+The full profile (``profile_rows``) reads a table once: every row is
+unpivoted into (column, value) rows that are counted with map-side combine,
+and detection, distinct counts, the most frequent values and every statistic
+are computed from those weighted distinct values. The focused profiles
+(numeric, date, boolean, category, text, flags) each run one grouped
+aggregate over the unpivoted rows, with a fixed set of expressions however
+many columns there are. Exact quantiles come from ``quantiles``.
 
 Only results whose size grows with the number of columns reach the driver.
 Nulls (and NaN) are never counted as values.
@@ -105,7 +104,7 @@ def frequencies(df: DataFrame, columns: list[str], top: int = TOP_VALUES) -> dic
     return {c: {"distinct": distinct.get(i, 0), "top": tops.get(i, [])} for i, c in enumerate(columns)}
 
 
-# -- the wide aggregate --------------------------------------------------------------
+# -- grouped statistics -------------------------------------------------------------
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
