@@ -149,6 +149,26 @@ def rule_violations(df: DataFrame, rules) -> DataFrame:
               .select("r.table_name", "r.rule_name", "r.violations")
 
 
+def table_audit(df: DataFrame, keys, rules) -> DataFrame:
+    """Key repeats and row-rule violations of one table from a single grouped pass.
+
+    Rows are grouped by the key with map-side combine; each group carries its
+    row count and its count of rows breaking each rule, so the rule totals
+    come out of the same shuffle the key check needs. Groups with a null key
+    part never count as repeats. Returns one row: ``repeated`` (rows whose
+    key occurs more than once) and one column ``r<i>`` per rule.
+    """
+    broken = [(r.expr.isNull() if r.kind == "not_null" else ~F.coalesce(r.expr, F.lit(True))) for r in rules]
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    groups = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
+                                   *[F.count_if(b).alias(f"r{i}") for i, b in enumerate(broken)])
+    repeated = F.when(complete & (F.col("_n") > 1), F.col("_n")).otherwise(F.lit(0))
+    return groups.agg(F.coalesce(F.sum(repeated), F.lit(0)).cast("bigint").alias("repeated"),
+                      *[F.coalesce(F.sum(f"r{i}"), F.lit(0)).cast("bigint").alias(f"r{i}") for i in range(len(rules))])
+
+
 def apply_defaults(batch: DataFrame, schema: T.StructType, defaults: dict) -> DataFrame:
     """The batch with every column of ``schema`` in order; omitted columns get their default.
 

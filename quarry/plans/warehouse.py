@@ -52,13 +52,23 @@ def check_row_rules_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_warehouse(spark: SparkSession, base_dir: str, check_references: bool = True) -> DataFrame:
-    """One audit over the whole warehouse: violations per (table, check type, check)."""
+    """One audit over the whole warehouse: violations per (table, check type, check).
+
+    Each table is grouped once by its key, which yields both its repeated
+    keys and its row-rule violations; every child table is read once for all
+    of its references. ``check_references=False`` skips the reference checks,
+    as for a bulk load.
+    """
     parts = []
     for t, keys in cs.PRIMARY_KEYS.items():
-        dup = cs.duplicate_keys(read_table(spark, base_dir, t), keys, t)
-        parts.append(dup.agg(F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("violations"))
-                     .select(F.lit(t).alias("table_name"), F.lit("unique").alias("check_type"),
-                             F.lit("|".join(keys)).alias("check_name"), "violations"))
+        rules = [r for r in cs.ROW_RULES if r.table == t]
+        audit = cs.table_audit(read_table(spark, base_dir, t), keys, rules)
+        checks = [F.struct(F.lit("unique").alias("check_type"), F.lit("|".join(keys)).alias("check_name"),
+                           F.col("repeated").alias("violations"))]
+        checks += [F.struct(F.lit("rule").alias("check_type"), F.lit(r.name).alias("check_name"),
+                            F.col(f"r{i}").alias("violations")) for i, r in enumerate(rules)]
+        parts.append(audit.select(F.lit(t).alias("table_name"), F.explode(F.array(*checks)).alias("c"))
+                     .select("table_name", "c.check_type", "c.check_name", "c.violations"))
     if check_references:
         found = _all_orphans(spark, base_dir).groupBy("relation").agg(F.sum("rows").alias("rows"))
         listed = spark.createDataFrame([(c, _relation(c, cc, p, pc)) for c, cc, p, pc in cs.FOREIGN_KEYS],
@@ -66,9 +76,6 @@ def validate_warehouse(spark: SparkSession, base_dir: str, check_references: boo
         parts.append(listed.join(found, "relation", "left").select(
             "table_name", F.lit("foreign").alias("check_type"), F.col("relation").alias("check_name"),
             F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("violations")))
-    rules = check_row_rules_job(spark, base_dir)
-    parts.append(rules.select("table_name", F.lit("rule").alias("check_type"),
-                              F.col("rule_name").alias("check_name"), "violations"))
     return _union(parts).withColumn("passed", F.col("violations") == 0)
 
 
