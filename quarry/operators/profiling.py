@@ -216,12 +216,13 @@ def missing_pct(missing: int, rows: int) -> float:
     return round(100.0 * missing / rows, 2) if rows else 0.0
 
 
-def value_counts_long(df: DataFrame) -> DataFrame:
+def value_counts_long(df: DataFrame, offset: int = 0) -> DataFrame:
     """Every column's distinct values with their row counts, in one shuffle.
 
     Rows are unpivoted into (column index, text as stored, typed copies of
     native values) and counted with map-side combine, so repeated values
-    collapse before the shuffle. NaN and null are not values.
+    collapse before the shuffle. NaN and null are not values. Column indexes
+    start at ``offset``, so several tables can share one value table.
     """
     items = []
     for i, f in enumerate(df.schema.fields):
@@ -235,7 +236,7 @@ def value_counts_long(df: DataFrame) -> DataFrame:
             t = q(f.name).cast("timestamp_ntz")
         elif isinstance(dt, T.BooleanType):
             b = q(f.name)
-        items.append(F.struct(F.lit(i).alias("k"), as_text(df, f.name).alias("v"),
+        items.append(F.struct(F.lit(offset + i).alias("k"), as_text(df, f.name).alias("v"),
                               n.cast("double").alias("n"), t.cast("timestamp_ntz").alias("t"),
                               b.cast("boolean").alias("b"), d.cast("decimal(38,0)").alias("d")))
     long = spread(df).select(F.explode(F.array(*items)).alias("p")).select("p.*").where(F.col("v").isNotNull())
@@ -271,26 +272,48 @@ def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tupl
     Without guesses the types are detected; a column absent from the given
     guesses is profiled as text. The table is read once into weighted
     (column, value, count) rows; detection, frequencies, distinct counts and
-    every statistic then come from those rows (quantiles are exact weighted
-    percentiles, the deviation a second pass around the weighted mean), so a
-    repeated value is parsed once and the input is shuffled once.
+    every statistic then come from those rows (exact quantiles, the deviation
+    a second pass around the weighted mean), so a repeated value is parsed
+    once and the input is shuffled once.
     """
+    return profile_tables([df], [guesses])[0]
+
+
+def profile_tables(frames: list[DataFrame], guesses: list | None = None) -> list[list[tuple]]:
+    """``profile_rows`` of several tables at once.
+
+    The tables' value tables are unioned under one column index, so every
+    later step (detection, statistics, quantiles, deviation, top values) is
+    one job for all tables together rather than one per table.
+    """
+    from functools import reduce
+
     from .inference import MAX_CATEGORY_RATIO, MIN_MATCH_RATIO, _elect, _is_native
-    fields = df.schema.fields
-    total = df.count()
-    values = value_counts_long(df).persist()
+    guesses = guesses or [None] * len(frames)
+    slots, parts, offset = [], [], 0
+    for j, df in enumerate(frames):
+        for i, f in enumerate(df.schema.fields):
+            slots.append((j, f))
+        parts.append(value_counts_long(df, offset))
+        offset += len(df.schema.fields)
+    sized = reduce(lambda a, b: a.unionByName(b),
+                   [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(j).alias("j"), "n") for j, df in enumerate(frames)])
+    totals = {r["j"]: r["n"] for r in sized.collect()}
+    values = reduce(lambda a, b: a.unionByName(b), parts).persist()
+    fields = [f for _, f in slots]
     try:
         text_cols = [i for i, f in enumerate(fields) if _is_native(f.dataType) is None]
         det = _weighted_detection(values, fields, text_cols)
         counts = {r["k"]: (r["n"], r["distinct"]) for r in
                   values.groupBy("k").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()}
-        by_name = {g.column_name: g for g in (guesses or [])}
+        named = [{g.column_name: g for g in (gs or [])} for gs in guesses]
         kinds, formats = {}, {}
         for i, f in enumerate(fields):
             n = counts.get(i, (0, 0))[0]
             native = _is_native(f.dataType)
-            g = by_name.get(f.name)
-            if guesses is not None:
+            table = slots[i][0]
+            g = named[table].get(f.name)
+            if guesses[table] is not None:
                 kinds[i] = g.type if g else "text"
             elif n == 0:
                 kinds[i] = "text"
@@ -370,8 +393,10 @@ def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tupl
     tops: dict[int, list] = {}
     for r in sorted(best, key=lambda r: (r["k"], r["r"])):
         tops.setdefault(r["k"], []).append((r["v"], r["w"]))
-    rows = []
+    out = [[] for _ in frames]
     for i, f in enumerate(fields):
+        table = slots[i][0]
+        total = totals[table]
         st = stats.get(i, {})
         kind = kinds[i]
         count, distinct = counts.get(i, (0, 0))
@@ -381,7 +406,7 @@ def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tupl
             q1, med, q3 = st["quartiles"]
         var = spread_rows.get(i)
         fl = flags_from(f.name, f.dataType, count, distinct, st)
-        rows.append((
+        out[table].append((
             f.name, kind, count, total - count, missing_pct(total - count, total),
             st.get("mean") if numeric else None, med, (var ** 0.5 if var is not None else None) if numeric else None,
             st.get("min") if numeric else None, st.get("max") if numeric else None, q1, q3,
@@ -393,7 +418,7 @@ def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tupl
             [(v_, c) for v_, c in tops.get(i, [])] if kind in ("category", "text", "date") else None,
             fl["probable_key"], fl["almost_constant"], fl["binary"], fl["identifier"],
         ))
-    return rows
+    return out
 
 
 def profile_rows_by_pass(df: DataFrame, guesses: list[Guess] | None = None) -> list[tuple]:

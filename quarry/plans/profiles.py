@@ -94,9 +94,8 @@ def flag_identifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_job(spark: SparkSession, base_dir: str, tables=("expenses", "trades", "quotes")) -> DataFrame:
     """The full per-column profile of several tables."""
-    rows = []
-    for t in tables:
-        rows += [(t,) + r for r in pr.profile_rows(read_table(spark, base_dir, t))]
+    per_table = pr.profile_tables([read_table(spark, base_dir, t) for t in tables])
+    rows = [(t,) + r for t, part in zip(tables, per_table) for r in part]
     schema = T.StructType([T.StructField("table_name", T.StringType(), False)] + PROFILE_SCHEMA.fields)
     return spark.createDataFrame(rows, schema)
 
