@@ -27,20 +27,21 @@ REPORT_SCHEMA = T.StructType([
 
 
 def profile_pipeline(df: DataFrame, overrides: dict[str, str] | None = None, clean: bool = True,
-                     options: dict[str, str] | None = None):
+                     options: dict[str, str] | None = None, materialize_input: bool = False):
     """Detect, override, optionally clean, then profile with the pre-cleaning types.
 
-    The input is read several times (detection, cleaning, profiling), so it
-    is first materialized into the shared checkpoint folder. Returns
-    (data, cleaning log or None, profile table, guesses).
+    Detection and cleaning each read the input; for a source that is costly
+    to read again (a database query, an HTTP fetch, parsed text files) set
+    ``materialize_input`` to write it once to the shared checkpoint folder.
+    Cleaning stores its de-duplicated rows the same way. Returns (data,
+    cleaning log or None, profile table, guesses).
     """
-    source = materialize(df)
+    source = materialize(df) if materialize_input else df
     guesses = inf.override(inf.detect(source), overrides or {})
     log = None
     data = source
     if clean:
         data, log = cl.clean(source, guesses, options)
-        data = materialize(data)
     kinds = [g for g in guesses if g.column_name in data.columns]
     profile = pr.profile(data, kinds)
     return data, log, profile, guesses
