@@ -46,8 +46,14 @@ def exact_quantiles(values: DataFrame, probs=(0.25, 0.5, 0.75), key: str = "k",
 
 
 def _ranked_quantiles(rows: DataFrame, probs) -> dict:
+    """The distributed path: distinct (group, value) pairs with summed weights, ranked.
+
+    Collapsing repeats first (with map-side combine) keeps a value held by
+    many rows to one row, so range partitions stay balanced under skew.
+    """
     spark = rows.sparkSession
     parts = max(spark.sparkContext.defaultParallelism, 1)
+    rows = rows.groupBy("_k", "_x").agg(F.sum("_w").alias("_w"))
     ranged = materialize(rows.repartitionByRange(parts, "_k", "_x").sortWithinPartitions("_k", "_x")
                          .withColumn("_p", F.spark_partition_id()))
     totals = sorted((r["_k"], r["_p"], r["s"]) for r in
