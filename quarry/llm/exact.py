@@ -35,15 +35,17 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), squeezed(text).alias("body"))
     sized = rows.select("doc_id", "text", F.length("body").alias("size"),
                         F.xxhash64(F.left("body", F.lit(PREFIX))).alias("head"))
-    # A prefix group lies within one length, so one count refines by both.
-    several = sized.groupBy("size", "head").count().where("count > 1").select("size", "head")
+    # A prefix group lies within one length, so one count refines by both. It is
+    # written, as are the groups below: joined straight from its grouping, it would
+    # keep Spark from splitting the documents of a hot group.
+    several = materialize(sized.groupBy("size", "head").count().where("count > 1").select("size", "head"))
     hashed = materialize(sized.join(several, ["size", "head"], "left_semi").select(
         "doc_id", F.length("text").alias("n_chars"), content_hash(F.col("text")).alias("content")))
-    groups = (hashed.groupBy("content")
-              .agg(F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"))).alias("best"),
-                   F.count("*").alias("group_size"))
-              .where("group_size > 1")
-              .select("content", (-F.col("best.id")).alias("keep_id"), "group_size"))
+    groups = materialize(
+        hashed.groupBy("content")
+        .agg(F.max(F.struct("n_chars", (-F.col("doc_id")).alias("id"))).alias("best"), F.count("*").alias("group_size"))
+        .where("group_size > 1")
+        .select("content", (-F.col("best.id")).alias("keep_id"), "group_size"))
     return hashed.select("doc_id", "content").join(groups, "content").distinct()
 
 

@@ -73,8 +73,9 @@ def source_cuts(rows: DataFrame, weights=(3, 1, 2), share: float = 1.5, epochs:
     cuts = (last.withColumn("done", F.coalesce(F.sum("words").over(ahead("key")), F.lit(0)))
             .where("rest > done AND rest <= done + words")
             .select("source", F.col("key").alias("cut_key"), F.expr("(rest - done) div n").alias("cut_words")))
-    return plan.alias("p").join(cuts.alias("c"), F.expr("p.source <=> c.source"), "left").select(
-        "p.source", "source_size", "target", "whole", "cut_key", "cut_words")
+    # Written, because Spark can split a hot source in a join only when neither side is tied to its partitioning.
+    return materialize(plan.alias("p").join(cuts.alias("c"), F.expr("p.source <=> c.source"), "left").select(
+        "p.source", "source_size", "target", "whole", "cut_key", "cut_words"))
 
 
 def mix(docs: DataFrame, weights=(3, 1, 2), share: float = 1.5, epochs: int = 2) -> DataFrame:

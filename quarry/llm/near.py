@@ -132,13 +132,15 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
     """
     sketches = materialize(_sketches(docs, width, threshold))
     # Equal sets are one node from here on, named by their smallest id.
-    nodes = sketches.where("set_hash IS NOT NULL").groupBy("set_hash").agg(F.min("doc_id").alias("node"))
+    # Grouped rows are written before a join, so that Spark can split hot sets and buckets in it.
+    nodes = materialize(sketches.where("set_hash IS NOT NULL").groupBy("set_hash").agg(
+        F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n"))
     named = materialize(sketches.select("doc_id", "n_shingles", "set_hash").join(nodes, "set_hash", "left")
                         .select("doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node")))
     alone = named.where("doc_id = node AND n_shingles > 0").select("doc_id").distinct()
     keys = (sketches.join(alone, "doc_id", "left_semi")
             .select("doc_id", "n_shingles", F.explode("bands").alias("bucket")))
-    shared = keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = materialize(keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"))
     members = materialize(keys.join(shared, "bucket"))
 
     # Only documents that share a bucket are read again, for their full sets.
@@ -152,8 +154,9 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
             .select("bucket", "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label")))
         # The centre is the member with the smallest hash; each round shuffles the hash.
         centre = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("rank"), "doc_id", "n_shingles", "label"))
-        centres = (seen.groupBy("bucket").agg(centre.alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
-                   .where("low < high").select("bucket", "centre"))
+        centres = materialize(
+            seen.groupBy("bucket").agg(centre.alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
+            .where("low < high").select("bucket", "centre"))
         small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
         pairs = (seen.join(centres, "bucket").where("label <> centre.label")
                  .where(100 * small >= round(100 * threshold) * large)

@@ -49,7 +49,10 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     lines = (messages.select("conv_id", "turn", F.explode(parse_lines(text_of("text"))).alias("x"))
              .select("conv_id", "turn", "x.level", line_hash(F.col("x.line")).alias("hash")).where("hash IS NOT NULL"))
-    written = lines.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("origin"))
+    # Only hashes that are quoted matter, and written out they let Spark split a hot conversation in the join.
+    written = materialize(lines.groupBy("conv_id", "hash").agg(
+        F.min(F.when(F.col("level") == 0, F.col("turn"))).alias("origin"), F.max("level").alias("deepest"))
+        .where("deepest > 0 AND origin IS NOT NULL").drop("deepest"))
     parents = (lines.where("level = 1").join(written, ["conv_id", "hash"]).where("origin < turn")
                .select("conv_id", "turn", F.col("origin").alias("reply_to")))
     every = messages.select("conv_id", "turn", F.lit(None).cast("long").alias("reply_to"))

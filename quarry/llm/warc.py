@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .text import text_of
 
 #: Captures in one archive file, which is read by one task.
@@ -53,8 +54,9 @@ def write_captures(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     digest = F.pandas_udf(lambda texts: texts.map(lambda x: _digest(x.encode())), "string")
     rows = pages.select("page_id", F.regexp_replace(text_of("url"), "[\\r\\n]+", "").alias("url"), text_of("html").alias("html"))
     rows = rows.withColumn("digest", digest("html"))
-    stored = (rows.where(F.octet_length("html") >= min_bytes).groupBy("digest")
-              .agg(F.max("page_id").alias("stored_id")).withColumnRenamed("digest", "same"))
+    # Written, so that Spark can split the rows of a payload that very many pages share.
+    stored = materialize(rows.where(F.octet_length("html") >= min_bytes).groupBy(F.col("digest").alias("same"))
+                         .agg(F.max("page_id").alias("stored_id"), F.count("*").alias("n")).where("n > 1").drop("n"))
     rows = rows.join(stored, F.col("digest") == F.col("same"), "left")
 
     capture = lambda page_id: F.concat(F.lit("urn:capture:"), F.coalesce(page_id.cast("string"), F.lit("")))
