@@ -5,9 +5,9 @@ bins of a sketch with their smallest values; empty bins borrow from full ones
 (optimal densification). Bands of bins are the buckets in which candidates meet.
 
 A bucket links its members only to one centre, so a group of n copies costs n
-links rather than n squared. Links are confirmed on the full sets. Members that
-a centre did not catch meet another centre in the next round, until a round
-finds nothing new.
+candidates rather than n squared, and each document is compared with two centres
+at most. Links are confirmed on the full sets. Members that a centre did not
+catch meet another one in the next round, until a round finds nothing new.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ BINS = 256
 #: Accepted chance that a pair at the threshold meets in no bucket.
 MISS = 1e-4
 
-#: Rounds of new centres for buckets whose members are not all linked.
-ROUNDS = 4
+#: Most rounds of new centres; nearly always a round without new links ends them sooner.
+ROUNDS = 12
 
 #: For each bin, the order in which it looks for a full one to borrow from.
 _BORROW = np.stack([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
@@ -158,9 +158,14 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
             seen.groupBy("bucket").agg(centre.alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
             .where("low < high").select("bucket", "centre"))
         small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
-        pairs = (seen.join(centres, "bucket").where("label <> centre.label")
-                 .where(100 * small >= round(100 * threshold) * large)
-                 .select(F.col("centre.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+        met = (seen.join(centres, "bucket").where("label <> centre.label")
+               .where(100 * small >= round(100 * threshold) * large)
+               .groupBy("doc_id", "centre.doc_id", "centre.rank").agg(F.count("*").alias("times"))
+               .toDF("b", "a", "rank", "times"))
+        # Of the centres it met, a document is compared with the most similar one, which it met
+        # most often, and with the one of smallest hash, which most of a large group agree on.
+        pairs = met.groupBy("b").agg(F.array_distinct(F.array(
+            F.max_by("a", F.struct("times", "rank")), F.min_by("a", "rank"))).alias("a")).select("b", F.explode("a").alias("a"))
         found = materialize(_confirm(pairs, sets, threshold))
         if found.isEmpty():
             break
