@@ -32,7 +32,7 @@ LATIN_PIECES = re.compile(r" ?[^\W\d_]+|'(?:[stmd]|re|ve|ll)| ?\d+| ?(?:[^\s\w]|
 LATIN = re.compile("[\0-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*")
 
 #: Pieces whose ids a Python worker remembers; beyond it, it starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 18
 
 #: Characters of text whose pieces are held at once.
 CHUNK = 1 << 20

@@ -158,7 +158,10 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
             seen.groupBy("bucket").agg(centre.alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
             .where("low < high").select("bucket", "centre"))
         small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
-        met = (seen.join(centres, "bucket").where("label <> centre.label")
+        # Buckets whose members are all linked are done.
+        mixed = materialize(seen.join(centres, "bucket"))
+        members = mixed.select("bucket", "doc_id", "n_shingles")
+        met = (mixed.where("label <> centre.label")
                .where(100 * small >= round(100 * threshold) * large)
                .groupBy("doc_id", "centre.doc_id", "centre.rank").agg(F.count("*").alias("times"))
                .toDF("b", "a", "rank", "times"))
