@@ -65,7 +65,8 @@ def _lines(docs: DataFrame, min_chars: int, filters: dict[int, np.ndarray | None
             out = pd.DataFrame({"doc_id": ids, "key": keys, "places": places})
             if sent.value is not None:
                 out = out[_may_repeat(sent.value, out["key"])]
-            yield out
+            if len(out):
+                yield out
 
     return docs.select("doc_id", text_of("text").alias("text")).mapInPandas(
         run, "doc_id long, key binary, places array<int>")
