@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parsing import iso_date
-from .joins import sized_broadcast
 
 # Primary keys of the warehouse tables.
 PRIMARY_KEYS = {
@@ -100,7 +99,7 @@ def orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str
     values = (child.where(F.col(child_col).isNotNull())
               .groupBy(F.col(child_col).alias("v")).agg(F.count(F.lit(1)).alias("rows")))
     keys = parent.where(F.col(parent_col).isNotNull()).select(F.col(parent_col).alias("v")).distinct()
-    return (values.join(sized_broadcast(keys), "v", "left_anti")
+    return (values.join(keys, "v", "left_anti")
             .select(F.lit(relation).alias("relation"), F.col("v").cast("string").alias("orphan_value"), "rows"))
 
 
@@ -133,7 +132,7 @@ def orphans_by_table(children: dict[str, DataFrame], parents: dict[str, DataFram
         values = values.unionByName(part)
     for part in keys[1:]:
         known = known.unionByName(part)
-    return (values.join(sized_broadcast(known), ["parent", "v"], "left_anti")
+    return (values.join(known, ["parent", "v"], "left_anti")
             .select("relation", F.col("v").alias("orphan_value"), "rows"))
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import sized_broadcast
 from .reshape import asset_labels, chart_bars, latest_response
 
 BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
@@ -37,7 +36,7 @@ def decide_tickers(assets: DataFrame, responses: DataFrame) -> tuple[DataFrame,
                                        ["chart"]["result"]).alias("_results"))
     catalog = assets.where(F.col("ticker").isNotNull()).select("ticker").distinct() \
         .withColumn("_listed", F.lit(True))
-    facts = (requested.join(sized_broadcast(catalog), "ticker", "left")
+    facts = (requested.join(catalog, "ticker", "left")
              .join(with_result, "ticker", "left")
              .join(per_ticker, "ticker", "left"))
     reason = (F.when(F.col("_listed").isNull(), F.lit("not_in_catalog"))

@@ -1,12 +1,4 @@
-"""Keeping CPU-heavy per-row work spread over the cluster.
-
-A table stored as a few large files can arrive as fewer partitions than
-there are cores; parsing and unpivoting it would then run on a few tasks.
-``spread`` re-balances such inputs round-robin (a no-op for inputs that are
-already split at least as finely as the cluster's parallelism), and
-``pinned`` keeps an input in memory and on disk for the span of a
-multi-pass operator, releasing it afterwards.
-"""
+"""Keeping the input of a multi-pass operator at hand while it runs."""
 
 from __future__ import annotations
 
@@ -16,17 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame) -> DataFrame:
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @contextmanager
 def pinned(df: DataFrame):
-    """``spread(df)`` persisted while the block runs; unpersisted when it ends."""
-    held = spread(df).persist(StorageLevel.MEMORY_AND_DISK)
+    """``df`` persisted while the block runs; unpersisted when it ends."""
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield held
     finally:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.parsing import iso_date
-from .joins import sized_broadcast
 
 # Catalog priority when a ticker is listed by more than one catalog.
 CATALOG_PRIORITY = ("default", "b3", "sp500")
@@ -58,7 +57,7 @@ def convert_currency(latest: DataFrame, assets_dim: DataFrame, fx: DataFrame) ->
     its cross join adds a column and nothing else.
     """
     priced = latest.where(F.col("close").isNotNull()).select("ticker", "close")
-    dim = sized_broadcast(assets_dim.select("ticker", "currency"))
+    dim = assets_dim.select("ticker", "currency")
     out = priced.join(dim, "ticker", "left").crossJoin(F.broadcast(fx))
     usd = (F.col("currency") == F.lit("USD")) & F.col("fx").isNotNull() & (F.col("fx") != 0)
     return out.select("ticker", "currency", "close", "fx",
@@ -68,7 +67,7 @@ def convert_currency(latest: DataFrame, assets_dim: DataFrame, fx: DataFrame) ->
 def enrich_scores(scores: DataFrame, assets_dim: DataFrame, latest: DataFrame,
                   default_sector: str = DEFAULT_SECTOR) -> DataFrame:
     """Scores with sector, country, currency and the latest close (inner joins on ticker)."""
-    dim = sized_broadcast(assets_dim.select("ticker", "sector", "country", "currency"))
+    dim = assets_dim.select("ticker", "sector", "country", "currency")
     closes = latest.where(F.col("close").isNotNull()).select(
         "ticker", F.col("date").alias("last_date"), "close")
     return (scores.join(dim, "ticker", "inner").join(closes, "ticker", "inner")
@@ -155,7 +154,7 @@ def position_values(positions: DataFrame, latest: DataFrame, assets_dim: DataFra
     the single latest FX rate. Tickers without a close have null values.
     """
     closes = latest.select("ticker", "close")
-    dim = sized_broadcast(assets_dim.select("ticker", "currency"))
+    dim = assets_dim.select("ticker", "currency")
     usd = (F.col("currency") == F.lit("USD")) & F.col("fx").isNotNull() & (F.col("fx") != 0)
     value = F.col("quantity") * F.col("close")
     return (positions.join(closes, "ticker", "left").join(dim, "ticker", "left").crossJoin(F.broadcast(fx))

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from ..functions.parsing import parse_boolean, parse_date, parse_number, trim_unicode
 from .inference import Guess, detect, elect_date_format, q
-from .parallel import pinned, spread
+from .parallel import pinned
 from .quantiles import exact_quantiles
 
 TOP_VALUES = 10
@@ -89,7 +89,7 @@ def frequencies(df: DataFrame, columns: list[str], top: int = TOP_VALUES) -> dic
     """
     if not columns:
         return {}
-    pairs = spread(df).select(F.explode(F.array(*[
+    pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(i).alias("k"), as_text(df, c).alias("v")) for i, c in enumerate(columns)
     ])).alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull())
     counts = pairs.groupBy("k", "v").count().persist()
@@ -145,7 +145,7 @@ def column_stats(df: DataFrame, kinds: dict[str, str], formats: dict[str, str |
                               *[v[k].alias(k) for k in null]))
     if not items:
         return {}
-    long = spread(df).select(F.explode(F.array(*items)).alias("p")).select("p.*")
+    long = df.select(F.explode(F.array(*items)).alias("p")).select("p.*")
     x, fx = F.col("x"), F.col("fx")
     rows = long.groupBy("k").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("has").alias("count"),
@@ -159,7 +159,11 @@ def column_stats(df: DataFrame, kinds: dict[str, str], formats: dict[str, str |
         F.min(fx).alias("fmin"), F.max(fx).alias("fmax"),
         F.min("fd").alias("imin"), F.max("fd").alias("imax"),
     ).collect()
-    out = {names[r["k"]]: r.asDict() for r in rows}
+    # A table without rows has no groups; its columns count nothing and measure null.
+    counts = ("rows", "count", "values", "true", "false")
+    measures = ("mean", "std", "min", "max", "dmin", "dmax", "mean_length", "whole", "zero_one", "fmin", "fmax", "imin", "imax")
+    out = {name: dict.fromkeys(counts, 0) | dict.fromkeys(measures) for name in names.values()}
+    out |= {names[r["k"]]: r.asDict() for r in rows}
     if any(kinds[n] == "numeric" for n in names.values()):
         for k, qs in exact_quantiles(long.select("k", "x")).items():
             out[names[k]]["quartiles"] = qs
@@ -186,7 +190,7 @@ def flags_from(name: str, data_type, count: int, distinct: int | None, st: dict)
         dense = False
         if integral and count >= 2 and distinct == count and st.get("imin") is not None:
             span = st["imax"] - st["imin"] + 1
-            dense = span > 0 and count / float(span) >= DENSE_RATIO
+            dense = count / float(span) >= DENSE_RATIO
         identifier = bool(whole and (named or dense))
     return {"probable_key": probable_key, "almost_constant": almost_constant,
             "binary": binary, "identifier": identifier}
@@ -239,7 +243,7 @@ def value_counts_long(df: DataFrame, offset: int = 0) -> DataFrame:
         items.append(F.struct(F.lit(offset + i).alias("k"), as_text(df, f.name).alias("v"),
                               n.cast("double").alias("n"), t.cast("timestamp_ntz").alias("t"),
                               b.cast("boolean").alias("b"), d.cast("decimal(38,0)").alias("d")))
-    long = spread(df).select(F.explode(F.array(*items)).alias("p")).select("p.*").where(F.col("v").isNotNull())
+    long = df.select(F.explode(F.array(*items)).alias("p")).select("p.*").where(F.col("v").isNotNull())
     return long.groupBy("k", "v", "n", "t", "b", "d").agg(F.count(F.lit(1)).alias("w"))
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .joins import sized_broadcast
 
 SHARE_SYMBOL = r"^[A-Z]{4}[3456]$"
 
@@ -58,7 +57,7 @@ def filter_by_attributes(panel: DataFrame, assets: DataFrame, countries=(), sect
     if sectors:
         cond = cond & F.col("sector").isin(*sectors)
     kept = assets.where(cond).select("ticker").distinct()
-    return panel.join(sized_broadcast(kept), "ticker", "left_semi")
+    return panel.join(kept, "ticker", "left_semi")
 
 
 def search_assets(panel: DataFrame, assets: DataFrame, query: str) -> DataFrame:
@@ -69,7 +68,7 @@ def search_assets(panel: DataFrame, assets: DataFrame, query: str) -> DataFrame:
     q = F.lit(query.lower())
     by_sector = (assets.where(F.lower(F.col("sector")).contains(q))
                  .select("ticker").distinct().withColumn("_hit", F.lit(True)))
-    return (panel.join(sized_broadcast(by_sector), "ticker", "left")
+    return (panel.join(by_sector, "ticker", "left")
             .where(F.lower(F.col("ticker")).contains(q) | F.col("_hit").isNotNull())
             .drop("_hit"))
 

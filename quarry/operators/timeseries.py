@@ -16,9 +16,6 @@ from pyspark.sql.types import DateType, NumericType, TimestampType, TimestampNTZ
 from ..errors import QuarryError
 from ..functions.parsing import iso_date, parse_date, parse_number
 
-# Benchmark tables above this many rows are joined without a broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _as_date(c: Column, data_type, date_format: str | None) -> Column:
     if isinstance(data_type, DateType):
@@ -127,18 +124,13 @@ def ensure_rows(df: DataFrame, code: str) -> None:
         raise QuarryError(code)
 
 
-def pair_with_benchmark(panel: DataFrame, benchmark: DataFrame,
-                        benchmark_rows: int | None = None) -> DataFrame:
+def pair_with_benchmark(panel: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Each (ticker, date) price with the same day's rate; days missing from either side drop.
 
-    The benchmark has at most one row per calendar day. When its counted size
-    ``benchmark_rows`` is within ``BROADCAST_ROW_LIMIT`` it is broadcast, so the
-    panel is not shuffled for the join; otherwise it is a shuffled equi-join.
+    The benchmark has at most one row per calendar day, so Spark broadcasts it
+    when its bytes allow that.
     """
-    side = benchmark.select("date", "rate")
-    if benchmark_rows is not None and benchmark_rows <= BROADCAST_ROW_LIMIT:
-        side = F.broadcast(side)
-    return panel.join(side, "date", "inner").select("ticker", "date", "price", "rate")
+    return panel.join(benchmark.select("date", "rate"), "date", "inner").select("ticker", "date", "price", "rate")
 
 
 def daily_returns(paired: DataFrame, keys: tuple[str, ...] = ("ticker",)) -> DataFrame:

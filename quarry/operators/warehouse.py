@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .joins import sized_broadcast
 from .portfolio import BRAZIL_NAMES, US_NAMES
 
 # Fixed-date holidays as (month, day): New Year, Tiradentes, Labour Day,
@@ -32,7 +31,7 @@ def positions(trades: DataFrame, transaction_types: DataFrame, portfolios: DataF
     (portfolio, ticker) before the portfolio names are joined, so a hot
     portfolio is reduced map-side instead of being shuffled whole.
     """
-    types = sized_broadcast(transaction_types.select("transaction_type_id", "direction"))
+    types = transaction_types.select("transaction_type_id", "direction")
     signed = trades.join(types, "transaction_type_id", "inner")
     d = F.col("direction").cast("double")
     agg = signed.groupBy("portfolio_id", "ticker").agg(
@@ -126,17 +125,16 @@ def assets_full(w: dict[str, DataFrame]) -> DataFrame:
     Inner joins to category and status, left joins to the rest; every
     dimension is small and broadcast after a size check.
     """
-    b = sized_broadcast
     return (w["assets"].alias("a")
-            .join(b(w["asset_categories"]).alias("ac"), F.col("ac.asset_category_id") == F.col("a.asset_category_id"))
-            .join(b(w["asset_statuses"]).alias("st"), F.col("st.asset_status_id") == F.col("a.asset_status_id"))
-            .join(b(w["sectors"]).alias("s"), F.col("s.sector_id") == F.col("a.sector_id"), "left")
-            .join(b(w["macro_sectors"]).alias("ms"), F.col("ms.macro_sector_id") == F.col("s.macro_sector_id"), "left")
-            .join(b(w["exchanges"]).alias("e"), F.col("e.exchange_id") == F.col("a.exchange_id"), "left")
-            .join(b(w["countries"]).alias("c"), F.col("c.country_id") == F.col("e.country_id"), "left")
-            .join(b(w["currencies"]).alias("cur"), F.col("cur.currency_id") == F.col("e.currency_id"), "left")
-            .join(b(w["issuers"]).alias("i"), F.col("i.issuer_id") == F.col("a.issuer_id"), "left")
-            .join(b(w["reit_segments"]).alias("rs"), F.col("rs.reit_segment_id") == F.col("a.reit_segment_id"), "left")
+            .join(w["asset_categories"].alias("ac"), F.col("ac.asset_category_id") == F.col("a.asset_category_id"))
+            .join(w["asset_statuses"].alias("st"), F.col("st.asset_status_id") == F.col("a.asset_status_id"))
+            .join(w["sectors"].alias("s"), F.col("s.sector_id") == F.col("a.sector_id"), "left")
+            .join(w["macro_sectors"].alias("ms"), F.col("ms.macro_sector_id") == F.col("s.macro_sector_id"), "left")
+            .join(w["exchanges"].alias("e"), F.col("e.exchange_id") == F.col("a.exchange_id"), "left")
+            .join(w["countries"].alias("c"), F.col("c.country_id") == F.col("e.country_id"), "left")
+            .join(w["currencies"].alias("cur"), F.col("cur.currency_id") == F.col("e.currency_id"), "left")
+            .join(w["issuers"].alias("i"), F.col("i.issuer_id") == F.col("a.issuer_id"), "left")
+            .join(w["reit_segments"].alias("rs"), F.col("rs.reit_segment_id") == F.col("a.reit_segment_id"), "left")
             .select(F.col("a.ticker").alias("ticker"), F.col("a.name").alias("asset_name"),
                     F.col("a.isin").alias("isin"), F.col("ac.name").alias("category"),
                     F.col("st.name").alias("status"), F.col("s.name").alias("sector"),
@@ -153,5 +151,5 @@ def assets_flat(full: DataFrame) -> DataFrame:
 
 def bi_dataset(panel: DataFrame, assets_dim: DataFrame) -> DataFrame:
     """Daily prices with asset name, sector and country (left join; absent assets give nulls)."""
-    dim = sized_broadcast(assets_dim.select("ticker", F.col("name").alias("asset_name"), "sector", "country"))
+    dim = assets_dim.select("ticker", F.col("name").alias("asset_name"), "sector", "country")
     return panel.join(dim, "ticker", "left").select("date", "ticker", "price", "asset_name", "sector", "country")

@@ -1,6 +1,6 @@
 -- Display name and sector of each catalog ticker from the first hit of its latest search payload.
 WITH r AS (
-  SELECT subject, arg_max(body, (attempt, requested_at, request_id)) AS body
+  SELECT subject, arg_max(body, (requested_at, attempt, request_id)) AS body
   FROM api_responses WHERE status = 200 AND endpoint = 'search' GROUP BY subject
 ), h AS (
   SELECT subject,

@@ -26,9 +26,13 @@ from .tables import read_table
 _PASSWORD = re.compile(r"(password\s*[=:]\s*)([^;&\s]+)", re.IGNORECASE)
 
 
+#: The password in ``//user:password@host``.
+_USER_PART = re.compile(r"(//[^/\s:@]*:)[^/\s]*(?=@)")
+
+
 def mask_secrets(text: str, secrets=()) -> str:
-    """Text with ``password=...`` values and the given secrets replaced by ``***``."""
-    out = _PASSWORD.sub(r"\1***", text)
+    """Text with ``password=...`` values, passwords in addresses and the given secrets replaced by ``***``."""
+    out = _USER_PART.sub(r"\1***", _PASSWORD.sub(r"\1***", text))
     for s in secrets:
         if s:
             out = out.replace(s, "***")
@@ -65,7 +69,7 @@ def scan_database(spark: SparkSession, url: str, table: str, properties: dict |
             df = df.where(F.col(name) == F.lit(value))
         return df
     except Exception as exc:
-        raise QuarryError("database_error", detail=mask_secrets(str(exc)[:500], secrets)) from None
+        raise QuarryError("database_error", detail=mask_secrets(str(exc), secrets)[:500]) from None
 
 
 def snapshot_to_parquet(spark: SparkSession, url: str, tables: dict[str, str], properties: dict | None = None,

@@ -9,6 +9,8 @@ is a distributed scan that stops at the first offending row.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,17 +42,39 @@ def _check_utf8(spark: SparkSession, paths: list[str], code: str) -> None:
         raise QuarryError(code, path=bad[0]["file"])
 
 
+def _files_by_header(spark: SparkSession, paths: list[str], encoding: str) -> list[list[str]]:
+    """The files under ``paths``, grouped by their first line. An empty file fails."""
+    texts = spark.read.option("encoding", encoding).text(paths)
+    lines = texts.select(
+        "value", F.input_file_name().alias("file"), F.struct(F.input_file_block_start(), F.monotonically_increasing_id()).alias("at"))
+    heads = lines.groupBy("file").agg(F.min_by("value", "at").alias("head")).groupBy("head").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    found = sorted(r["files"] for r in heads.collect())
+    # Spark reads nothing from an empty file, so it has no first line.
+    if len(texts.inputFiles()) > sum(map(len, found)):
+        raise QuarryError("csv_empty_file", path=",".join(paths))
+    return found
+
+
 def scan_csv(spark: SparkSession, paths, sep: str = ",", encoding: str = "UTF-8",
              decimal: str = ".", header: bool = True) -> DataFrame:
     """Read delimited text files with a header; every value is text, empty fields are null.
 
     Errors: ``csv_path_not_found``, ``csv_empty_file``, ``csv_bad_encoding``
-    (bytes that are not valid UTF-8 when UTF-8 is declared) and
-    ``csv_ragged_rows`` (a row with another field count than the header).
+    (bytes that are not valid UTF-8 when UTF-8 is declared),
+    ``csv_ragged_rows`` (a row with another field count than the header) and
+    ``csv_different_columns`` (files whose headers name other columns). Files with
+    the same columns in another order are matched by name.
     With ``decimal=","`` values stay text for ``parse_number``.
     """
     paths = _as_list(paths)
     _check_paths(spark, paths, "csv")
+    if header:
+        by_header = _files_by_header(spark, paths, encoding)
+        if len(by_header) > 1:
+            parts = [scan_csv(spark, files, sep, encoding, decimal) for files in by_header]
+            if len({frozenset(p.columns) for p in parts}) > 1:
+                raise QuarryError("csv_different_columns", path=",".join(files[0] for files in by_header))
+            return reduce(DataFrame.unionByName, parts)
     if encoding.replace("-", "").upper() == "UTF8":
         _check_utf8(spark, paths, "csv_bad_encoding")
     opts = {"header": header, "sep": sep, "encoding": encoding, "multiLine": True,
@@ -127,21 +151,20 @@ def scan_json(spark: SparkSession, paths, schema: T.StructType | None = None,
         raise QuarryError(f"json_{errors[0]['error_code']}", path=errors[0]["request_id"])
     records = recs.select("record")
     if schema is None:
-        sample = records.limit(1000)
-        schema = spark.read.json(sample.rdd.map(lambda r: r[0])).schema
+        schema = spark.read.json(records.rdd.map(lambda r: r[0])).schema
     out = records.select(F.from_json("record", schema).alias("r")).select("r.*")
     return flatten_records(out) if flatten else out
 
 
 def union_files(spark: SparkSession, paths, schema: T.StructType, fmt: str = "csv",
-                **options) -> DataFrame | None:
-    """UNION ALL by column name of the files that exist; None when none does.
+                **options) -> DataFrame:
+    """UNION ALL by column name of the files that exist; ``union_no_files`` when none does.
 
     Columns a file lacks are null; every column is cast to ``schema``.
     """
     existing = [p for p in _as_list(paths) if path_exists(spark, p)]
     if not existing:
-        return None
+        raise QuarryError("union_no_files", path=",".join(_as_list(paths)))
     out = None
     for p in existing:
         part = spark.read.options(header=True, **options).format(fmt).load(p)

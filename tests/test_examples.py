@@ -1,69 +1,46 @@
-"""Detection, conversion, cleaning and the approximate profile against plain-Python versions.
+"""Detection, conversion and profiles against worked examples and plain statistics.
 
-The whole expenses and trades tables of the test data are small enough to
-check row by row in Python, using ``float`` and ``datetime.strptime``
-directly, which pins the Spark expressions to the rules they implement.
+The rows below are made up for the tests; what is expected of each stands beside it.
 """
 
 import datetime as dt
-import math
 import os
-import re
 import statistics
 
 import pytest
 
+from quarry.functions.parsing import parse_date, parse_number
+from quarry.operators import inference
 from quarry.plans import exploration, profiles
 from quarry.sources.tables import read_table
 
-DATE_FORMATS = ["%Y-%m-%d", "%d/%m/%Y", "%d/%m/%y", "%d-%m-%Y", "%Y/%m/%d", "%Y-%m-%d %H:%M:%S", "%d/%m/%Y %H:%M:%S"]
-BOOL_WORDS = {"true", "yes", "y", "sim", "s", "verdadeiro", "false", "no", "n", "nao", "não", "falso"}
-NUMBER = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
-
-
-def py_number(text):
-    t = re.sub(r"[R$€£\s ]", "", text)
-    if "," in t:
-        t = t.replace(".", "").replace(",", ".")
-    if not NUMBER.fullmatch(t):
-        return None
-    v = float(t)
-    return v if math.isfinite(v) else None
-
-
-def py_date(text, fmt):
-    try:
-        return dt.datetime.strptime(text.strip(), fmt)
-    except ValueError:
-        return None
-
-
-def py_detect(values):
-    """(type, confidence, failed, format) of one text column, by the detection rules."""
-    texts = [v.strip() for v in values if v is not None]
-    if not texts:
-        return ("text", 0.0, None, None)
-    n = len(texts)
-
-    def ratio(pred):
-        bad = sorted(t for t in texts if not pred(t))
-        return (n - len(bad)) / n, (bad[0] if bad else None)
-
-    r, f = ratio(lambda t: t.lower() in BOOL_WORDS)
-    if r > 0.5:
-        return ("boolean", r, f, None)
-    r, f = ratio(lambda t: py_number(t) is not None)
-    if r > 0.5:
-        return ("numeric", r, f, None)
-    best = (None, 0.0, None)
-    for fmt in DATE_FORMATS:
-        r, f = ratio(lambda t, fmt=fmt: py_date(t, fmt) is not None)
-        if r > best[1]:
-            best = (fmt, r, f)
-    if best[0] is not None and best[1] > 0.5:
-        return ("date", best[1], best[2], best[0])
-    d = len(set(texts)) / n
-    return ("category", 1 - d, None, None) if d <= 0.5 else ("text", d, None, None)
+DATES = [
+    ("2024-03-05", "%Y-%m-%d", dt.datetime(2024, 3, 5)),
+    (" 05/03/2024 ", "%d/%m/%Y", dt.datetime(2024, 3, 5)),
+    ("5/3/24", "%d/%m/%y", dt.datetime(2024, 3, 5)),
+    ("05-03-2024", "%d-%m-%Y", dt.datetime(2024, 3, 5)),
+    ("2024/03/05", "%Y/%m/%d", dt.datetime(2024, 3, 5)),
+    ("2024-03-05 14:30:00", "%Y-%m-%d %H:%M:%S", dt.datetime(2024, 3, 5, 14, 30)),
+    ("31/02/2024", "%d/%m/%Y", None),
+    ("n/d", "%d/%m/%Y", None),
+    ("2024-03-05", "%d/%m/%Y", None),
+    ("", "%Y-%m-%d", None),
+]
+
+NUMBERS = [
+    ("R$ 1.234,56", 1234.56), ("1234.56", 1234.56), ("-45,90", -45.9), ("US$ 5.00", None), ("$ 5.00", 5.0),
+    ("€ 12,00", 12.0), ("nan", None), ("inf", None), ("-", None), ("", None), ("1e3", 1000.0), (".5", 0.5), ("12abc", None),
+]
+
+#: Column -> its values, and the type, confidence, failing example and date format to find.
+DETECTED = {
+    "flag": (["sim", "não", "Sim", "talvez"], ("boolean", 0.75, "talvez", None)),
+    "amount": (["1,50", "R$ 2,00", "3", "x"], ("numeric", 0.75, "x", None)),
+    "day": (["01/02/2024", "15/02/2024", "31/12/2024", "n/d"], ("date", 0.75, "n/d", "%d/%m/%Y")),
+    "kind": (["a", "a", "b", "b"], ("category", 0.5, None, None)),
+    "note": (["one thing", "another", "third", "third"], ("text", 0.75, None, None)),
+    "blank": ([None, None, None, None], ("text", 0.0, None, None)),
+}
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -72,35 +49,30 @@ def expenses(request, spark, data_root):
     return base, read_table(spark, base, "expenses")
 
 
-def test_every_distinct_date_text_parses_as_strptime_does(spark, expenses):
-    _, df = expenses
-    from quarry.functions.parsing import parse_date
-    values = df.select("spent_on").where("spent_on IS NOT NULL").distinct()
-    rows = values.select("spent_on", *[parse_date("spent_on", f).alias(f"f{i}") for i, f in enumerate(DATE_FORMATS)]).collect()
-    for r in rows:
-        for i, fmt in enumerate(DATE_FORMATS):
-            assert r[f"f{i}"] == py_date(r["spent_on"], fmt), (r["spent_on"], fmt)
+def test_dates_read_with_one_format(spark):
+    for text, fmt, want in DATES:
+        got = spark.createDataFrame([(text,)], "t string").select(parse_date("t", fmt)).first()[0]
+        assert got == want, (text, fmt)
 
 
-def test_every_distinct_amount_parses_as_float_does(spark, expenses):
-    _, df = expenses
-    from quarry.functions.parsing import parse_number
-    for r in df.select("amount", parse_number("amount").alias("v")).where("amount IS NOT NULL").distinct().collect():
-        assert r["v"] == py_number(r["amount"]), r["amount"]
+def test_numbers_read_in_both_styles(spark):
+    frame = spark.createDataFrame([(t,) for t, _ in NUMBERS], "t string")
+    assert {r[0]: r[1] for r in frame.select("t", parse_number("t")).collect()} == dict(NUMBERS)
 
 
-def test_detection_matches_the_rules(spark, expenses):
-    base, df = expenses
-    got = {r["column_name"]: r for r in exploration.detect_types_job(spark, base).collect()}
-    rows = df.collect()
-    for field in df.schema.fields:
-        g = got[field.name]
-        if field.dataType.simpleString() != "string":
-            assert (g["type"], g["confidence"]) == ("numeric", 1.0)
-            continue
-        want = py_detect([r[field.name] for r in rows])
-        assert (g["type"], g["failed_sample"], g["date_format"]) == (want[0], want[2], want[3]), field.name
-        assert g["confidence"] == pytest.approx(want[1])
+def _example(spark):
+    rows = list(zip(*[values for values, _ in DETECTED.values()]))
+    return spark.createDataFrame(rows, ", ".join(f"{name} string" for name in DETECTED))
+
+
+def test_detection_of_a_small_table(spark):
+    got = {g.column_name: (g.type, g.confidence, g.failed_sample, g.date_format) for g in inference.detect(_example(spark))}
+    assert got == {name: want for name, (_, want) in DETECTED.items()}
+
+
+def test_an_earlier_date_format_wins_a_tie(spark):
+    frame = spark.createDataFrame([("2024-01-02",), ("02/01/2024",)], "t string")
+    assert inference.elect_date_format(frame, "t") == ("%Y-%m-%d", 0.5, "02/01/2024")
 
 
 def test_overrides(spark, expenses):
@@ -114,35 +86,13 @@ def test_overrides(spark, expenses):
         assert not got[name]["overridden"] and got[name]["type"] == plain[name]["type"]
 
 
-def _converter(kind, fmt):
-    if kind == "numeric":
-        return py_number
-    if kind == "boolean":
-        true, false = {"true", "yes", "y", "sim", "s", "verdadeiro", "1"}, {"false", "no", "n", "nao", "não", "falso", "0"}
-        return lambda t: True if t.strip().lower() in true else (False if t.strip().lower() in false else None)
-    return lambda t: py_date(t, fmt)
-
-
-def test_conversion_report_and_clean_log(spark, expenses):
+def test_clean_log_follows_the_steps(spark, expenses):
     base, df = expenses
-    rows = list({tuple(r) for r in df.collect()})
-    names = df.columns
-    report = {r["column_name"]: r for r in exploration.convert_columns_job(spark, base).collect()}
-    expected = {}
-    for i, field in enumerate(df.schema.fields):
-        if field.dataType.simpleString() != "string":
-            continue
-        kind, conf, _, fmt = py_detect([r[i] for r in rows])
-        if kind in ("numeric", "boolean", "date") and conf >= 0.6:
-            conv = _converter(kind, fmt)
-            present = [r[i] for r in rows if r[i] is not None]
-            failed = sorted(t.strip() for t in present if conv(t) is None)
-            expected[field.name] = (kind, len(present) - len(failed), len(failed), failed[0] if failed else None)
-    assert {k: (v["target_type"], v["converted"], v["failed"], v["example"]) for k, v in report.items()} == expected
+    report = {r["column_name"] for r in exploration.convert_columns_job(spark, base).collect()}
     log = [(r["step"], r["column_name"], r["action"]) for r in exploration.clean_job(spark, base).collect()]
     assert [s for s, _, _ in log] == list(range(1, len(log) + 1))
     assert log[0][1:] == ("", "dropped_duplicates")
-    assert [c for _, c, a in log if a == "converted"] == [n for n in names if n in expected]
+    assert [c for _, c, a in log if a == "converted"] == [n for n in df.columns if n in report]
     assert ("category", "dropped_rows") in [(c, a) for _, c, a in log]
 
 

@@ -42,16 +42,6 @@ def test_parameterised_scan_of_one_ticker(spark, sf001):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_broadcast_only_below_the_counted_limit(spark):
-    from quarry.operators.joins import sized_broadcast
-    small = spark.range(10)
-    big = spark.range(100)
-    join_small = spark.range(1000).join(sized_broadcast(small, limit=50), "id")
-    join_big = spark.range(1000).join(sized_broadcast(big, limit=50), "id")
-    assert "broadcast" in join_small._jdf.queryExecution().optimizedPlan().toString().lower()
-    assert "broadcast" not in join_big._jdf.queryExecution().optimizedPlan().toString().lower()
-
-
 def test_detection_reads_the_input_without_caching_it(spark, sf001):
     from quarry.operators import inference as inf
     df = read_table(spark, sf001, "expenses")
