@@ -35,7 +35,7 @@ LATIN = re.compile("[\0-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f]*")
 REMEMBERED = 1 << 18
 
 #: Characters of text whose pieces are held at once.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 #: Stands for the rank of a pair that does not merge.
 NONE = 1 << 62
@@ -168,8 +168,9 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         codec = _loaded(sent.value)
         for frame in frames:
             part = frame["text"].str.len().cumsum() // CHUNK
-            ids = [x for _, texts in frame["text"].groupby(part) for x in codec.encode(list(texts))]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "token_ids": ids})
+            for _, rows in frame.groupby(part):
+                ids = codec.encode(list(rows["text"]))
+                yield pd.DataFrame({"doc_id": rows["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "token_ids": ids})
 
     return docs.select("doc_id", text_of("text").alias("text")).mapInPandas(run, "doc_id long, n_tokens long, token_ids binary")
 
