@@ -109,7 +109,10 @@ def _counts(text: Column) -> Column:
     return F.struct(
         let(words_of(text), of_words).alias("words"), let(lines, of_lines).alias("lines"),
         F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(text, "[^!]+", "")).cast("long").alias("n_exclamations"))
+        F.length(F.regexp_replace(text, "[^!]+", "")).cast("long").alias("n_exclamations"),
+        # Spark would copy these expressions into a later filter, once for each use,
+        # were it not for a value that it may compute only once.
+        F.monotonically_increasing_id().alias("row"))
 
 
 def _broken(rules, value) -> Column:
