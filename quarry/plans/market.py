@@ -44,8 +44,8 @@ def load_paired(spark: SparkSession, base_dir: str, code: int = 11, start: str |
                 end: str | None = None, panel: DataFrame | None = None) -> DataFrame:
     if panel is None:
         panel = load_panel(spark, base_dir)
-    bench, rows = load_benchmark(spark, base_dir, code, start, end)
-    return ts.pair_with_benchmark(panel, bench, rows)
+    bench, _ = load_benchmark(spark, base_dir, code, start, end)
+    return ts.pair_with_benchmark(panel, bench)
 
 
 def load_scores(spark: SparkSession, base_dir: str, code: int = 11, **kw) -> DataFrame:

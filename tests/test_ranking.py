@@ -93,7 +93,7 @@ def test_benchmark_starting_late_limits_the_paired_days(spark):
     prices = spark.createDataFrame([("AAA", d, 100.0 + i) for i, d in enumerate(days)],
                                    "ticker string, date date, price double")
     bench = spark.createDataFrame([(d, 0.0005) for d in days[40:]], "date date, rate double")
-    s = one(rk.score(ts.pair_with_benchmark(prices, bench, 260)))
+    s = one(rk.score(ts.pair_with_benchmark(prices, bench)))
     assert s["days"] == 260
 
 
