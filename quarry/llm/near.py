@@ -4,10 +4,11 @@ A text becomes the set of its word shingles. One hash per shingle fills the
 bins of a sketch with their smallest values; empty bins borrow from full ones
 (optimal densification). Bands of bins are the buckets in which candidates meet.
 
-A bucket links its members only to one centre, so a group of n copies costs n
-candidates rather than n squared, and each document is compared with two centres
-at most. Links are confirmed on the full sets. Members that a centre did not
-catch meet another one in the next round, until a round finds nothing new.
+A bucket links its members only to a few centres, so a group of n copies costs a
+multiple of n candidates rather than n squared. The first centre is the member
+that meets the most others: in a group of edited copies, the text least edited,
+which is similar to most of them. Links are confirmed on the full sets. Members
+that no centre caught meet others in the next round, until a round finds nothing new.
 """
 
 from __future__ import annotations
@@ -33,6 +34,9 @@ MISS = 1e-4
 #: Most rounds of new centres; nearly always a round without new links ends them sooner.
 ROUNDS = 12
 
+#: Centres of a bucket in each round.
+CENTRES = 4
+
 #: For each bin, the order in which it looks for a full one to borrow from.
 _BORROW = np.stack([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
@@ -122,6 +126,33 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(similar(F.col("of_a"), F.col("of_b"), threshold)).select("a", "b"))
 
 
+def _candidates(seen: DataFrame, turn: int, threshold: float) -> DataFrame:
+    """Pairs (a, b) of a member b and a centre a of its buckets, at most three for each member.
+
+    ``seen`` has a row per bucket and member, with the member's label so far.
+    Members of one label are linked already and make no pair.
+    """
+    member = ["doc_id", "n_shingles", "label"]
+    # Smallest first: the member that meets the most others, then members of labels drawn by hash.
+    ranks = [[(-F.col("met")).alias("x"), F.xxhash64("doc_id").alias("y")]] if turn == 0 else []
+    ranks += [[F.xxhash64("label", F.lit(seed)).alias("x"), F.xxhash64("doc_id", F.lit(seed)).alias("y")]
+              for seed in range(turn * CENTRES + len(ranks), (turn + 1) * CENTRES)]
+    centres = materialize(
+        seen.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
+                                   F.array(*[F.min(F.struct(*rank, *member)) for rank in ranks]).alias("centres"))
+        .where("low < high").select("bucket", "centres"))
+    small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
+    met = (seen.join(centres, "bucket").select(*member, F.posexplode("centres").alias("place", "centre"))
+           .where("label <> centre.label").where(100 * small >= round(100 * threshold) * large)
+           .groupBy(F.col("doc_id").alias("b"), F.col("centre.doc_id").alias("a"))
+           .agg(F.count("*").alias("times"), F.min(F.struct("place", "centre.x", "centre.y")).alias("rank")))
+    # The two that it met most often are the most similar; a large group agrees on the one of lowest
+    # rank. A member has CENTRES candidates per band at most, so its list of them is short.
+    often = F.slice(F.sort_array(F.collect_list(F.struct("times", "a")), asc=False), 1, 2)["a"]
+    return met.groupBy("b").agg(F.array_distinct(F.concat(often, F.array(F.min_by("a", "rank")))).alias("a")).select(
+        "b", F.explode("a").alias("a"))
+
+
 def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Every document with its group: doc_id, n_shingles, component_id.
 
@@ -140,40 +171,26 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
     alone = named.where("doc_id = node AND n_shingles > 0").select("doc_id").distinct()
     keys = (sketches.join(alone, "doc_id", "left_semi")
             .select("doc_id", "n_shingles", F.explode("bands").alias("bucket")))
-    shared = materialize(keys.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"))
-    members = materialize(keys.join(shared, "bucket"))
+    shared = materialize(keys.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1"))
+    # A document has one bucket per band at most, so its list of them is short.
+    members = materialize(
+        keys.join(shared, "bucket").groupBy("doc_id", "n_shingles")
+        .agg(F.sum("met").alias("met"), F.collect_list("bucket").alias("buckets"))
+        .select("doc_id", "n_shingles", "met", F.explode("buckets").alias("bucket")))
 
     # Only documents that share a bucket are read again, for their full sets.
     sets = materialize(_sets(docs.select("doc_id", text_of("text").alias("text")).join(
         members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), width))
 
-    links = labels = None
+    labels = None
     for turn in range(ROUNDS):
-        seen = members.withColumn("label", F.col("doc_id")) if labels is None else (
+        seen = members.withColumn("label", F.col("doc_id")) if labels is None else materialize(
             members.join(labels, members["doc_id"] == labels["id"], "left")
-            .select("bucket", "doc_id", "n_shingles", F.coalesce("label", "doc_id").alias("label")))
-        # The centre is the member with the smallest hash; each round shuffles the hash.
-        centre = F.min(F.struct(F.xxhash64("doc_id", F.lit(turn)).alias("rank"), "doc_id", "n_shingles", "label"))
-        centres = materialize(
-            seen.groupBy("bucket").agg(centre.alias("centre"), F.min("label").alias("low"), F.max("label").alias("high"))
-            .where("low < high").select("bucket", "centre"))
-        small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
-        # Buckets whose members are all linked are done.
-        mixed = materialize(seen.join(centres, "bucket"))
-        members = mixed.select("bucket", "doc_id", "n_shingles")
-        met = (mixed.where("label <> centre.label")
-               .where(100 * small >= round(100 * threshold) * large)
-               .groupBy("doc_id", "centre.doc_id", "centre.rank").agg(F.count("*").alias("times"))
-               .toDF("b", "a", "rank", "times"))
-        # Of the centres it met, a document is compared with the most similar one, which it met
-        # most often, and with the one of smallest hash, which most of a large group agree on.
-        pairs = met.groupBy("b").agg(F.array_distinct(F.array(
-            F.max_by("a", F.struct("times", "rank")), F.min_by("a", "rank"))).alias("a")).select("b", F.explode("a").alias("a"))
-        found = materialize(_confirm(pairs, sets, threshold))
+            .select("bucket", "doc_id", "n_shingles", "met", F.coalesce("label", "doc_id").alias("label")))
+        found = materialize(_confirm(_candidates(seen, turn, threshold), sets, threshold))
         if found.isEmpty():
             break
-        links = found if links is None else links.union(found)
-        labels = connected(links)
+        labels = materialize(connected(found if labels is None else found.union(labels.select("id", "label"))))
     if labels is None:
         return named.select("doc_id", "n_shingles", F.col("node").alias("component_id"))
     return named.join(labels, named["node"] == labels["id"], "left").select(
