@@ -157,10 +157,12 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, decoded: bool = False) -> DataFrame:
     """doc_id, n_tokens and token_ids (little-endian unsigned 32-bit integers) of every document.
 
     Null and empty texts have no tokens. Each row is encoded by itself and whole.
+    With ``decoded``, a column of that name has the text that the ids decode to,
+    from the same Python worker, which needs the vocabulary only once.
     """
     sent = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -170,9 +172,11 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
             part = frame["text"].str.len().cumsum() // CHUNK
             for _, rows in frame.groupby(part):
                 ids = codec.encode(list(rows["text"]))
-                yield pd.DataFrame({"doc_id": rows["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "token_ids": ids})
+                out = {"doc_id": rows["doc_id"], "n_tokens": [len(x) // 4 for x in ids], "token_ids": ids}
+                yield pd.DataFrame(out | ({"decoded": [codec.decode(x) for x in ids]} if decoded else {}))
 
-    return docs.select("doc_id", text_of("text").alias("text")).mapInPandas(run, "doc_id long, n_tokens long, token_ids binary")
+    return docs.select("doc_id", text_of("text").alias("text")).mapInPandas(
+        run, "doc_id long, n_tokens long, token_ids binary" + ", decoded string" * decoded)
 
 
 def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
@@ -189,6 +193,6 @@ def decode(tokens: DataFrame, vocabulary: str) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Digests of every document's ids and of the text they decode to."""
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return encode(docs, vocabulary, decoded=True).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
