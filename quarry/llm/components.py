@@ -25,6 +25,15 @@ def _hang(links: DataFrame) -> DataFrame:
             .distinct())
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether every node hangs on one other, which hangs on none."""
+    ends = links.select(F.explode(F.array(
+        F.struct(F.col("node").alias("id"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")),
+        F.struct(F.col("low").alias("id"), F.lit(0).alias("hangs"), F.lit(1).alias("holds")))).alias("end")).select("end.*")
+    loose = ends.groupBy("id").agg((F.sum("hangs") + F.max("holds") > 1).alias("loose"))
+    return not loose.agg(F.max("loose")).first()[0]
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(id, label) for every node of links (a, b), where label is the smallest id reachable.
 
@@ -32,12 +41,7 @@ def connected(links: DataFrame) -> DataFrame:
     grows with the logarithm of the longest path; each is written to the
     checkpoint folder.
     """
-    state = lambda rows: rows.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "low"))).first()
     now = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("low")).distinct())
-    before = state(now)
-    while True:
+    while not _settled(now):
         now = materialize(_hang(now))
-        after = state(now)
-        if after == before:
-            return now.select(F.col("node").alias("id"), F.col("low").alias("label"))
-        before = after
+    return now.select(F.col("node").alias("id"), F.col("low").alias("label"))

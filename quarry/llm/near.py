@@ -190,7 +190,7 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
         found = materialize(_confirm(_candidates(seen, turn, threshold), sets, threshold))
         if found.isEmpty():
             break
-        labels = materialize(connected(found if labels is None else found.union(labels.select("id", "label"))))
+        labels = connected(found if labels is None else found.union(labels))
     if labels is None:
         return named.select("doc_id", "n_shingles", F.col("node").alias("component_id"))
     return named.join(labels, named["node"] == labels["id"], "left").select(
