@@ -4,11 +4,11 @@ A text becomes the set of its word shingles. One hash per shingle fills the
 bins of a sketch with their smallest values; empty bins borrow from full ones
 (optimal densification). Bands of bins are the buckets in which candidates meet.
 
-A bucket links its members only to a few centres, so a group of n copies costs a
-multiple of n candidates rather than n squared. The first centre is the member
-that meets the most others: in a group of edited copies, the text least edited,
-which is similar to most of them. Links are confirmed on the full sets. Members
-that no centre caught meet others in the next round, until a round finds nothing new.
+Members of a bucket are first compared with one of them, its centre: the member
+that meets the most others. In a group of edited copies this is the text least
+edited, which is similar to most of them, so a group of n copies costs a multiple
+of n comparisons. Where a bucket still holds several groups, all links between
+them are then found by a prefix join of the full sets, which misses no similar pair.
 """
 
 from __future__ import annotations
@@ -31,12 +31,6 @@ BINS = 256
 #: Accepted chance that a pair at the threshold meets in no bucket.
 MISS = 1e-4
 
-#: Most rounds of new centres; nearly always a round without new links ends them sooner.
-ROUNDS = 12
-
-#: Centres of a bucket in each round.
-CENTRES = 4
-
 #: For each bin, the order in which it looks for a full one to borrow from.
 _BORROW = np.stack([np.random.default_rng(i).permutation(BINS) for i in range(BINS)])
 
@@ -126,31 +120,42 @@ def _confirm(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .where(similar(F.col("of_a"), F.col("of_b"), threshold)).select("a", "b"))
 
 
-def _candidates(seen: DataFrame, turn: int, threshold: float) -> DataFrame:
-    """Pairs (a, b) of a member b and a centre a of its buckets, at most three for each member.
+def _with_centres(members: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of the centre of a bucket and another member, where their sizes allow a link."""
+    centres = materialize(members.groupBy("bucket").agg(F.min(F.struct(
+        (-F.col("met")).alias("x"), F.xxhash64("doc_id").alias("y"), "doc_id", "n_shingles")).alias("centre")))
+    small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
+    return (members.join(centres, "bucket").where("doc_id <> centre.doc_id")
+            .where(100 * small >= round(100 * threshold) * large)
+            .select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct())
+
+
+def _across_labels(sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that hold every similar pair of different labels among sets (doc_id, label, shingles).
 
-    ``seen`` has a row per bucket and member, with the member's label so far.
-    Members of one label are linked already and make no pair.
+    Only shingles that several labels have can be common to such a pair. They are put
+    in one order for all documents, rarest first. From the first one that two similar
+    sets share, each has at least as many left as they must have in common.
     """
-    member = ["doc_id", "n_shingles", "label"]
-    # Smallest first: the member that meets the most others, then members of labels drawn by hash.
-    ranks = [[(-F.col("met")).alias("x"), F.xxhash64("doc_id").alias("y")]] if turn == 0 else []
-    ranks += [[F.xxhash64("label", F.lit(seed)).alias("x"), F.xxhash64("doc_id", F.lit(seed)).alias("y")]
-              for seed in range(turn * CENTRES + len(ranks), (turn + 1) * CENTRES)]
-    centres = materialize(
-        seen.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
-                                   F.array(*[F.min(F.struct(*rank, *member)) for rank in ranks]).alias("centres"))
-        .where("low < high").select("bucket", "centres"))
-    small, large = F.least("n_shingles", "centre.n_shingles"), F.greatest("n_shingles", "centre.n_shingles")
-    met = (seen.join(centres, "bucket").select(*member, F.posexplode("centres").alias("place", "centre"))
-           .where("label <> centre.label").where(100 * small >= round(100 * threshold) * large)
-           .groupBy(F.col("doc_id").alias("b"), F.col("centre.doc_id").alias("a"))
-           .agg(F.count("*").alias("times"), F.min(F.struct("place", "centre.x", "centre.y")).alias("rank")))
-    # The two that it met most often are the most similar; a large group agrees on the one of lowest
-    # rank. A member has CENTRES candidates per band at most, so its list of them is short.
-    often = F.slice(F.sort_array(F.collect_list(F.struct("times", "a")), asc=False), 1, 2)["a"]
-    return met.groupBy("b").agg(F.array_distinct(F.concat(often, F.array(F.min_by("a", "rank")))).alias("a")).select(
-        "b", F.explode("a").alias("a"))
+    share = round(100 * threshold)
+    terms = sets.select("doc_id", "label", F.size("shingles").alias("n"), F.explode("shingles").alias("term"))
+    shared = materialize(
+        terms.groupBy("term", "label").agg(F.count("*").alias("n"))
+        .groupBy("term").agg(F.sum("n").alias("holders"), F.max_by("label", "n").alias("most"), F.count("*").alias("labels"))
+        .where("labels > 1").drop("labels"))
+    # The list is part of one document's set.
+    ordered = terms.join(shared, "term").groupBy("doc_id", "label", "n").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "term", "most"))).alias("terms"))
+    first = materialize(
+        ordered.select("doc_id", "label", "n", F.size("terms").alias("all"), F.posexplode("terms").alias("place", "at"))
+        .select("doc_id", "label", "n", "at.term", "at.most", (F.col("all") - F.col("place")).alias("left"))
+        .where(100 * F.col("left") >= share * F.col("n")))
+    # One of two labels is not the most frequent one of the shingle, so a large group never meets itself.
+    a, b = first.where("label <> most").alias("a"), first.alias("b")
+    return (a.join(b, F.col("a.term") == F.col("b.term"))
+            .where("a.label <> b.label AND (b.label = b.most OR a.doc_id < b.doc_id)")
+            .where((100 + share) * F.least("a.left", "b.left") >= share * (F.col("a.n") + F.col("b.n")))
+            .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
 def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -182,17 +187,16 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
     sets = materialize(_sets(docs.select("doc_id", text_of("text").alias("text")).join(
         members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), width))
 
-    labels = None
-    for turn in range(ROUNDS):
-        seen = members.withColumn("label", F.col("doc_id")) if labels is None else materialize(
-            members.join(labels, members["doc_id"] == labels["id"], "left")
-            .select("bucket", "doc_id", "n_shingles", "met", F.coalesce("label", "doc_id").alias("label")))
-        found = materialize(_confirm(_candidates(seen, turn, threshold), sets, threshold))
-        if found.isEmpty():
-            break
-        labels = connected(found if labels is None else found.union(labels))
-    if labels is None:
-        return named.select("doc_id", "n_shingles", F.col("node").alias("component_id"))
+    found = materialize(_confirm(_with_centres(members, threshold), sets, threshold))
+    labels = connected(found)
+    labelled = materialize(members.join(labels, members["doc_id"] == labels["id"], "left")
+                           .select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("label")))
+    several = materialize(labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+                          .where("low < high").select("bucket"))
+    apart = labelled.join(several, "bucket", "left_semi").select("doc_id", "label").distinct()
+    more = materialize(_confirm(_across_labels(sets.join(apart, "doc_id"), threshold), sets, threshold))
+    if not more.isEmpty():
+        labels = connected(more.union(labels))
     return named.join(labels, named["node"] == labels["id"], "left").select(
         "doc_id", "n_shingles", F.coalesce("label", "node").alias("component_id"))
 

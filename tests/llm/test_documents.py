@@ -116,6 +116,24 @@ def test_near_copies_match_all_pairs(spark, odd):
         assert by_id(near.label_near_copies(docs), "doc_id", "n_shingles", "component_id") == {i: (len(s), label[i]) for i, s in sets.items()}
 
 
+def test_near_copies_within_a_large_family(spark):
+    """Every text has one near copy; all 800 come from one base and often meet in the same buckets."""
+    rng = np.random.default_rng(3)
+
+    def edited(words):
+        out = list(words)
+        for at in rng.choice(np.arange(2, 198, 4), 5, replace=False):
+            out[at] = f"n{rng.integers(0, 10**9)}"
+        return out
+
+    base, rows = [f"w{i}" for i in range(200)], []
+    for i in range(0, 800, 2):
+        text = edited(base)
+        rows += [(i, " ".join(text)), (i + 1, " ".join(edited(text)))]
+    got = by_id(near.label_near_copies(spark.createDataFrame(rows, "doc_id long, text string")), "doc_id", "component_id")
+    assert got == {i: (i - i % 2,) for i in range(800)}
+
+
 def test_mix_meets_every_budget(odd):
     rows = mixing.mix(odd).select("doc.source", "doc.text", "size", "target", "taken").collect()
     taken, target = collections.Counter(), {}
