@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .text import text_of
 
-#: Elements whose content is never text.
-SILENT = "script|style|noscript|template|svg|iframe|object|canvas|select|textarea|head"
+#: Elements whose content is never text. Of a head only the title has text, and </head> may be left out.
+SILENT = "script|style|noscript|template|svg|iframe|object|canvas|select|textarea|title"
 
 TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
     re.S | re.I)
 
 #: Elements that end the text block before them.

@@ -24,6 +24,11 @@ def test_page_texts(pages):
     assert got == {i + 1: (text, len(text)) for i, text in enumerate(want)}
 
 
+def test_open_heads_and_empty_drawings_hide_no_text():
+    page = "<head><title>T</title><meta charset=utf-8><body><p>One<svg class=x /><p>Two<svg><text>no</text></svg>"
+    assert [text for _, text in wrappers.blocks(page)] == ["One", "Two"]
+
+
 def test_wrappers_join_optional_and_repeated_parts():
     a, b = (wrappers.wrapper_of(x) for x in ("<h1>a</h1><p>b<p>c", "<h1>a</h1><h2>n</h2><p>d"))
     got = [(p.path, p.repeated, p.optional, p.text is None) for p in wrappers.align(a, b)]
