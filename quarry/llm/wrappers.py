@@ -49,6 +49,9 @@ ASIDE_WORDS = frozenset(
     "contentinfo cookie cookies disqus footer header menu modal nav navbar navigation newsletter notice popup promo "
     "promoted related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
+#: Words for elements whose own articles are not the page's.
+OTHERS = frozenset("comment comments disqus related".split())
+
 #: Elements and roles that hold the article where a page has them.
 MAIN = ("article", "main")
 
@@ -63,13 +66,15 @@ _WORD = re.compile(r"[a-z]+")
 
 
 def _label(tag: str, attributes: str) -> str:
-    """Name of an element: its tag, with a mark for what its attributes say it is."""
-    words = set()
-    for _, *values in _ATTRIBUTES.findall(attributes):
-        words.update(_WORD.findall("".join(values).lower()))
-    if tag not in ("html", "body", *MAIN, "h1") and words & ASIDE_WORDS or tag in MAIN and words & {"comment", "comments"}:
-        return tag + "-"
-    return "main" if tag == "div" and "main" in words else tag
+    """Name of an element: its tag, with a mark for what its attributes say it is.
+
+    A name such as cookie-notice marks an element, but no-sidebar does not: all its words must say so.
+    """
+    names = [set(_WORD.findall(name)) for _, *values in _ATTRIBUTES.findall(attributes) for name in "".join(values).lower().split()]
+    marks = set().union(*(words for words in names if words <= ASIDE_WORDS))
+    if tag not in ("html", "body", *MAIN, "h1") and marks or tag in MAIN and marks & {"comment", "comments"}:
+        return tag + ("--" if marks & OTHERS else "-")
+    return "main" if tag == "div" and any("main" in words and not words & ASIDE_WORDS for words in names) else tag
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -150,7 +155,8 @@ def article_paths(wrapper: list[Part]) -> set[str]:
 
     These are the blocks inside article or main elements, or without such elements
     every block. Menus, headers and the like never count, except for headings in an
-    article's own header, nor do texts that belong to the template.
+    article's own header, nor do texts that belong to the template. An article within
+    an element that only its attributes mark counts too where there is no other.
     """
     def inside(path):
         return any(x in MAIN for x in path.split("/"))
@@ -162,8 +168,15 @@ def article_paths(wrapper: list[Part]) -> set[str]:
         return any(x.endswith("-") or x in ASIDE and not (x == "header" and heading and i > in_article)
                    for i, x in enumerate(names))
 
+    def within_marks(path):
+        names = path.split("/")
+        first = next(i for i, x in enumerate(names) if x in MAIN)
+        return "/".join([x for x in names[:first] if not x.endswith("-") or x.endswith("--")] + names[first:])
+
     open_parts = [p for p in wrapper if not aside(p.path)]
     main = [p for p in open_parts if inside(p.path)]
+    if not main:
+        open_parts += [p for p in wrapper if inside(p.path) and not aside(within_marks(p.path))]
     return {p.path for p in main or open_parts if main or p.text is None or p.pages < TEMPLATE_PAGES}
 
 

@@ -29,6 +29,15 @@ def test_open_heads_and_empty_drawings_hide_no_text():
     assert [text for _, text in wrappers.blocks(page)] == ["One", "Two"]
 
 
+@pytest.mark.parametrize("page, want", [
+    ("<div class='content no-sidebar'><p>One</div><div id=cookie-notice>no</div>", ["One"]),
+    ("<div class=widget><article><p>One</article></div><p>Two<div class=comments><article>no</article></div>", ["One", "Two"]),
+    ("<div class=related><article>no</article></div><article class=has-comments>One</article>", ["One"])])
+def test_names_hide_only_what_they_mark(page, want):
+    paths = wrappers.article_paths(wrappers.wrapper_of(page))
+    assert [text for path, text in wrappers.blocks(page) if path in paths] == want
+
+
 def test_wrappers_join_optional_and_repeated_parts():
     a, b = (wrappers.wrapper_of(x) for x in ("<h1>a</h1><p>b<p>c", "<h1>a</h1><h2>n</h2><p>d"))
     got = [(p.path, p.repeated, p.optional, p.text is None) for p in wrappers.align(a, b)]
