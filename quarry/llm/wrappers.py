@@ -55,7 +55,7 @@ OTHERS = frozenset("comment comments disqus related".split())
 #: Elements and roles that hold the article where a page has them.
 MAIN = ("article", "main")
 
-#: Pages on which a text outside an article must be the same to count as part of the template.
+#: Pages on which a text must be the same to count as part of the template.
 TEMPLATE_PAGES = 10
 
 #: Groups in which the streams of one host are aligned before the last alignment.
@@ -110,33 +110,42 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
 
 @dataclass
 class Part:
-    """One part of a wrapper: a path, whether it repeats or may lack, and its text as long as all pages agree."""
+    """One part of a wrapper: a path, whether it repeats or may lack, and the texts that all its pages have there.
+
+    ``text`` has the number of pages by the hash of a text, or is None for a slot, where no text is common.
+    """
 
     path: str
     pages: int
     repeated: bool = False
     optional: bool = False
-    text: str | None = None
+    text: dict[str, int] | None = None
 
 
 def wrapper_of(page: str) -> list[Part]:
-    """The wrapper of a single page: runs of one path become a repeated group without a fixed text."""
+    """The wrapper of a single page: runs of one path become a repeated group."""
     parts: list[Part] = []
     for path, text in blocks(page):
         if parts and parts[-1].path == path:
-            parts[-1].repeated, parts[-1].text = True, None
+            parts[-1].repeated = True
+            parts[-1].text[xxhash.xxh3_64_hexdigest(text)] = 1
         else:
-            parts.append(Part(path, 1, text=xxhash.xxh3_64_hexdigest(text)))
+            parts.append(Part(path, 1, text={xxhash.xxh3_64_hexdigest(text): 1}))
     return parts
 
 
+def _common(a: Part, b: Part) -> dict[str, int] | None:
+    """The texts that two parts share, with the pages of both."""
+    return {text: n + b.text[text] for text, n in (a.text or {}).items() if text in (b.text or {})} or None
+
+
 def align(a: list[Part], b: list[Part]) -> list[Part]:
     """The wrapper that matches what either of two wrappers does."""
     out: list[Part] = []
     for kind, i, j, k, m in SequenceMatcher(None, [x.path for x in a], [x.path for x in b], autojunk=False).get_opcodes():
         if kind == "equal":
             out += [Part(x.path, x.pages + y.pages, x.repeated or y.repeated, x.optional or y.optional,
-                         x.text if x.text == y.text else None) for x, y in zip(a[i:j], b[k:m])]
+                         _common(x, y)) for x, y in zip(a[i:j], b[k:m])]
         else:
             out += [Part(x.path, x.pages, x.repeated, True, x.text) for x in a[i:j] + b[k:m]]
     # Neighbours of one path are a repeated group, so a wrapper stays as short as its template.
@@ -144,7 +153,8 @@ def align(a: list[Part], b: list[Part]) -> list[Part]:
     for part in out:
         if folded and folded[-1].path == part.path:
             last = folded[-1]
-            last.pages, last.repeated, last.text = max(last.pages, part.pages), True, None
+            last.pages, last.repeated = max(last.pages, part.pages), True
+            last.text = (last.text or {}) | (part.text or {}) or None
         else:
             folded.append(part)
     return folded
@@ -155,7 +165,7 @@ def article_paths(wrapper: list[Part]) -> set[str]:
 
     These are the blocks inside article or main elements, or without such elements
     every block. Menus, headers and the like never count, except for headings in an
-    article's own header, nor do texts that belong to the template. An article within
+    article's own header. An article within
     an element that only its attributes mark counts too where there is no other.
     """
     def inside(path):
@@ -177,7 +187,12 @@ def article_paths(wrapper: list[Part]) -> set[str]:
     main = [p for p in open_parts if inside(p.path)]
     if not main:
         open_parts += [p for p in wrapper if inside(p.path) and not aside(within_marks(p.path))]
-    return {p.path for p in main or open_parts if main or p.text is None or p.pages < TEMPLATE_PAGES}
+    return {p.path for p in main or open_parts}
+
+
+def template_texts(wrapper: list[Part]) -> set[str]:
+    """Path and hash of every text that enough pages have in the same part of the wrapper."""
+    return {f"{p.path} {text}" for p in wrapper for text, n in (p.text or {}).items() if n >= TEMPLATE_PAGES}
 
 
 def _host(url: Column) -> Column:
@@ -221,25 +236,28 @@ def extract(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """The main text of every row of pages (page_id, url, html): page_id, url, text.
 
     Blocks are joined by line breaks. A null, empty or text-free page gives an empty
-    text. Pages without a host share one wrapper. A page that has nothing where its
+    text. Texts that all pages of a host have in one place are left out, within articles
+    too. Pages without a host share one wrapper. A page that has nothing where its
     host's articles are, or whose host has no wrapper, is judged by itself.
     """
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
     articles = F.pandas_udf(lambda x: x.map(lambda w: sorted(article_paths(_load(w)))), "array<string>")
+    template = F.pandas_udf(lambda x: x.map(lambda w: sorted(template_texts(_load(w)))), "array<string>")
 
     @F.pandas_udf("string")
-    def text(page: pd.Series, paths: pd.Series) -> pd.Series:
-        def one(page, paths):
-            texts = [words for path, words in blocks(page) if paths is not None and path in paths]
+    def text(page: pd.Series, paths: pd.Series, fixed: pd.Series) -> pd.Series:
+        def one(page, paths, fixed):
+            texts = [words for path, words in blocks(page) if paths is not None and path in paths
+                     and f"{path} {xxhash.xxh3_64_hexdigest(words)}" not in fixed]
             if not texts:
                 own = article_paths(wrapper_of(page))
                 texts = [words for path, words in blocks(page) if path in own]
             return "\n".join(texts)
-        return pd.Series(map(one, page, paths))
+        return pd.Series(map(one, page, paths, fixed))
 
-    known = wrappers.select(F.col("host").alias("known"), articles("wrapper").alias("paths"))
+    known = wrappers.select(F.col("host").alias("known"), articles("wrapper").alias("paths"), template("wrapper").alias("fixed"))
     rows = pages.select("page_id", "url", text_of("html").alias("html"), _host(F.col("url")).alias("host"))
-    return rows.join(known, F.col("host") == F.col("known"), "left").select("page_id", "url", text("html", "paths").alias("text"))
+    return rows.join(known, F.col("host") == F.col("known"), "left").select("page_id", "url", text("html", "paths", "fixed").alias("text"))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:

@@ -38,6 +38,13 @@ def test_names_hide_only_what_they_mark(page, want):
     assert [text for path, text in wrappers.blocks(page) if path in paths] == want
 
 
+def test_template_texts_within_articles_are_left_out(spark):
+    page = "<main><h1>Title {0}</h1><p>Text {0}<p>More {0}<p>Subscribe now</main>"
+    rows = spark.createDataFrame([(i, "http://h.example/", page.format(i)) for i in range(12)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in wrappers.page_texts(rows).collect()} == {
+        i: f"Title {i}\nText {i}\nMore {i}" for i in range(12)}
+
+
 def test_wrappers_join_optional_and_repeated_parts():
     a, b = (wrappers.wrapper_of(x) for x in ("<h1>a</h1><p>b<p>c", "<h1>a</h1><h2>n</h2><p>d"))
     got = [(p.path, p.repeated, p.optional, p.text is None) for p in wrappers.align(a, b)]
