@@ -35,8 +35,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Token ids of every document: doc_id, n_tokens, token_ids."""
-    return bpe.encode(docs, jobs.vocabulary())
+    """Token ids of every document and the text that they decode to: doc_id, n_tokens, token_ids, decoded."""
+    return bpe.encode(docs, jobs.vocabulary(), decoded=True)
 
 
 STAGES = [

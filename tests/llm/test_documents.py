@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quarry.llm import bpe, cuckoo, exact, language, lines, mixing, near, quality
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long, kept string, label string"
@@ -181,6 +182,11 @@ def test_tokens_round_trip(odd, vocabulary):
     assert got == {i: (text or "",) for i, text in enumerate(TEXTS)}
 
 
+def test_pipeline_returns_what_its_tokens_decode_to(spark, odd):
+    got = by_id(corpus_pipeline.tokenize(spark, odd, ""), "doc_id", "decoded")
+    assert got == {i: (text or "",) for i, text in enumerate(TEXTS)}
+
+
 def test_tables_without_rows(none, vocabulary):
     results = [quality.assess(none), exact.label_copies(none), lines.label_common_lines(none), near.label_near_copies(none),
                mixing.mix(none), mixing.mixed_documents(none), language.label_languages(none), bpe.round_trip(none, vocabulary)]
