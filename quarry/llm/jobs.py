@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import run_dir
-from . import bpe, exact, language, lines, mixing, near, quality, warc, wrappers
+from . import bpe, exact, language, lines, mixing, near, passages, phrases, quality, warc, wrappers
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,13 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """The words that a weighted mix of the sources takes of every document."""
     return mixing.mix(_table(spark, base_dir, "documents")).select("doc.doc_id", "size", "source_size", "target", "taken")
+
+
+def passage_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What every document loses when passages go that occur again anywhere."""
+    return passages.label_repeated_passages(_table(spark, base_dir, "documents"))
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The phrases of each language whose words go together most, against chance."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))
