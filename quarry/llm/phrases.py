@@ -17,17 +17,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import run_dir
 from .fmindex import FMIndex
 from .tables import Workspace, written
 from .text import text_of
-from ..session import run_dir
 
 #: Characters of text in a block; a longer text is a block of its own.
-BLOCK_CHARS = 8 << 20
+BLOCK_CHARS = 4 << 20
 
 #: Characters of all texts per bucket in which the counts of pairs are added up.
 BUCKET_CHARS = 16 << 20
@@ -58,7 +59,7 @@ def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _blocks(docs: DataFrame, least: int, buckets: int) -> DataFrame:
-    """The texts of each block as numbers (``bucket`` -1), and its words and pairs by bucket.
+    """The texts of each block as compressed numbers and words (``bucket`` -1), and its words and pairs by bucket.
 
     A word or pair is one 64-bit number: a hash, with its count up to ``least`` in the last bits.
     """
@@ -66,7 +67,7 @@ def _blocks(docs: DataFrame, least: int, buckets: int) -> DataFrame:
 
     def block(lang: str, number: int, texts: list[str]) -> pd.DataFrame:
         symbols, words = tokenize(texts)
-        rows = [(-1, symbols.astype("<i4").tobytes(), b" ".join(words))]
+        rows = [(-1, zstandard.compress(symbols.astype("<i4").tobytes()), zstandard.compress(b" ".join(words)))]
         if len(symbols):
             index, keys = FMIndex(symbols, 2), _word_keys(words)
             owner, symbol, low, high = index.distinct(index.first[1:-1], index.first[2:])
@@ -150,7 +151,7 @@ def _count(least: int, longest: int):
 
     def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
         lang, content, vocabulary = (texts.column(name)[0].as_py() for name in ("lang", "content", "words"))
-        symbols, words = np.frombuffer(content, "<i4"), vocabulary.split(b" ")
+        symbols, words = np.frombuffer(zstandard.decompress(content), "<i4"), zstandard.decompress(vocabulary).split(b" ")
         often = np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(x.as_py(), np.uint64) for x in replies.column("content"))]))
         known = lambda keys: np.isin(keys >> digits, often, kind="sort")
         keys = _word_keys(words)
