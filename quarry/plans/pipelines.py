@@ -12,7 +12,7 @@ from ..operators import cleaning as cl
 from ..operators import inference as inf
 from ..operators import profiling as pr
 from ..session import materialize, run_dir
-from ..sources import sinks
+from ..sources import versions
 from ..sources.tables import read_table
 
 MISSING_WARNING_PCT = 50.0
@@ -91,8 +91,10 @@ def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def publish_validated(spark: SparkSession, base_dir: str, target: str | None = None,
                       raise_on_breach: bool = True) -> DataFrame:
-    """Validate quotes and indicators against the contract, then replace all three tables.
+    """Validate quotes and indicators against the contract, then replace all three tables at once.
 
+    ``target`` is the root of the published set; read it with
+    :func:`quarry.sources.versions.read`.
     Every input is validated before any write; a breach in either table
     publishes nothing and, with ``raise_on_breach``, ends with
     ``contract_violation``. Returns the per-table report.
@@ -109,8 +111,7 @@ def publish_validated(spark: SparkSession, base_dir: str, target: str | None = N
     counts = {name: df.count() for name, df in tables.items()}
     published = not breaches
     if published:
-        target = target or run_dir(spark, "warehouse")
-        sinks.publish_together(tables, {n: os.path.join(target, f"{n}.parquet") for n in tables})
+        versions.publish(tables, target or run_dir(spark, "warehouse"))
     out = spark.createDataFrame([(n, counts[n], v, published) for n, v in report],
                                 "table_name string, rows bigint, violations bigint, published boolean")
     if breaches and raise_on_breach:

@@ -1,4 +1,4 @@
-"""Sinks: Parquet and CSV writers, and publishing several tables together.
+"""Sinks: Parquet and CSV writers.
 
 Files are written by the executors in parallel. Where a single file is
 required (a CSV export), the part files are concatenated afterwards as bytes
@@ -79,14 +79,3 @@ def _quote(text: str, sep: str) -> str:
     if any(ch in text for ch in (sep, '"', "\n", "\r")):
         return '"' + text.replace('"', '""') + '"'
     return text
-
-
-def publish_together(tables: dict[str, DataFrame], targets: dict[str, str],
-                     compression: str = "zstd") -> None:
-    """Replace several Parquet tables, one overwrite each.
-
-    Callers validate every input first, so a breach publishes nothing; the
-    writes themselves are Spark overwrites of each target folder.
-    """
-    for name, df in tables.items():
-        write_parquet(df, targets[name], compression)

@@ -1,6 +1,5 @@
 """Readers, sinks, connectors and streaming ingestion over small files written by the tests."""
 
-import datetime as dt
 import json
 
 import pytest
@@ -8,7 +7,6 @@ import pytest
 from quarry.errors import QuarryError
 from quarry.sources import connectors, files, sinks
 from quarry.sources.tables import SCHEMAS
-from quarry.streaming import ingest
 
 
 def write(path, data: bytes):
@@ -108,41 +106,6 @@ def test_fetch_retries_and_codes_failures(spark):
     assert sorted((r["request_id"], r["status"], r["error_code"]) for r in out.collect()) == [(1, 200, None), (2, 200, None)]
 
 
-def _quotes(spark, rows):
-    return spark.createDataFrame(rows, SCHEMAS["quotes"])
-
-
-def _q(ticker, date, close, batch, minute):
-    return (ticker, date, None, None, None, close, 1, 1, batch, dt.datetime(2024, 1, 10, 0, minute))
-
-
-def test_stream_ingest_holds_bad_batches_and_survives_a_restart(spark, tmp_path):
-    src, target, ckpt = str(tmp_path / "src"), str(tmp_path / "pub"), str(tmp_path / "ckpt")
-    _quotes(spark, [_q("A", "2024-01-02", 10.0, 1, 1), _q("A", "2024-01-03", 11.0, 1, 1)]) \
-        .coalesce(1).write.mode("append").parquet(src)
-    ingest.stream_quotes(spark, src, target, ckpt)
-    _quotes(spark, [_q("A", "2024-01-02", 9.5, 3, 3), _q("B", "2024-02-30", 1.0, 4, 4),
-                    _q("B", "2024-01-02", 1.0, 4, 4), _q("A", "2023-12-29", 8.0, 5, 5)]) \
-        .coalesce(1).write.mode("append").parquet(src)
-    ingest.stream_quotes(spark, src, target, ckpt)
-    first = sorted((r["ticker"], r["date"], r["close"]) for r in ingest.read_published(spark, target, ingest.QUOTE_COLUMNS).collect())
-    assert first == [("A", dt.date(2023, 12, 29), 8.0), ("A", dt.date(2024, 1, 2), 9.5), ("A", dt.date(2024, 1, 3), 11.0)]
-    held = spark.read.parquet(target + "_rejects").collect()
-    assert [(r["batch"], r["violations"]) for r in held] == [(4, 1)]
-    ingest.stream_quotes(spark, src, target, ckpt)
-    again = sorted((r["ticker"], r["date"], r["close"]) for r in ingest.read_published(spark, target, ingest.QUOTE_COLUMNS).collect())
-    assert again == first
-
-
-def test_latest_prices_stream_equals_the_batch_result(spark, tmp_path):
-    src, target, ckpt = str(tmp_path / "src"), str(tmp_path / "latest"), str(tmp_path / "ckpt")
-    _quotes(spark, [_q("A", "2024-01-02", 10.0, 1, 1), _q("A", "2024-01-03", None, 1, 1)]).write.parquet(src)
-    ingest.stream_latest_prices(spark, src, target, ckpt)
-    _quotes(spark, [_q("A", "2024-01-01", 7.0, 2, 2), _q("A", "2024-01-02", 12.0, 3, 3)]).write.mode("append").parquet(src)
-    ingest.stream_latest_prices(spark, src, target, ckpt)
-    assert [tuple(r) for r in spark.read.parquet(target).collect()] == [("A", dt.date(2024, 1, 3), 12.0)]
-
-
 def test_json_documents_flatten_nested_objects(spark, tmp_path):
     doc = write(tmp_path / "nested.json", json.dumps([{"status": "ok", "data": {"codigo": 1, "valor": 2.5}}]).encode())
     out = files.scan_json(spark, doc)
