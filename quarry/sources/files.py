@@ -9,13 +9,20 @@ is a distributed scan that stops at the first offending row.
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections.abc import Iterator
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..errors import QuarryError
+from ..session import run_dir
 from .sinks import file_size, path_exists
 
 _CORRUPT = "_corrupt_record"
@@ -35,30 +42,82 @@ def _check_paths(spark: SparkSession, paths: list[str], code_prefix: str) -> Non
             raise QuarryError(f"{code_prefix}_empty_file", path=p)
 
 
-def _check_utf8(spark: SparkSession, paths: list[str], code: str) -> None:
-    lines = spark.read.text(paths).select(F.col("value"), F.input_file_name().alias("file"))
-    bad = lines.where(~F.is_valid_utf8(F.col("value"))).limit(1).collect()
-    if bad:
-        raise QuarryError(code, path=bad[0]["file"])
-
-
-def _files_by_header(spark: SparkSession, paths: list[str], encoding: str) -> list[list[str]]:
-    """The files under ``paths``, grouped by their first line. An empty file fails."""
-    texts = spark.read.option("encoding", encoding).text(paths)
-    lines = texts.select(
-        "value", F.input_file_name().alias("file"), F.struct(F.input_file_block_start(), F.monotonically_increasing_id()).alias("at"))
-    heads = lines.groupBy("file").agg(F.min_by("value", "at").alias("head")).groupBy("head").agg(F.sort_array(F.collect_list("file")).alias("files"))
-    found = sorted(r["files"] for r in heads.collect())
-    # Spark reads nothing from an empty file, so it has no first line.
-    if len(texts.inputFiles()) > sum(map(len, found)):
-        raise QuarryError("csv_empty_file", path=",".join(paths))
-    return found
+def _read_lines(spark: SparkSession, paths: list[str], encoding: str, **options) -> DataFrame:
+    """value, file, start (of the part of the file that one task reads) and at (the line's place in that task)."""
+    at = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return spark.read.options(encoding=encoding, **options).text(paths).select(
+        "value", F.input_file_name().alias("file"), F.input_file_block_start().alias("start"), at.alias("at"))
+
+
+def _odd_quotes(sep: str) -> Column:
+    """Whether a quoted field begins or ends in a line without its other end.
+
+    A quote between two ordinary characters is text of an unquoted field.
+    """
+    edge = f'[^"\\r{re.escape(sep)}]'
+    return F.regexp_count("value", F.lit(f'(?<!{edge})"|"(?!{edge})')) % 2 == 1
+
+
+def _survey(spark: SparkSession, paths: list[str], encoding: str, sep: str) -> Row:
+    """One pass over the text: files with lines, whether every line is a row, whether all headers are equal, a file with broken bytes.
+
+    Only numbers are grouped by file, no text.
+    """
+    lines = _read_lines(spark, paths, encoding)
+    # The first line of a file has the least place; its hash stands in the lower digits.
+    head = lambda seed: F.min(F.when(F.col("start") == 0, F.shiftleft("at", 30).bitwiseOR(
+        F.xxhash64("value", F.lit(seed)).bitwiseAND(F.lit((1 << 30) - 1))))).bitwiseAND(F.lit((1 << 30) - 1))
+    spans = _odd_quotes(sep) | F.col("value").rlike("^\\s+$")
+    files = lines.groupBy("file").agg(head(1).alias("head"), head(2).alias("head2"), F.max(spans).alias("spans"),
+                                      F.max(~F.is_valid_utf8("value")).alias("broken"))
+    return files.agg(F.count("*").alias("files"), (F.min("head") == F.max("head")).alias("same"), (F.min("head2") == F.max("head2")).alias("same2"),
+                     F.max("spans").alias("spans"), F.min(F.when(F.col("broken"), F.col("file"))).alias("broken")).first()
+
+
+def _records(spark: SparkSession, paths: list[str], encoding: str, sep: str) -> DataFrame:
+    """file, first (whether it is the file's first) and value (all lines) of every CSV record.
+
+    Files are read in parts. Each line is stored with the number of lines before it in its part
+    that open or close a quoted field. Added up over the parts of a file, this number is odd
+    within a field. Lines outside are records of their own, so only those of broken fields are brought together.
+    """
+    def number(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        part, line, before = None, 0, 0
+        for frame in frames:
+            for key, rows in frame.groupby(["file", "start"], sort=False):
+                if key != part:
+                    part, line, before = key, 0, 0
+                toggles = before + rows["odd"].cumsum()
+                yield rows.assign(line=range(line, line + len(rows)), before=toggles - rows["odd"])
+                line, before = line + len(rows), toggles.iloc[-1]
+
+    text = _read_lines(spark, paths, encoding, lineSep="\n").select("file", "start", _odd_quotes(sep).cast("long").alias("odd"), "value")
+    stored = f"{run_dir(spark, 'csv-lines')}"
+    text.mapInPandas(number, "file string, start long, line long, before long, odd long, value string").write.parquet(stored)
+    lines = spark.read.parquet(stored)
+    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file", "start").agg(F.sum("odd").alias("odds")).select(
+        "file", "start", F.coalesce(F.sum("odds").over(earlier), F.lit(0)).alias("shift"))
+    placed = lines.join(parts, ["file", "start"]).withColumn("before", F.col("before") + F.col("shift"))
+    alone = (F.col("before") % 2 == 0) & (F.col("odd") == 0)
+    first = (F.col("start") == 0) & (F.col("line") == 0)
+    joined = (placed.where(~alone).groupBy("file", F.floor(F.col("before") / 2))
+              .agg(F.max(first).alias("first"), F.sort_array(F.collect_list(F.struct("start", "line", "value"))).alias("lines"))
+              .select("file", "first", F.array_join("lines.value", "\n").alias("value")))
+    records = placed.where(alone).select("file", first.alias("first"), "value").union(joined)
+    return records.withColumn("value", F.regexp_replace("value", "\r$", "")).where("value <> ''")
+
+
+def _plain_path(address: str) -> str:
+    """The path behind a file's address, in which Spark encodes blanks, accents and per cent signs."""
+    return unquote(address)
 
 
 def scan_csv(spark: SparkSession, paths, sep: str = ",", encoding: str = "UTF-8",
              decimal: str = ".", header: bool = True) -> DataFrame:
     """Read delimited text files with a header; every value is text, empty fields are null.
 
+    Large files are read by many tasks, also where quoted fields hold line breaks.
     Errors: ``csv_path_not_found``, ``csv_empty_file``, ``csv_bad_encoding``
     (bytes that are not valid UTF-8 when UTF-8 is declared),
     ``csv_ragged_rows`` (a row with another field count than the header) and
@@ -68,28 +127,47 @@ def scan_csv(spark: SparkSession, paths, sep: str = ",", encoding: str = "UTF-8"
     """
     paths = _as_list(paths)
     _check_paths(spark, paths, "csv")
-    if header:
-        by_header = _files_by_header(spark, paths, encoding)
-        if len(by_header) > 1:
-            parts = [scan_csv(spark, files, sep, encoding, decimal) for files in by_header]
-            if len({frozenset(p.columns) for p in parts}) > 1:
-                raise QuarryError("csv_different_columns", path=",".join(files[0] for files in by_header))
-            return reduce(DataFrame.unionByName, parts)
-    if encoding.replace("-", "").upper() == "UTF8":
-        _check_utf8(spark, paths, "csv_bad_encoding")
-    opts = {"header": header, "sep": sep, "encoding": encoding, "multiLine": True,
-            "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": False,
-            "ignoreTrailingWhiteSpace": False}
-    columns = spark.read.options(**opts).csv(paths).columns
-    if not columns:
+    found = _survey(spark, paths, encoding, sep)
+    # Spark reads nothing from an empty file, so it has no line.
+    if len(spark.read.text(paths).inputFiles()) > found["files"]:
         raise QuarryError("csv_empty_file", path=",".join(paths))
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns]
-                          + [T.StructField(_CORRUPT, T.StringType())])
-    df = spark.read.options(**opts, columnNameOfCorruptRecord=_CORRUPT).schema(schema).csv(paths)
-    ragged = df.where(F.col(_CORRUPT).isNotNull()).select(columns[0], _CORRUPT).limit(1).collect()
+    if found["broken"] and encoding.replace("-", "").upper() == "UTF8":
+        raise QuarryError("csv_bad_encoding", path=_plain_path(found["broken"]))
+    options = {"sep": sep, "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false", "columnNameOfCorruptRecord": _CORRUPT}
+    if not found["spans"] and (found["same"] and found["same2"] or not header):
+        columns = spark.read.options(**options, header=header, encoding=encoding).csv(paths).columns
+        rows = spark.read.options(**options, header=header, encoding=encoding)
+        # Spark only counts the fields of a row when it reads all of them.
+        _check_fields(rows.schema(_text_schema(columns)).option("columnPruning", False).csv(paths))
+        return rows.schema(_text_schema(columns)).csv(paths).drop(_CORRUPT)
+    records = _records(spark, paths, encoding, sep)
+    heads = records.where("first").select("file", F.col("value").alias("head"))
+    names = {r["head"]: next(csv.reader(io.StringIO(r["head"]), delimiter=sep)) for r in heads.select("head").distinct().collect()}
+    if not header:
+        names = {None: [f"_c{i}" for i in range(len(next(iter(names.values()))))]}
+    if len({frozenset(columns) for columns in names.values()}) > 1:
+        raise QuarryError("csv_different_columns", path=",".join(paths))
+    parts = []
+    for head, columns in names.items():
+        own = records if len(names) == 1 else records.join(heads.where(F.col("head") == head), "file", "left_semi")
+        fields = ", ".join(f"_{i} STRING" for i in range(len(columns)))
+        parsed = F.from_csv("value", f"{fields}, {_CORRUPT} STRING", options | {"multiLine": "true"})
+        rows = (own.where("NOT first") if header else own).select(parsed.alias("row")).select("row.*")
+        _check_fields(rows)
+        parts.append(rows.drop(_CORRUPT).toDF(*columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _text_schema(columns: list[str]) -> T.StructType:
+    return T.StructType([T.StructField(c, T.StringType()) for c in [*columns, _CORRUPT]])
+
+
+def _check_fields(rows: DataFrame) -> None:
+    """Fail if Spark marked any row as having more or fewer fields than the header."""
+    ragged = rows.where(F.col(_CORRUPT).isNotNull()).limit(1).collect()
     if ragged:
         raise QuarryError("csv_ragged_rows", sample=ragged[0][_CORRUPT][:200])
-    return df.drop(_CORRUPT)
 
 
 def scan_json_lines(spark: SparkSession, paths, schema: T.StructType) -> DataFrame:
