@@ -196,9 +196,10 @@ def drop_repeated_passages(docs: DataFrame, length: int = 35) -> DataFrame:
     Columns: doc, n_words (before), n_removed, kept_text (the other words, joined by
     one space). Every copy of a passage goes; none stays behind. A null text has no words.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), _body().alias("body"),
-                       words_of(text_of("text")).alias("words"))
-    found = rows.join(_renamed(repeated_passages(docs, length)), _same_doc(rows), "left")
+    rows = docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), _body().alias("body"))
+    # Texts are split behind the join, which moves them as they are.
+    found = (rows.join(_renamed(repeated_passages(docs, length)), _same_doc(rows), "left")
+             .select("doc", "spans", words_of(text_of("doc.text")).alias("words")))
     gaps = F.arrays_zip(F.concat(F.array(F.lit(0)), F.col("spans.high")).alias("low"),
                         F.concat(F.col("spans.low"), F.array(F.size("words"))).alias("high"))
     left = F.flatten(F.transform(gaps, lambda gap: F.slice("words", gap["low"] + 1, gap["high"] - gap["low"])))
