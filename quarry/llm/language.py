@@ -8,11 +8,12 @@ distance adds up how far each n-gram is out of place.
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
@@ -24,13 +25,15 @@ PROFILE = 1000
 #: Longest n-gram.
 LONGEST = 3
 
-#: About so many labelled documents per language are used for its profile.
+#: The most labelled texts, without copies, from which the profile of a language is learned.
 SAMPLE = 2000
 
 #: Parts in which the n-grams of one language are ranked before the last ranking.
 PARTS = 64
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Python counts signs for numbers, such as fractions and Roman numerals, among the word characters.
+_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha())
+_NOT_LETTERS = re.compile(rf"[\W_{_SIGNS}]+")
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -51,11 +54,16 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sample(docs: DataFrame, label_col: str, size: int) -> DataFrame:
-    """About ``size`` documents per label, chosen by a hash of the text so that reruns agree."""
+    """Up to ``size`` different texts per label: those with the smallest hashes, so that reruns agree.
+
+    Only hashes are ranked; of the texts, no more than the chosen ones and their copies move.
+    """
     labelled = docs.select(F.col(label_col).alias("lang"), text_of("text").alias("text")).where("lang IS NOT NULL")
-    shares = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / (1 << 20)
-    return labelled.join(shares, "lang").where(place * F.col("n") < size).select("lang", "text")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = (labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
+              .withColumn("place", place).where(F.col("place") <= size).select("lang", "hash"))
+    return (labelled.withColumn("hash", F.xxhash64("text")).join(materialize(chosen).hint("broadcast"), ["lang", "hash"], "left_semi")
+            .dropDuplicates(["lang", "hash"]).select("lang", "text"))
 
 
 def learn(docs: DataFrame, label_col: str = "lang", sample: int = SAMPLE) -> DataFrame:

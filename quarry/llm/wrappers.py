@@ -15,6 +15,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from difflib import SequenceMatcher
@@ -24,15 +25,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import materialize, run_dir
+from .tables import written
 from .text import text_of
 
 #: Elements whose content is never text. Of a head only the title has text, and </head> may be left out.
-SILENT = "script|style|noscript|template|svg|iframe|object|canvas|select|textarea|title"
+SILENT = frozenset("script style noscript template svg iframe object canvas select textarea title".split())
 
-TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|([^<]+|<)",
-    re.S | re.I)
+_NAME = re.compile(r"<(?:(/?)([a-zA-Z][\w:-]*)|[!?])")
+
+#: Where a tag may end, or a quoted value begins. A quote elsewhere, as in title=it's, is an ordinary character.
+_STOP = re.compile(r""">|=\s*["']""")
 
 #: Elements that end the text block before them.
 BLOCKS = frozenset(
@@ -63,6 +66,7 @@ PARTS = 16
 
 _ATTRIBUTES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+HEADING = re.compile(r"(?:^|/)h[1-6]$")
 
 
 def _label(tag: str, attributes: str) -> str:
@@ -77,16 +81,68 @@ def _label(tag: str, attributes: str) -> str:
     return "main" if tag == "div" and any("main" in words and not words & ASIDE_WORDS for words in names) else tag
 
 
+def _tag_end(page: str, at: int) -> int:
+    """The place of the > that ends a tag, or -1."""
+    while stop := _STOP.search(page, at):
+        if stop[0] == ">":
+            return stop.start()
+        closed = page.find(stop[0][-1], stop.end())
+        at = stop.end() if closed < 0 else closed + 1
+    return -1
+
+
+def tokens(page: str) -> Iterator[tuple[str, str, str]]:
+    """(kind, name, content) of every text ("text"), start tag ("") and end tag ("/"), in one pass.
+
+    Comments, declarations and elements without text are left out. Once a quoted
+    value hides the end of a tag up to the end of the page, quotes no longer count.
+    """
+    at, quotes = 0, True
+    while (start := page.find("<", at)) >= 0:
+        if start > at:
+            yield "text", "", page[at:start]
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = len(page) if end < 0 else end + 3
+            continue
+        tag = _NAME.match(page, start)
+        if not tag:
+            yield "text", "", "<"
+            at = start + 1
+            continue
+        end = _tag_end(page, tag.end()) if quotes else page.find(">", start)
+        if end < 0 and quotes:
+            quotes, end = False, page.find(">", start)
+        if end < 0:
+            at = start
+            break
+        at, name, attributes = end + 1, (tag[2] or "").lower(), page[tag.end():end]
+        if name in SILENT and not tag[1]:
+            if name != "svg" or not attributes.endswith("/"):
+                closing = re.compile(rf"</{name}\s*>", re.I).search(page, at)
+                at = closing.end() if closing else len(page)
+        elif name:
+            yield tag[1], name, attributes
+    if at < len(page):
+        yield "text", "", page[at:]
+
+
 def blocks(page: str) -> Iterator[tuple[str, str]]:
-    """(path, text) of every text block in page order, with character references decoded and white space made single."""
+    """(path, text) of every text block in page order, with character references decoded and white space made single.
+
+    A path names the kinds of elements around a block, each once, from the outside.
+    """
     stack: list[tuple[str, str]] = []
+    open_tags: Counter[str] = Counter()
     path, text = "", []
-    for token in TOKENS.finditer(page):
-        _, closing, tag, attributes, plain = token.groups()
-        if plain is not None:
-            text.append(html.unescape(plain))
+
+    def close() -> None:
+        open_tags[stack.pop()[0]] -= 1
+
+    for kind, tag, content in tokens(page):
+        if kind == "text":
+            text.append(html.unescape(content))
             continue
-        tag = (tag or "").lower()
         if tag == "br":
             text.append(" ")
         if tag not in BLOCKS and tag not in ASIDE:
@@ -94,16 +150,19 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         if words := " ".join("".join(text).split()):
             yield path, words
         text = []
-        if closing:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                del stack[depth:]
+        if kind == "/":
+            if open_tags[tag]:
+                while stack[-1][0] != tag:
+                    close()
+                close()
         else:
             if stack and stack[-1][0] in SINGLE.get(tag, ()) or stack and stack[-1][0] == "p":
-                stack.pop()
+                close()
             if tag != "hr":
-                stack.append((tag, _label(tag, attributes)))
-        path = "/".join(label for _, label in stack)
+                outer, label = stack[-1][1] if stack else "", _label(tag, content)
+                stack.append((tag, outer if f"/{label}/" in f"/{outer}/" else f"{outer}/{label}".strip("/")))
+                open_tags[tag] += 1
+        path = stack[-1][1] if stack else ""
     if words := " ".join("".join(text).split()):
         yield path, words
 
@@ -123,15 +182,15 @@ class Part:
 
 
 def wrapper_of(page: str) -> list[Part]:
-    """The wrapper of a single page: runs of one path become a repeated group."""
-    parts: list[Part] = []
+    """The wrapper of a single page: all blocks of one path are a repeated group."""
+    parts: dict[str, Part] = {}
     for path, text in blocks(page):
-        if parts and parts[-1].path == path:
-            parts[-1].repeated = True
-            parts[-1].text[xxhash.xxh3_64_hexdigest(text)] = 1
+        if path in parts:
+            parts[path].repeated = True
         else:
-            parts.append(Part(path, 1, text={xxhash.xxh3_64_hexdigest(text): 1}))
-    return parts
+            parts[path] = Part(path, 1, text={})
+        parts[path].text[xxhash.xxh3_64_hexdigest(text)] = 1
+    return list(parts.values())
 
 
 def _common(a: Part, b: Part) -> dict[str, int] | None:
@@ -148,16 +207,15 @@ def align(a: list[Part], b: list[Part]) -> list[Part]:
                          _common(x, y)) for x, y in zip(a[i:j], b[k:m])]
         else:
             out += [Part(x.path, x.pages, x.repeated, True, x.text) for x in a[i:j] + b[k:m]]
-    # Neighbours of one path are a repeated group, so a wrapper stays as short as its template.
-    folded: list[Part] = []
+    # Parts of one path are a repeated group, so a wrapper stays as short as its template.
+    folded: dict[str, Part] = {}
     for part in out:
-        if folded and folded[-1].path == part.path:
-            last = folded[-1]
-            last.pages, last.repeated = max(last.pages, part.pages), True
-            last.text = (last.text or {}) | (part.text or {}) or None
+        if part.path in folded:
+            first = folded[part.path]
+            first.pages, first.repeated, first.text = first.pages + part.pages, True, _common(first, part)
         else:
-            folded.append(part)
-    return folded
+            folded[part.path] = part
+    return list(folded.values())
 
 
 def article_paths(wrapper: list[Part]) -> set[str]:
@@ -191,8 +249,14 @@ def article_paths(wrapper: list[Part]) -> set[str]:
 
 
 def template_texts(wrapper: list[Part]) -> set[str]:
-    """Path and hash of every text that enough pages have in the same part of the wrapper."""
-    return {f"{p.path} {text}" for p in wrapper for text, n in (p.text or {}).items() if n >= TEMPLATE_PAGES}
+    """Path and hash of every text that belongs to the template, where no element names the article.
+
+    There, a text in no slot is the template's if enough pages have it in one place; headings
+    never are. Within article and main elements everything is the page's own.
+    """
+    if any(set(MAIN) & set(p.path.split("/")) for p in wrapper):
+        return set()
+    return {f"{p.path} {text}" for p in wrapper if not HEADING.search(p.path) for text, n in (p.text or {}).items() if n >= TEMPLATE_PAGES}
 
 
 def _host(url: Column) -> Column:
@@ -236,8 +300,8 @@ def extract(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """The main text of every row of pages (page_id, url, html): page_id, url, text.
 
     Blocks are joined by line breaks. A null, empty or text-free page gives an empty
-    text. Texts that all pages of a host have in one place are left out, within articles
-    too. Pages without a host share one wrapper. A page that has nothing where its
+    text. Where no element names the article, texts that many pages of a host have in one
+    place are left out. Pages without a host share one wrapper. A page that has nothing where its
     host's articles are, or whose host has no wrapper, is judged by itself.
     """
     wrappers = materialize(infer_wrappers(pages)) if wrappers is None else wrappers
@@ -255,7 +319,9 @@ def extract(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
             return "\n".join(texts)
         return pd.Series(map(one, page, paths, fixed))
 
-    known = wrappers.select(F.col("host").alias("known"), articles("wrapper").alias("paths"), template("wrapper").alias("fixed"))
+    # Written, so that Spark knows whether it can send the paths to the pages instead of moving the pages.
+    known = written(wrappers.select(F.col("host").alias("known"), articles("wrapper").alias("paths"), template("wrapper").alias("fixed")),
+                    run_dir(pages.sparkSession, "wrappers"))
     rows = pages.select("page_id", "url", text_of("html").alias("html"), _host(F.col("url")).alias("host"))
     return rows.join(known, F.col("host") == F.col("known"), "left").select("page_id", "url", text("html", "paths", "fixed").alias("text"))
 

@@ -162,6 +162,40 @@ def test_language_without_letters(odd):
     assert [got[i][0] for i in (0, 1, 2)] == ["und"] * 3 and got[6][0] == "en"
 
 
+def test_language_equals_plain_ranking(spark):
+    def ranked(texts):
+        count = collections.Counter()
+        for text in texts:
+            clean = " " + " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split()) + " "
+            count.update(clean[i:i + n] for n in (1, 2, 3) for i in range(len(clean) - n + 1) if clean[i:i + n] != " ")
+        # Equal counts go by code, in which a longer n-gram is larger.
+        code = lambda gram: sum(ord(c) << 21 * i for i, c in enumerate(reversed(gram)))
+        return count, code
+
+    texts = {"en": [PROSE, "an apple a day"], "xx": ["zyx wvu zyx", "vuts zy zy"]}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate((lang, text) for lang, own in texts.items() for text in own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = {}
+    for lang, own in texts.items():
+        count, code = ranked([" ".join(own)])
+        profiles[lang] = {g: i for i, g in enumerate(sorted(count, key=lambda g: (-count[g], -code(g))))}
+    for row in language.predict(docs, language.learn(docs)).collect():
+        count, code = ranked([row.doc.text])
+        mine = sorted(count, key=lambda g: (-count[g], code(g)))
+        away = {lang: sum(abs(p[g] - i) if g in p else language.PROFILE for i, g in enumerate(mine)) for lang, p in profiles.items()}
+        assert row.lang_pred == min(away, key=away.get) == row.doc.lang
+        assert row.score == pytest.approx(1 - min(away.values()) / (language.PROFILE * len(mine)), abs=0.02)
+
+
+def test_language_samples_are_bounded_and_hold_every_language(spark):
+    rows = [(i, PROSE, "en") for i in range(300)] + [(i, f"zyx wvu {'y' * (i % 40)}", "xx") for i in range(300, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    sizes = {r["lang"]: r["count"] for r in language._sample(docs, "lang", 25).groupBy("lang").count().collect()}
+    assert sizes == {"en": 1, "xx": 25}
+    signs = spark.createDataFrame([(1, "\u00bd \u00b2 \u2167 12"), (2, "the lazy dog")], "doc_id long, text string")
+    assert by_id(language.predict(signs, language.learn(docs)), "doc.doc_id", "lang_pred") == {1: ("und",), 2: ("en",)}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

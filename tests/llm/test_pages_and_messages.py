@@ -1,5 +1,7 @@
 """Archives, page texts and quotes on small made-up tables."""
 
+import time
+
 import pytest
 
 from quarry.llm import quotes, warc, wrappers
@@ -38,11 +40,34 @@ def test_names_hide_only_what_they_mark(page, want):
     assert [text for path, text in wrappers.blocks(page) if path in paths] == want
 
 
-def test_template_texts_within_articles_are_left_out(spark):
-    page = "<main><h1>Title {0}</h1><p>Text {0}<p>More {0}<p>Subscribe now</main>"
+@pytest.mark.parametrize("n", [9, 12])
+def test_articles_keep_what_all_pages_share(spark, n):
+    page = "<div>Home</div><main><h1>Title {0}</h1><h2>Summary</h2><p>Text {0}<p>Thanks for reading<h2>References</h2></main>"
+    rows = spark.createDataFrame([(i, "http://h.example/", page.format(i)) for i in range(n)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in wrappers.page_texts(rows).collect()} == {
+        i: f"Title {i}\nSummary\nText {i}\nThanks for reading\nReferences" for i in range(n)}
+
+
+def test_the_wrapper_finds_articles_that_no_element_names(spark):
+    page = "<div><div>Home</div><div>About us</div></div><div><h1>Title {0}</h1><h2>Summary</h2><div>Text {0}</div><div>More {0}</div></div><div>Imprint</div>"
     rows = spark.createDataFrame([(i, "http://h.example/", page.format(i)) for i in range(12)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in wrappers.page_texts(rows).collect()} == {
-        i: f"Title {i}\nText {i}\nMore {i}" for i in range(12)}
+        i: f"Title {i}\nSummary\nText {i}\nMore {i}" for i in range(12)}
+
+
+@pytest.mark.parametrize("page, want", [
+    ("<p title=it's>One<p title='a>b' class=\"x\">Two", ["One", "Two"]), ("<p a='>One</p><p>Two", ["One", "Two"]),
+    ("a < b<p>c <3", ["a < b", "c <3"]), ("One<p", ["One<p"]), ("<!doctype html><?x y?><p>One<!-- no <p>Two", ["One"])])
+def test_odd_markup(page, want):
+    assert [text for _, text in wrappers.blocks(page)] == want
+
+
+@pytest.mark.parametrize("unit", ["<p a='b", "<p a=\">\" ", "<div>x", "<div><section>x</p>", "<h2>a</h2><p>b</p>", "<!", "<script", "x<b>"])
+def test_pages_of_megabytes_take_seconds(unit):
+    page = "<p>start</p>" + unit * ((3 << 20) // len(unit))
+    begin = time.process_time()
+    wrapper = wrappers.wrapper_of(page)
+    assert wrappers.align(wrapper, wrapper) and time.process_time() - begin < 40
 
 
 def test_wrappers_join_optional_and_repeated_parts():
