@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .reshape import asset_labels, chart_bars, latest_response
 
 BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
 
 
 def decide_tickers(assets: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per requested ticker: status, reason and quotes; plus the bars of the loaded ones.
+    """Per requested ticker: status, reason and quotes; plus the bars of all.
 
     Requested tickers are the subjects of chart responses; the chosen
     response is the status-200 one with the highest attempt, then the latest
@@ -28,7 +29,8 @@ def decide_tickers(assets: DataFrame, responses: DataFrame) -> tuple[DataFrame,
     charts = responses.where(F.col("endpoint") == "chart")
     requested = charts.select(F.col("subject").alias("ticker")).distinct()
     chosen = latest_response(charts.where(F.col("status") == 200))
-    bars, _ = chart_bars(chosen.select("request_id", F.col("subject").alias("ticker"), "body"))
+    # Stored, so that the decisions and the loaded quotes unpack every payload once.
+    bars = materialize(chart_bars(chosen.select("request_id", F.col("subject").alias("ticker"), "body"))[0])
     per_day = bars.groupBy("ticker", "date").agg(F.count(F.lit(1)).alias("n"))
     per_ticker = per_day.groupBy("ticker").agg(F.sum("n").alias("bars"), F.max("n").alias("most"))
     with_result = chosen.select(F.col("subject").alias("ticker"),
@@ -48,9 +50,7 @@ def decide_tickers(assets: DataFrame, responses: DataFrame) -> tuple[DataFrame,
         F.when(reason.isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
         F.when(reason.isNull(), F.col("bars")).otherwise(F.lit(0)).cast("bigint").alias("quotes"))
-    loaded = decided.where(F.col("status") == "loaded").select("ticker")
-    kept_bars = bars.join(loaded, "ticker", "left_semi").select(*BAR_COLUMNS)
-    return decided, kept_bars
+    return decided, bars.select(*BAR_COLUMNS)
 
 
 def load_with_rejects(assets: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
@@ -59,11 +59,12 @@ def load_with_rejects(assets: DataFrame, responses: DataFrame) -> dict[str, Data
     Loaded assets take their display name and sector from the search payloads.
     """
     decided, bars = decide_tickers(assets, responses)
+    decided = materialize(decided)
     loaded = decided.where(F.col("status") == "loaded").select("ticker")
     labels = asset_labels(loaded, responses)
     return {
         "decisions": decided,
-        "quotes": bars,
+        "quotes": bars.join(loaded, "ticker", "left_semi"),
         "assets": labels,
         "rejects": decided.where(F.col("status") == "rejected").select("ticker", "reason"),
     }

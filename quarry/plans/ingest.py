@@ -11,7 +11,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..errors import QuarryError
 from ..operators import ingestion as ig
 from ..operators import portfolio as pf
 from ..operators import reshape as rs
@@ -20,7 +19,7 @@ from ..operators import warehouse as wh
 from ..operators.timeseries import price_panel
 from ..session import run_dir
 from ..sources import sinks
-from ..sources.connectors import sql_over_files
+from ..sources.connectors import fetch_json, sql_over_files
 from ..sources.files import scan_csv
 from ..sources.tables import read_table
 
@@ -41,10 +40,19 @@ def unpack_ohlcv(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFra
     return rs.chart_bars(src.select("request_id", "subject", "body"))
 
 
-def unpack_ohlcv_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Daily bars unpacked from every successful chart payload."""
-    return unpack_ohlcv(spark, base_dir)[0].select(
-        "request_id", "position", "subject", "date", "open", "high", "low", "close", "volume")
+def unpack_ohlcv_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Daily bars unpacked from every successful chart payload.
+
+    Payloads without any are written to ``failures`` under ``target``, with ``error_code = no_result``.
+    """
+    bars, failures = unpack_ohlcv(spark, base_dir)
+    sinks.write_parquet(failures, os.path.join(target or run_dir(spark, "ohlcv"), "failures"))
+    return bars.select("request_id", "position", "subject", "date", "open", "high", "low", "close", "volume")
+
+
+def fetch_json_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The answer to every web request, from the recorded responses of its address."""
+    return fetch_json(read_table(spark, base_dir, "web_requests"), recorded=read_table(spark, base_dir, "web_responses"))
 
 
 def unpack_indicator_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,26 +83,25 @@ def build_universe_job(spark: SparkSession, base_dir: str, catalogs=("b3", "sp50
     return sel.build_universe(read_table(spark, base_dir, "assets"), catalogs, limit)
 
 
-def load_with_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Loaded or rejected, with the reason, for every requested ticker."""
-    decided, _ = ig.decide_tickers(read_table(spark, base_dir, "assets"), _responses(spark, base_dir))
-    return decided
-
-
 def ingest_market_data(spark: SparkSession, base_dir: str, target: str | None = None) -> dict:
-    """Write loaded assets, their quotes and the rejects; return the tables and totals."""
+    """Write decisions, loaded assets, their quotes and the rejects; return the tables and totals."""
     out = ig.load_with_rejects(read_table(spark, base_dir, "assets"), _responses(spark, base_dir))
     target = target or run_dir(spark, "ingest")
     written = {}
-    for name in ("assets", "quotes", "rejects"):
+    for name in ("decisions", "assets", "quotes", "rejects"):
         path = os.path.join(target, name)
         sinks.write_parquet(out[name], path)
         written[name] = spark.read.parquet(path)
-    totals = out["decisions"].groupBy("status").count().collect()
+    totals = written["decisions"].groupBy("status").count().collect()
     written["totals"] = {r["status"]: r["count"] for r in totals}
     return written
 
 
+def load_with_rejects_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loaded or rejected, with the reason, for every requested ticker; writes all outputs of the load."""
+    return ingest_market_data(spark, base_dir)["decisions"]
+
+
 def ingest_market_data_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quotes of the tickers the ingestion loaded, as written."""
     return ingest_market_data(spark, base_dir)["quotes"]
@@ -137,8 +144,3 @@ def sql_over_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The app's parameterised scan of one indicator series."""
     return sql_over_files(spark, base_dir, "SELECT code, date, value FROM indicators WHERE code = :code",
                           {"code": 11})
-
-
-def require_loaded(written: dict) -> None:
-    if not written["totals"].get("loaded"):
-        raise QuarryError("ingest_nothing_loaded")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from ..operators import portfolio as pf
 from ..operators import warehouse as wh
 from ..operators.timeseries import price_panel
 from ..functions.parsing import iso_date
+from ..session import run_dir
+from ..sources.sinks import write_parquet
 from ..sources.tables import SCHEMAS, read_table
 
 
@@ -79,8 +83,11 @@ def validate_warehouse(spark: SparkSession, base_dir: str, check_references: boo
     return _union(parts).withColumn("passed", F.col("violations") == 0)
 
 
-def validate_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return validate_warehouse(spark, base_dir)
+def validate_warehouse_job(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """The audit, written to the table ``audit`` under ``target`` and read back."""
+    path = os.path.join(target or run_dir(spark, "validation"), "audit")
+    write_parquet(validate_warehouse(spark, base_dir), path)
+    return spark.read.parquet(path)
 
 
 def apply_defaults(batch: DataFrame, table: str = "trades") -> DataFrame:

@@ -3,11 +3,12 @@
 Database reads run as parallel JDBC partitions with filters pushed down to
 the database; passwords never appear in an error. HTTP fetches run on the
 executors from a table of requests, with the number of partitions bounding
-the concurrency, retries with back-off, and a code for every failure.
+the concurrency, another try after a pause, and a code for every failure.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import os
 import re
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..errors import QuarryError
+from ..session import materialize
 from .tables import read_table
 
 _PASSWORD = re.compile(r"(password\s*[=:]\s*)([^;&\s]+)", re.IGNORECASE)
@@ -106,38 +108,56 @@ def urllib_transport(url: str, headers: dict, timeout: float) -> tuple[int, str]
 
 def fetch_one(url: str, headers: dict, transport: Transport, timeout: float = 30.0,
               attempts: int = 3, backoff: float = 2.0, sleep=time.sleep) -> tuple[int | None, str | None, str | None, int]:
-    """Fetch with retries on 429, timeouts and connection errors: (status, body, error_code, attempt)."""
-    status = body = code = None
+    """Fetch JSON, trying again after any failure: (status, body, error_code, attempt) of the last try."""
     for attempt in range(1, attempts + 1):
+        status = body = None
         try:
             status, body = transport(url, headers, timeout)
         except TimeoutError:
-            status, body, code = None, None, "api_timeout"
+            code = "api_timeout"
         except ConnectionError:
-            status, body, code = None, None, "api_connection"
+            code = "api_connection"
         else:
             if status == 429:
                 code = "api_rate_limited"
             elif status is None or not 200 <= status < 300:
-                return status, body, "api_http_error", attempt
+                code = "api_http_error"
             else:
                 try:
                     json.loads(body)
+                    return status, body, None, attempt
                 except (TypeError, ValueError):
-                    return status, body, "api_not_json", attempt
-                return status, body, None, attempt
+                    code = "api_not_json"
         if attempt < attempts:
-            sleep(backoff * (2 ** (attempt - 1)))
+            sleep(backoff * attempt)
     return status, body, code, attempts
 
 
+def replayed(answers: list[tuple[int, int | None, str | None, str | None]]) -> Transport:
+    """A transport that gives recorded answers (attempt, status, failure, body): the n-th call gets attempt n.
+
+    A call without a record finds no connection.
+    """
+    recorded, calls = {attempt: answer for attempt, *answer in answers}, itertools.count(1)
+
+    def transport(url: str, headers: dict, timeout: float) -> tuple[int, str]:
+        status, failure, body = recorded.get(next(calls), (None, "connection", None))
+        if failure:
+            raise (TimeoutError if failure == "timeout" else ConnectionError)(failure)
+        return status, body
+
+    return transport
+
+
 def fetch_json(requests: DataFrame, url_column: str = "url", key_column: str = "request_id",
                api_key_env: str | None = None, concurrency: int = 8, timeout: float = 30.0,
-               attempts: int = 3, transport: Transport | None = None) -> DataFrame:
+               attempts: int = 3, transport: Transport | None = None, recorded: DataFrame | None = None) -> DataFrame:
     """Fetch every request's URL on the executors: request id, status, body, error code, attempts.
 
-    ``concurrency`` partitions bound the requests in flight. An API key named
-    by ``api_key_env`` is sent as a bearer token and never appears in output.
+    An address that several requests name is fetched once. ``concurrency`` partitions
+    bound the requests in flight. An API key named by ``api_key_env`` is sent as a
+    bearer token and never appears in output. With ``recorded`` answers (url, attempt,
+    status, failure, body) nothing is sent: they are replayed, without waiting, as the calls would have met them.
     """
     headers = {"Accept": "application/json"}
     if api_key_env:
@@ -145,19 +165,33 @@ def fetch_json(requests: DataFrame, url_column: str = "url", key_column: str = "
         if not key:
             raise QuarryError("api_key_missing", variable=api_key_env)
         headers["Authorization"] = f"Bearer {key}"
-    send = transport or urllib_transport
+    live, replay = transport or urllib_transport, recorded is not None
 
     def run(batches):
         for pdf in batches:
             out = []
-            for rid, url in zip(pdf[key_column], pdf[url_column]):
-                status, body, code, tries = fetch_one(url, headers, send, timeout, attempts)
-                out.append((rid, status, body, code, tries))
-            yield pd.DataFrame(out, columns=[key_column, "status", "body", "error_code", "attempts"])
-
-    key_type = dict(requests.dtypes)[key_column]
-    return (requests.select(key_column, url_column).repartition(concurrency)
-            .mapInPandas(run, f"{key_column} {key_type}, status int, body string, error_code string, attempts int"))
+            for url, answers in zip(pdf["url"], pdf["answers"]):
+                if replay:
+                    own = [(a["attempt"], a["status"], a["failure"], a["body"]) for a in (() if answers is None else answers)]
+                    out.append((url, *fetch_one(url, headers, replayed(own), timeout, attempts, backoff=0)))
+                else:
+                    out.append((url, *fetch_one(url, headers, live, timeout, attempts)))
+            yield pd.DataFrame(out, columns=["url", "status", "body", "error_code", "attempts"]).astype({"status": "Int32"})
+
+    kind = "array<struct<attempt: int, status: int, failure: string, body: string>>"
+    addresses = requests.select(F.col(url_column).alias("url")).distinct()
+    if recorded is None:
+        addresses = addresses.withColumn("answers", F.lit(None).cast(kind)).repartition(concurrency)
+    else:
+        # Calls beyond the last attempt never happen, so the list of an address is short.
+        met = recorded.where(F.col("attempt") <= attempts).groupBy("url").agg(
+            F.collect_set(F.struct("attempt", "status", "failure", "body")).cast(kind).alias("answers"))
+        addresses = addresses.join(met, "url", "left")
+    # Stored, so that no later step sends a request again.
+    fetched = materialize(addresses.mapInPandas(run, "url string, status int, body string, error_code string, attempts int"))
+    asked = requests.select(key_column, F.col(url_column).alias("_url"))
+    return asked.join(fetched, asked["_url"].eqNullSafe(fetched["url"]), "left").select(
+        key_column, "status", "body", "error_code", "attempts")
 
 
 # -- SQL over files ---------------------------------------------------------------------

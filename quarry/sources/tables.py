@@ -46,6 +46,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "expenses": _schema(("workbook", _S), ("sheet", _S), ("spent_on", _S), ("category", _S),
                         ("description", _S), ("amount", _S), ("paid", _S), ("account_id", _L),
                         ("installments", _L), ("is_fixed", _L)),
+    "web_requests": _schema(("request_id", _L), ("url", _S), ("api_key_env", _S)),
+    "web_responses": _schema(("url", _S), ("attempt", _I), ("status", _I), ("failure", _S), ("body", _S)),
 }
 
 
