@@ -4,9 +4,9 @@ Texts are dealt into blocks, each a shard with its own FM-index over word number
 The first pass lists the words and word pairs of every block and adds up their
 counts, so that each block learns which of its pairs are frequent in all texts. A
 longer phrase can only be frequent where all its pairs are. The second pass indexes
-what is left in both directions and grows phrases to the right, word by word, while
-their intervals in both indexes are kept. They give the count of each phrase and
-tell whether it always has the same word before or behind it. All blocks are summed.
+what is left in both directions and grows phrases to the right and to the left in
+turn, while their intervals in both indexes are kept. Counts travel as packed arrays of
+hashes; what is frequent in the end is spelled out by one of the blocks that hold it.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ BUCKET_CHARS = 16 << 20
 #: A-Z in lower case, and one mark for all characters that end a piece of text.
 READ = bytes.maketrans(b",;:!?\n\x0b\x0c\r" + bytes(range(65, 91)), b"." * 9 + bytes(range(97, 123)))
 
-COUNTS = "lang string, words array<long>, word string, n long, before long, behind long"
+BLOCKS = "lang string, block long, bucket int, content binary, words binary"
+PHRASES = "lang string, words array<long>, word string, n long"
 
 
 def tokenize(texts: list[str]) -> tuple[np.ndarray, list[bytes]]:
@@ -52,33 +53,50 @@ def _word_keys(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ second
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return mixed ^ mixed >> np.uint64(29)
+def _phrase_keys(words: np.ndarray) -> np.ndarray:
+    """One hash per row of word hashes; a single word keeps its own."""
+    keys = words[:, 0]
+    for column in words.T[1:]:
+        keys = (keys * np.uint64(0x9E3779B97F4A7C15)) ^ column
+        keys = (keys ^ keys >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+        keys ^= keys >> np.uint64(29)
+    return keys
 
 
-def _blocks(docs: DataFrame, least: int, buckets: int) -> DataFrame:
-    """The texts of each block as compressed numbers and words (``bucket`` -1), and its words and pairs by bucket.
+def pack(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted 64-bit keys with their counts: the steps between keys, byte by byte, as those at the top are mostly 0."""
+    planes = lambda numbers: numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    return zstandard.compress(planes(np.diff(keys, prepend=np.uint64(0))) + planes(counts), 1)
+
+
+def unpack(content: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and counts of :func:`pack`."""
+    planes = np.frombuffer(zstandard.decompress(content), np.uint8).reshape(2, 8, -1)
+    steps, counts = (np.ascontiguousarray(half.T).view("<u8").ravel() for half in planes)
+    return steps.cumsum(dtype=np.uint64), counts
+
+
+def _rows(lang: str, block: int, symbols: np.ndarray, words: list[bytes], keys: np.ndarray, counts: np.ndarray, buckets: int) -> list[tuple]:
+    """One block as rows of BLOCKS: its text (``bucket`` -1), and the counts of its phrases by ranges of their keys."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order]
+    edges = [*np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)).tolist(), len(keys)]
+    return [(lang, block, -1, zstandard.compress(symbols.astype("<i4").tobytes()), zstandard.compress(b" ".join(words))),
+            *((lang, block, i, pack(keys[a:b], counts[a:b]), None) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b)]
 
-    A word or pair is one 64-bit number: a hash, with its count up to ``least`` in the last bits.
-    """
-    digits = np.uint64(least.bit_length())
 
+def _blocks(docs: DataFrame, buckets: int) -> DataFrame:
+    """The texts in blocks, with the counts of their words and pairs."""
     def block(lang: str, number: int, texts: list[str]) -> pd.DataFrame:
         symbols, words = tokenize(texts)
-        rows = [(-1, zstandard.compress(symbols.astype("<i4").tobytes()), zstandard.compress(b" ".join(words)))]
+        found, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
         if len(symbols):
             index, keys = FMIndex(symbols, 2), _word_keys(words)
             owner, symbol, low, high = index.distinct(index.first[1:-1], index.first[2:])
             pair = symbol > 0
-            found = np.concatenate([keys[1:], _pair_keys(keys[symbol[pair]], keys[owner[pair] + 1])])
+            found = np.concatenate([keys[1:], _phrase_keys(np.column_stack([keys[symbol[pair]], keys[owner[pair] + 1]]))])
             counts = np.concatenate([np.diff(index.first)[1:], (high - low)[pair]])
-            packed = found >> digits << digits | np.minimum(counts, least).astype(np.uint64)
-            packed.sort()
-            edges = np.searchsorted(packed, [(i << 64) // buckets for i in range(buckets)]).tolist() + [len(packed)]
-            rows += [(i, packed[a:b].tobytes(), None) for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
-        return pd.DataFrame(rows, columns=["bucket", "content", "words"]).assign(lang=lang, block=number)
+        return pd.DataFrame(_rows(lang, number, symbols, words, found, counts, buckets), columns=["lang", "block", "bucket", "content", "words"])
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting: dict[str, list[str]] = {}
@@ -97,113 +115,128 @@ def _blocks(docs: DataFrame, least: int, buckets: int) -> DataFrame:
             yield block(lang, number, texts)
             number += 1
 
-    return docs.mapInPandas(run, "bucket int, content binary, words binary, lang string, block long")
+    return docs.mapInPandas(run, BLOCKS)
 
 
-def _frequent(least: int):
-    """A function that adds up one bucket and tells every block which of its words and pairs are frequent."""
-    digits = np.uint64(least.bit_length())
-
+def _frequent(blocks: DataFrame, least: int, once: bool) -> DataFrame:
+    """The frequent phrases with their counts in all blocks, packed for every block that holds them, or for one of those."""
     def run(bucket: pd.DataFrame) -> pd.DataFrame:
-        own = [np.frombuffer(content, np.uint64) for content in bucket["content"]]
-        every = np.concatenate(own)
-        every.sort()
-        keys = every >> digits
-        begins = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-        sums = np.add.reduceat(every & ((np.uint64(1) << digits) - np.uint64(1)), begins)
-        often = keys[begins[sums >= least]]
-        content = []
-        for packed in own:
-            mine = packed >> digits
-            at = np.minimum(np.searchsorted(often, mine), max(0, len(often) - 1))
-            content.append(mine[often[at] == mine].tobytes() if len(often) else b"")
-        return bucket[["block"]].assign(content=content)
-
-    return run
-
-
-def grow(symbols: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """All phrases of 2 to ``longest`` words, by length: words, count, and the words always before and behind (0: none)."""
+        bucket = bucket.sort_values("block")
+        own = [unpack(content) for content in bucket["content"]]
+        every = np.concatenate([keys for keys, _ in own])
+        order = np.argsort(every, kind="stable")
+        begins = np.flatnonzero(np.append(True, np.diff(every[order]) != 0))
+        sums = np.add.reduceat(np.concatenate([counts for _, counts in own])[order], begins)
+        # The empty phrase stands for all words and always counts.
+        often = (sums >= least) | (every[order[begins]] == 0)
+        keys, sums, first = every[order[begins[often]]], sums[often], order[begins[often]]
+        content, passed = [], 0
+        for mine, _ in own:
+            if once:
+                here = (first >= passed) & (first < passed + len(mine))
+            else:
+                here = np.isin(keys, mine, assume_unique=True)
+            content.append(pack(keys[here], sums[here]) if here.any() else None)
+            passed += len(mine)
+        return bucket[["block"]].assign(content=content).dropna()
+
+    return (blocks.where("bucket >= 0").select("lang", "bucket", "block", "content")
+            .groupBy("lang", "bucket").applyInPandas(run, "block long, content binary"))
+
+
+def grow(symbols: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All phrases of 2 to ``longest`` words, by length: their words and counts."""
     # One index lets phrases grow to the left, the other, over the words in reverse, to the right.
-    left, right = FMIndex(symbols, longest), FMIndex(np.append(symbols[:-1][::-1], 0), longest)
-    changes = [np.append(0, (i.preceding[1:] != i.preceding[:-1]).cumsum()) for i in (left, right)]
-    words = np.arange(1, len(left.first) - 1)[:, None]
-    at_left, at_right, size = left.first[1:-1], right.first[1:-1], np.diff(left.first)[1:]
-    for _ in range(longest - 1):
-        owner, symbol, low, high = right.distinct(at_right, at_right + size)
-        size, at_right = high - low, low
-        # Within a phrase's suffixes, those of its extensions lie in the order of the next word.
+    indexes = FMIndex(np.append(symbols[:-1][::-1], 0), longest), FMIndex(symbols, longest)
+    words = np.arange(1, len(indexes[0].first) - 1)[:, None]
+    low, size = [index.first[1:-1] for index in indexes], np.diff(indexes[0].first)[1:]
+    for step in range(longest - 1):
+        side = step % 2
+        owner, symbol, begin, end = indexes[side].distinct(low[side], low[side] + size)
+        size = end - begin
+        # In the other index, the extensions of a phrase lie within its interval, in the order of the new word.
         passed = size.cumsum() - size
-        at_left = at_left[owner] + passed - passed[np.searchsorted(owner, owner)]
+        other = low[1 - side][owner] + passed - passed[np.searchsorted(owner, owner)]
         goes_on = symbol > 0
-        words = np.column_stack([words[owner[goes_on]], symbol[goes_on]])
-        at_left, at_right, size = at_left[goes_on], at_right[goes_on], size[goes_on]
+        owner, symbol, size = owner[goes_on], symbol[goes_on], size[goes_on]
         if not len(size):
             return
-        sole = [np.where(change[at] == change[at + size - 1], index.preceding[at], 0)
-                for index, change, at in ((left, changes[0], at_left), (right, changes[1], at_right))]
-        yield words, size, *sole
+        low[side], low[1 - side] = begin[goes_on], other[goes_on]
+        words = np.column_stack([symbol, words[owner]] if side else [words[owner], symbol])
+        yield words, size
 
 
-def _count(least: int, longest: int):
-    """A function that counts the phrases of one block which may be frequent in all texts. Columns: see COUNTS."""
-    digits = np.uint64(least.bit_length())
+def _known(keys: np.ndarray, often: np.ndarray) -> np.ndarray:
+    """Which of the keys are in a sorted list."""
+    return often[np.minimum(np.searchsorted(often, keys), len(often) - 1)] == keys if len(often) else np.zeros(len(keys), bool)
 
-    def run(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        lang, content, vocabulary = (texts.column(name)[0].as_py() for name in ("lang", "content", "words"))
-        symbols, words = np.frombuffer(zstandard.decompress(content), "<i4"), zstandard.decompress(vocabulary).split(b" ")
-        often = np.sort(np.concatenate([np.empty(0, np.uint64), *(np.frombuffer(x.as_py(), np.uint64) for x in replies.column("content"))]))
-        known = lambda keys: np.isin(keys >> digits, often, kind="sort")
+
+def _read(texts: pd.DataFrame, replies: pd.DataFrame) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
+    """Text and words of a block, and the phrases that it was told, in order of their keys."""
+    content, words = texts["content"].iloc[0], texts["words"].iloc[0]
+    told = [unpack(x) for x in replies["content"]] or [(np.empty(0, np.uint64),) * 2]
+    keys, counts = (np.concatenate(column) for column in zip(*told))
+    order = np.argsort(keys)
+    return np.frombuffer(zstandard.decompress(content), "<i4"), zstandard.decompress(words).split(b" "), keys[order], counts[order]
+
+
+def _narrow(longest: int, buckets: int):
+    """A function that cuts the text of a block at its rare pairs, and counts all phrases in what is left."""
+    def run(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        symbols, words, often, _ = _read(texts, replies)
         keys = _word_keys(words)
         counts = np.bincount(symbols, minlength=len(words))
-        single = np.flatnonzero(known(keys) & (np.arange(len(words)) > 0))
-        # Behind each word whose pair with the next one is not frequent, the text is cut.
-        good = np.isin(np.arange(len(words)), single)
+        good = _known(keys, often)
+        good[0] = False
         pair = np.append(good[symbols[:-1]] & good[symbols[1:]], False)
         at = np.flatnonzero(pair)
-        pair[at] = known(_pair_keys(keys[symbols[at]], keys[symbols[at + 1]]))
-        kept = pair | np.append(False, pair[:-1])
-        cut = np.column_stack([symbols, np.zeros_like(symbols)])[np.column_stack([kept, kept & ~pair])]
-        signed = keys.view(np.int64)
-        none = np.zeros(len(single), np.int64)
-        parts = [_table(lang, signed, np.empty((1, 0), np.int64), counts[1:].sum(keepdims=True), none[:1], none[:1], [None]),
-                 _table(lang, signed, single[:, None], counts[single], none, none, [words[i].decode() for i in single])]
-        if len(cut):
-            parts += [_table(lang, signed, *found) for found in grow(cut, longest)]
-        return pa.concat_tables(parts)
+        pair[at] = _known(_phrase_keys(np.column_stack([keys[symbols[at]], keys[symbols[at + 1]]])), often)
+        kept = pair | np.append(False, pair[:-1])[:len(pair)]
+        cut = np.column_stack([symbols, np.zeros_like(symbols)])[np.column_stack([kept, kept & ~pair])] if len(symbols) else symbols
+        grown = [(_phrase_keys(keys[phrase]), size) for phrase, size in grow(cut, longest)] if len(cut) else []
+        found = [(np.zeros(1, np.uint64), counts[1:].sum(keepdims=True)), (keys[good], counts[good]), *grown]
+        rows = _rows(texts["lang"].iloc[0], texts["block"].iloc[0], cut, words, *(np.concatenate(x) for x in zip(*found)), buckets)
+        return pd.DataFrame(rows, columns=["lang", "block", "bucket", "content", "words"])
 
     return run
 
 
-def _table(lang: str, keys: np.ndarray, words: np.ndarray, n: np.ndarray, before: np.ndarray, behind: np.ndarray,
-           text: list[str | None] | None = None) -> pa.Table:
-    rows, width = words.shape
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * width, pa.int32()), pa.array(keys[words.ravel()], pa.int64()))
-    side = lambda symbol: pa.array(keys[np.resize(symbol, rows)], pa.int64(), mask=np.resize(symbol, rows) == 0)
-    return pa.table({"lang": pa.array([lang]).take(pa.array(np.zeros(rows, np.int64))), "words": lists,
-                     "word": pa.array(text, pa.string()) if text else pa.nulls(rows, pa.string()),
-                     "n": pa.array(n, pa.int64()), "before": side(before), "behind": side(behind)})
+def _spell(longest: int):
+    """A function that gives the words of the phrases which a block was told, see PHRASES."""
+    def run(texts: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
+        symbols, words, often, counts = _read(texts, replies)
+        keys, rows = _word_keys(words), []
+        if len(often) and often[0] == 0:
+            rows.append(([], None, counts[0]))
+        single = np.flatnonzero(_known(keys, often) & (np.arange(len(words)) > 0))
+        levels = [single[:, None], *(phrases for phrases, _ in (grow(symbols, longest) if len(symbols) and len(often) else ()))]
+        for level in levels:
+            found = _phrase_keys(keys[level])
+            here = _known(found, often)
+            total = counts[np.searchsorted(often, found[here])]
+            text = [words[i].decode() for i in level[here, 0]] if level.shape[1] == 1 else [None] * int(here.sum())
+            rows += zip(keys[level[here]].view(np.int64).tolist(), text, total.tolist())
+        return pd.DataFrame(rows, columns=["words", "word", "n"]).assign(lang=texts["lang"].iloc[0])
+
+    return run
 
 
 def count_phrases(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
     """The phrases of up to ``longest`` words that occur ``least`` times in a language.
 
-    Columns: lang, words (a 64-bit hash per word), word (the text of a single word), n,
-    and enclosed: whether a phrase of at most ``longest`` words holds all its occurrences.
+    Columns: lang, words (a 64-bit hash per word), word (the text of a single word) and n.
     A phrase without words has the number of all words. Null langs are ``und``, null texts empty.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_of("text").alias("text"))
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    buckets = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // BUCKET_CHARS
+
+    def with_replies(blocks: DataFrame, once: bool):
+        return blocks.where("bucket < 0").groupBy("block").cogroup(_frequent(blocks, least, once).groupBy("block"))
+
     with Workspace(docs.sparkSession, "phrases") as work:
-        blocks = work.write(_blocks(texts, least, 1 + chars // BUCKET_CHARS))
-        replies = (blocks.where("bucket >= 0").select("lang", "bucket", "block", "content").groupBy("lang", "bucket")
-                   .applyInPandas(_frequent(least), "block long, content binary"))
-        counts = (blocks.where("bucket < 0").select("block", "lang", "content", "words").groupBy("block")
-                  .cogroup(replies.groupBy("block")).applyInArrow(_count(least, longest), COUNTS))
-        always = lambda side: (F.count(side) == F.count("*")) & (F.min(side) == F.max(side))
-        return written(counts.groupBy("lang", "words", "word").agg(
-            F.sum("n").alias("n"), ((F.size("words") < longest) & (always("before") | always("behind"))).alias("enclosed"))
-            .where((F.col("n") >= least) | (F.size("words") == 0)), run_dir(docs.sparkSession, "phrase-counts"))
+        blocks = work.write(_blocks(texts, buckets))
+        narrow = work.write(with_replies(blocks, once=False).applyInPandas(_narrow(longest, buckets), BLOCKS))
+        return written(with_replies(narrow, once=True).applyInPandas(_spell(longest), PHRASES), run_dir(docs.sparkSession, "phrase-counts"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, first: int = 2000) -> DataFrame:
@@ -215,9 +248,12 @@ def collocations(docs: DataFrame, least: int = 100, longest: int = 5, first: int
     """
     counts = count_phrases(docs, least, longest)
     totals = counts.where(F.size("words") == 0).select("lang", F.col("n").alias("total"))
-    phrases = counts.where((F.size("words") > 1) & ~F.col("enclosed")).select("lang", "words", F.col("n").alias("a"))
-    part = lambda side: counts.select("lang", F.col("words").alias(side), F.col("n").alias(side[0]))
     size = F.size("words")
+    # If a longer phrase holds all occurrences of a phrase, so does one with a single word more, before or behind.
+    holders = (counts.where(size > 2).select("lang", "n", F.explode(F.array(
+        F.slice("words", F.lit(1), size - 1), F.slice("words", F.lit(2), size - 1))).alias("words")))
+    phrases = counts.where(size > 1).join(holders, ["lang", "words", "n"], "left_anti").select("lang", "words", F.col("n").alias("a"))
+    part = lambda side: counts.select("lang", F.col("words").alias(side), F.col("n").alias(side[0]))
     cuts = (phrases.select("*", F.explode(F.sequence(F.lit(1), size - 1)).alias("k"))
             .select("*", F.slice("words", F.lit(1), F.col("k")).alias("left"), F.slice("words", F.col("k") + 1, size - F.col("k")).alias("right"))
             .join(part("left"), ["lang", "left"]).join(part("right"), ["lang", "right"]).join(totals, "lang"))

@@ -40,7 +40,7 @@ def test_index_finds_repeated_matches_and_extensions():
         longest = [max([0, *(j - i for j in range(i + 1, len(p) + 1) if often[tuple(p[i:j])] > 1)]) for p in pieces for i in range(len(p) + 1)]
         ends, sizes = np.flatnonzero(symbols == 0), np.array([len(p) for p in pieces])
         assert FMIndex(symbols, 16, matching=True).matching_statistics(symbols, ends, sizes).tolist() == longest
-        found = {tuple(words): int(n) for level in phrases.grow(symbols, 4) for words, n in zip(level[0], level[1])}
+        found = {tuple(words): int(n) for level in phrases.grow(symbols, 4) for words, n in zip(*level)}
         assert found == {words: n for words, n in often.items() if 2 <= len(words) <= 4}
 
 
