@@ -31,9 +31,10 @@ SAMPLE = 2000
 #: Parts in which the n-grams of one language are ranked before the last ranking.
 PARTS = 64
 
-#: Python counts signs for numbers, such as fractions and Roman numerals, among the word characters.
-_SIGNS = "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha())
-_NOT_LETTERS = re.compile(rf"[\W_{_SIGNS}]+")
+_NOT_LETTERS = re.compile(r"[\W\d_]+")
+
+#: Signs for numbers, such as fractions and Roman numerals, which Python counts among the word characters.
+_SIGNS = re.compile("[" + "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha()) + "]")
 
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +44,8 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     where words begin and end. A code holds up to three code points of 21 bits.
     """
     clean = _NOT_LETTERS.sub(" ", text.lower()).strip()
+    if not clean.isascii() and _SIGNS.search(clean):
+        clean = " ".join(_SIGNS.sub(" ", clean).split())
     if not clean:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     points = np.frombuffer(f" {clean} ".encode("utf-32-le"), np.uint32).astype(np.int64)
