@@ -8,7 +8,6 @@ distance adds up how far each n-gram is out of place.
 from __future__ import annotations
 
 import re
-import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,9 +32,6 @@ PARTS = 64
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
-#: Signs for numbers, such as fractions and Roman numerals, which Python counts among the word characters.
-_SIGNS = re.compile("[" + "".join(c for c in map(chr, range(sys.maxunicode)) if c.isalnum() and not c.isalpha()) + "]")
-
 
 def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of a text as 64-bit codes, with their counts; empty without a letter.
@@ -44,8 +40,9 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     where words begin and end. A code holds up to three code points of 21 bits.
     """
     clean = _NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not clean.isascii() and _SIGNS.search(clean):
-        clean = " ".join(_SIGNS.sub(" ", clean).split())
+    if not clean.replace(" ", "").isalpha():
+        # Python counts signs for numbers, such as fractions and Roman numerals, among the word characters.
+        clean = " ".join("".join(c if c.isalpha() else " " for c in clean).split())
     if not clean:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     points = np.frombuffer(f" {clean} ".encode("utf-32-le"), np.uint32).astype(np.int64)
