@@ -377,10 +377,9 @@ def profile_tables(frames: list[DataFrame], guesses: list | None = None) -> list
             F.min("d").alias("imin"), F.max("d").alias("imax"),
         )
         stats = {r["k"]: r.asDict() for r in first.collect()}
-        known = {k: d for k, (_, d) in counts.items() if kinds.get(k) == "numeric"}
-        for k, qs in exact_quantiles(typed.where(F.col("k").isin(list(known) or [-1]))
-                                     .select("k", "x", "w"), w="w", distinct=known).items():
-            stats[k]["quartiles"] = qs
+        if "numeric" in kinds.values():
+            for k, qs in exact_quantiles(typed.select("k", "x", "w"), w="w").items():
+                stats[k]["quartiles"] = qs
         means = [(k, st["mean"]) for k, st in stats.items() if st["mean"] is not None]
         spread_rows = {}
         if means:

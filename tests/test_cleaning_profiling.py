@@ -195,9 +195,27 @@ def test_distributed_quantiles_interpolate_like_the_exact_percentile(spark):
     assert got[5][1] == 25.0 and got[7] == [42.0, 42.0, 42.0]
     weighted = spark.createDataFrame([(1, 1.0, 2), (1, 2.0, 1), (1, 3.0, 2)], "k long, x double, w long")
     assert exact_quantiles(weighted, (0.5,), w="w")[1] == [2.0]
-    from quarry.operators import quantiles
-    ranked = quantiles._ranked_quantiles(
-        df.select(F.col("k").alias("_k"), F.col("x").alias("_x"), F.lit(1).cast("long").alias("_w")), (0.25, 0.5, 0.75))
-    for k in want:
-        assert ranked[k] == pytest.approx(want[k])
-    assert exact_quantiles(df, (0.5,), distinct={k: 10 ** 9 for k in want})[5] == [25.0]
+
+
+def test_quantiles_of_extreme_values_equal_a_sort(spark):
+    import numpy as np
+
+    from quarry.operators.quantiles import exact_quantiles
+    rng = np.random.default_rng(4)
+    groups = {
+        1: rng.standard_normal(5000) * 10.0 ** rng.integers(-300, 300, 5000),
+        2: np.nextafter(1.0, 2.0) * np.ones(7) + np.arange(7) * 2.0 ** -52,
+        3: np.array([0.0, -0.0, 5e-324, -5e-324, 1.7e308, -1.7e308, 1.0]),
+        4: np.append(np.zeros(2000), rng.lognormal(0, 3, 1000)),
+        5: np.array([-np.inf, -3.0, 2.0, np.inf, np.inf]),
+    }
+    rows = [(k, float(x)) for k, xs in groups.items() for x in xs] + [(1, None), (6, None)]
+    probs = (0.0, 0.1, 0.25, 0.5, 0.75, 1.0)
+    got = exact_quantiles(spark.createDataFrame(rows, "k int, x double").repartition(5), probs)
+    assert set(got) == set(groups)
+    for k, xs in groups.items():
+        ordered = np.sort(xs)
+        for p, value in zip(probs, got[k]):
+            at = p * (len(xs) - 1)
+            low, high = ordered[int(np.floor(at))], ordered[int(np.ceil(at))]
+            assert value == (low if low == high else pytest.approx(low * (1 - at % 1) + high * (at % 1), rel=1e-12) if at % 1 else low)
