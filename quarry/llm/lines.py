@@ -11,16 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
 from . import cuckoo
-from .text import text_of
+from .text import let, text_of
 
 #: Shards of the key space; each has a filter of its own.
 SHARDS = 64
@@ -48,28 +49,33 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
 
 
 def _lines(docs: DataFrame, min_chars: int, filters: dict[int, np.ndarray | None] | None = None) -> DataFrame:
-    """(doc_id, key, places) for every distinct long line of a document, unless its filter knows it to be rare."""
+    """(doc_id, version, key, places) for every distinct long line of a document, unless its filter knows it to be rare.
+
+    ``version`` is a hash of the text, which tells rows with the same id apart.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ids, keys, places = [], [], []
-            for doc_id, text in zip(frame["doc_id"], frame["text"]):
+            ids, versions, keys, places = [], [], [], []
+            for doc_id, version, text in zip(frame["doc_id"], frame["version"], frame["text"]):
                 found: dict[bytes, list[int]] = {}
                 for at, line in enumerate(text.encode().split(b"\n")):
                     if len(line) >= min_chars and (key := line_key(line, min_chars)):
                         found.setdefault(key, []).append(at)
                 ids += [doc_id] * len(found)
+                versions += [version] * len(found)
                 keys += found
                 places += found.values()
-            out = pd.DataFrame({"doc_id": ids, "key": keys, "places": places})
+            out = pd.DataFrame({"doc_id": ids, "version": versions, "key": keys, "places": places})
             if sent.value is not None:
                 out = out[_may_repeat(sent.value, out["key"])]
             if len(out):
                 yield out
 
-    return docs.select("doc_id", text_of("text").alias("text")).mapInPandas(
-        run, "doc_id long, key binary, places array<int>")
+    text = text_of("text")
+    return docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text")).mapInPandas(
+        run, "doc_id long, version long, key binary, places array<int>")
 
 
 def _halves(keys: pd.Series) -> np.ndarray:
@@ -164,10 +170,10 @@ def remove_documents(index: LineIndex, gone: DataFrame, left: DataFrame) -> Line
 
 def _sent_filters(index: LineIndex) -> dict[int, np.ndarray | None]:
     """The filters by shard; None for those beyond FILTER_BYTES."""
-    sizes = F.sum(F.length("cells")).over(Window.orderBy("shard"))
-    fits = F.when(sizes <= FILTER_BYTES, F.col("cells"))
-    return {r.shard: None if r.cells is None else np.frombuffer(r.cells, np.uint16).reshape(-1, cuckoo.SLOTS)
-            for r in index.filters.select("shard", fits.alias("cells")).collect()}
+    sizes = sorted(map(tuple, index.filters.select("shard", F.length("cells")).collect()))
+    reach = dict(zip((shard for shard, _ in sizes), accumulate(size for _, size in sizes)))
+    sent = index.filters.where(F.col("shard").isin([shard for shard, total in reach.items() if total <= FILTER_BYTES]))
+    return dict.fromkeys(reach) | {r.shard: np.frombuffer(r.cells, np.uint16).reshape(-1, cuckoo.SLOTS) for r in sent.collect()}
 
 
 def drop_common_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
@@ -175,17 +181,21 @@ def drop_common_lines(docs: DataFrame, index: LineIndex) -> DataFrame:
 
     A line in ``min_docs`` documents or more stays only in the largest id that
     holds it. Columns: doc, n_lines (before), n_dropped, kept_text. A null or
-    empty text is one empty line. Rows that repeat an id lose the same places.
+    empty text is one empty line. Rows that repeat an id are cleaned each by its
+    own text.
     """
     common = index.counts.where(F.col("n_docs") >= index.min_docs)
     drops = (_lines(docs, index.min_chars, _sent_filters(index)).join(common, "key").where("doc_id <> last_doc")
-             .groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("drops"))
-             .select(F.col("doc_id").alias("id"), "drops"))
-    rows = docs.select(F.struct("*").alias("doc"), text_of("text").alias("text"))
+             .groupBy("doc_id", "version").agg(F.flatten(F.collect_set("places")).alias("drops"))
+             .select(F.col("doc_id").alias("id"), F.col("version").alias("of"), "drops"))
+    text = text_of("text")
+    rows = docs.select(F.struct("*").alias("doc"), text.alias("text"), F.xxhash64(text).alias("version"))
     lines = F.split("text", "\n")
+    # Places are compared as sets, as a long text may lose very many lines.
+    left = lambda lines: F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drops"))
     kept = F.when(F.col("drops").isNull(), lines).otherwise(
-        F.filter(lines, lambda line, at: ~F.array_contains("drops", at)))
-    return (rows.join(drops, rows["doc.doc_id"] == drops["id"], "left")
+        let(lines, lambda every: F.transform(left(every), lambda at: F.get(every, at))))
+    return (rows.join(drops, (rows["doc.doc_id"] == drops["id"]) & (rows["version"] == drops["of"]), "left")
             .select("doc", F.size(lines).cast("long").alias("n_lines"), kept.alias("kept"))
             .select("doc", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
                     F.array_join("kept", "\n").alias("kept_text")))

@@ -158,14 +158,8 @@ def _across_labels(sets: DataFrame, threshold: float) -> DataFrame:
             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
 
 
-def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Every document with its group: doc_id, n_shingles, component_id.
-
-    Documents are linked when their sets of ``width``-word shingles have at least
-    ``threshold`` in common, and ``component_id`` is the smallest id reachable over
-    links. Null texts and texts without words are linked with nothing. A repeated
-    id is one document, of its first text in order of set hash.
-    """
+def _groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """doc_id, n_shingles and component_id of documents (doc_id, text) of which no two share an id."""
     sketches = materialize(_sketches(docs, width, threshold))
     # Equal sets are one node from here on, named by their smallest id.
     # Grouped rows are written before a join, so that Spark can split hot sets and buckets in it.
@@ -185,7 +179,7 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
 
     # Only documents that share a bucket are read again, for their full sets.
     sets = materialize(_sets(docs.select("doc_id", text_of("text").alias("text")).join(
-        members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"]), width))
+        members.select("doc_id").distinct(), "doc_id", "left_semi"), width))
 
     found = materialize(_confirm(_with_centres(members, threshold), sets, threshold))
     labels = connected(found)
@@ -201,12 +195,51 @@ def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Data
         "doc_id", "n_shingles", F.coalesce("label", "node").alias("component_id"))
 
 
+def _ids_repeat(docs: DataFrame) -> bool:
+    return not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+
+
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The documents with a hash of id and text, which tells them apart where ids repeat."""
+    return docs.select(F.xxhash64("doc_id", text_of("text")).alias("key"), F.struct("*").alias("doc"))
+
+
+def _keyed_groups(docs: DataFrame, width: int, threshold: float) -> DataFrame:
+    """key, n_shingles, component_id and ``best`` (whether it stays for its group) of every different document."""
+    rows = _with_key(docs).select("key", "doc.doc_id", "doc.text").dropDuplicates(["key"])
+    groups = materialize(_groups(rows.select(F.col("key").alias("doc_id"), "text"), width, threshold)
+                         .select(F.col("doc_id").alias("key"), "n_shingles", F.col("component_id").alias("group")))
+    named = materialize(rows.select("key", "doc_id").join(groups, "key"))
+    first = materialize(named.groupBy("group").agg(F.min(F.struct("doc_id", "key")).alias("first"), F.count("*").alias("n"))
+                        .where("n > 1").drop("n"))
+    return materialize(named.join(first, "group", "left").select(
+        "key", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"),
+        (F.coalesce("first.key", "key") == F.col("key")).alias("best")))
+
+
+def near_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every document with its group: doc_id, n_shingles, component_id.
+
+    Documents are linked when their sets of ``width``-word shingles have at least
+    ``threshold`` in common, and ``component_id`` is the smallest id reachable over
+    links. Null texts and texts without words are linked with nothing. Where an id
+    repeats, each of its texts is a document of its own.
+    """
+    if not _ids_repeat(docs):
+        return _groups(docs, width, threshold)
+    return _with_key(docs).select("key", "doc.doc_id").join(_keyed_groups(docs, width, threshold), "key").select(
+        "doc_id", "n_shingles", "component_id")
+
+
 def label_near_copies(docs: DataFrame) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles, with the one that stays."""
     return near_groups(docs, width=3, threshold=0.85).withColumn("kept", F.col("doc_id") == F.col("component_id"))
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One document of each group, with all its columns."""
-    gone = near_groups(docs, width, threshold).where("doc_id <> component_id").select(F.col("doc_id").alias("gone"))
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """One document of each group, with all its columns; of rows that repeat id and text, any one."""
+    if not _ids_repeat(docs):
+        gone = _groups(docs, width, threshold).where("doc_id <> component_id").select(F.col("doc_id").alias("gone"))
+        return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    best = _keyed_groups(docs, width, threshold).where("best").select("key")
+    return _with_key(docs).join(best, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")

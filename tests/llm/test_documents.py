@@ -68,6 +68,26 @@ def test_exact_copies(odd):
     assert {r.doc_id for r in exact.drop_copies(odd).collect()} == {keep for keep, _, _ in want.values()}
 
 
+def test_texts_under_one_id_are_judged_each_for_itself(spark):
+    """Id 2 has a copy of text 1 and a text of its own; row 3 is there three times."""
+    other = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, PROSE, "a"), (2, PROSE, "b"), (2, "only here " + other[::-1], "c"), *[(3, other, "d")] * 3, (4, None, "e"), (5, PROSE[::-1], "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = sorted(["a", "c", "d", "e", "f"])
+    for left in (exact.drop_copies(docs), near.drop_near_copies(docs), near.drop_near_copies(exact.drop_copies(docs))):
+        assert left.columns == docs.columns and sorted(r.source for r in left.collect()) == want
+    groups = sorted((r.doc_id, r.component_id) for r in near.near_groups(docs).collect())
+    assert groups == [(1, 1), (2, 1), (2, 2), (3, 3), (3, 3), (3, 3), (4, 4), (5, 5)]
+
+
+def test_lines_go_only_from_the_text_that_holds_them(spark):
+    own = "a line of more than forty characters that one text has"
+    rows = [(i, f"{LINE}\n{i}") for i in range(6)] + [(0, f"{own}\nx"), (0, f"{LINE}\n0")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = lines.drop_common_lines(docs, lines.build_index(docs))
+    assert sorted(r.kept_text for r in got.collect()) == sorted(["0", "0", "1", "2", "3", "4", f"{LINE}\n5", f"{own}\nx"])
+
+
 def test_common_lines_stay_once_and_come_back(odd):
     index = lines.build_index(odd)
     got = by_id(lines.drop_common_lines(odd, index), "doc.doc_id", "n_dropped", "kept_text")
