@@ -13,7 +13,9 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 from collections.abc import Iterator
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,8 +24,14 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .text import text_of
 
-#: Captures in one archive file, which is read by one task.
-PER_FILE = 2000
+#: Bytes of pages in one archive file, which is read by one task. Only a larger page makes a larger file.
+FILE_BYTES = 64 << 20
+
+#: Pages up to this size share archives, then those up to 16 times as much, and so on.
+SMALL_PAGE = 32 << 10
+
+#: Payload bytes that a task hands to Spark at once when it reads archives.
+_BATCH_BYTES = 8 << 20
 
 _END = "\r\n"
 
@@ -38,19 +46,25 @@ def _digest(payload: bytes) -> str:
 
 def _record(kind: str, record_id: Column, block: Column, **headers: Column) -> Column:
     """One WARC record. Null headers are left out; the record end comes from the writer."""
-    lines = [F.lit("WARC/1.1"), F.lit(f"WARC-Type: {kind}"), F.concat(F.lit("WARC-Record-ID: <"), record_id, F.lit(">"))]
+    content = "application/warc-fields" if kind == "metadata" else f"application/http; msgtype={'request' if kind == 'request' else 'response'}"
+    lines = [F.lit("WARC/1.1"), F.lit(f"WARC-Type: {kind}"), F.concat(F.lit("WARC-Record-ID: <"), record_id, F.lit(">")),
+             F.lit(f"Content-Type: {content}")]
     lines += [F.concat(F.lit(f"WARC-{name.replace('_', '-')}: "), value) for name, value in headers.items()]
     lines.append(F.concat(F.lit("Content-Length: "), F.octet_length(block).cast("string")))
     return F.concat(F.concat_ws(_END, *lines), F.lit(2 * _END), block)
 
 
-def write_captures(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
+def write_captures(pages: DataFrame, path: str, min_bytes: int = 0, date: datetime | None = None) -> None:
     """Write one capture per row of (page_id, url, html) to archives under ``path``.
 
     A null html is an empty payload. Of equal payloads of at least ``min_bytes``
     bytes the one with the largest page_id is stored, and the others revisit it.
-    Line breaks in an address are dropped, as a header ends with its line.
+    Line breaks in an address are dropped, as a header ends with its line. Rows that
+    repeat a page_id are captures with the same record id. ``date`` is the time of the
+    captures, now by default. Pages of similar size share archives, so that a bound on
+    their number bounds the bytes of a file.
     """
+    written = (date or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     digest = F.pandas_udf(lambda texts: texts.map(lambda x: _digest(x.encode())), "string")
     rows = pages.select("page_id", F.regexp_replace(text_of("url"), "[\\r\\n]+", "").alias("url"), text_of("html").alias("html"))
     rows = rows.withColumn("digest", digest("html"))
@@ -63,19 +77,24 @@ def write_captures(pages: DataFrame, path: str, min_bytes: int = 0) -> None:
     main, again = capture(F.col("page_id")), F.col("stored_id") != F.col("page_id")
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "),
                     F.octet_length("html").cast("string"), F.lit(2 * _END))
-    about = {"Target_URI": F.col("url"), "Payload_Digest": F.concat(F.lit("sha1:"), F.col("digest"))}
+    when = {"Date": F.lit(written)}
+    about = when | {"Target_URI": F.col("url"), "Payload_Digest": F.concat(F.lit("sha1:"), F.col("digest"))}
     response = _record("response", main, F.concat(http, F.col("html")), **about)
     profile = F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     revisit = _record("revisit", main, http, Refers_To=F.concat(F.lit("<"), capture(F.col("stored_id")), F.lit(">")),
                       Profile=profile, **about)
-    beside = {"Concurrent_To": F.concat(F.lit("<"), main, F.lit(">")), "Target_URI": F.col("url")}
+    beside = when | {"Concurrent_To": F.concat(F.lit("<"), main, F.lit(">")), "Target_URI": F.col("url")}
     request = _record("request", F.concat(main, F.lit(":request")),
                       F.concat(F.lit("GET "), F.col("url"), F.lit(f" HTTP/1.1{2 * _END}")), **beside)
     metadata = _record("metadata", F.concat(main, F.lit(":metadata")),
                        F.concat(F.lit("page-id: "), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(_END)), **beside)
-    records = rows.select(F.concat_ws(2 * _END, request, F.when(again, revisit).otherwise(response), metadata).alias("value"))
-    records.write.option("lineSep", 2 * _END).option("compression", "gzip").option(
-        "maxRecordsPerFile", PER_FILE).text(path)
+    whole = F.concat_ws(2 * _END, request, F.when(again, revisit).otherwise(response), metadata).alias("value")
+    ratio = F.octet_length("html") / SMALL_PAGE
+    size = F.when(ratio > 1, F.ceil(F.log(ratio) / math.log(16))).otherwise(0)
+    steps = sorted(r[0] for r in pages.select(text_of("html").alias("html")).select(size).distinct().collect()) or [0]
+    for step in steps:
+        (rows.where(size == step).select(whole).write.option("lineSep", 2 * _END).option("compression", "gzip")
+         .option("maxRecordsPerFile", max(1, FILE_BYTES // (SMALL_PAGE * 16 ** step))).text(f"{path}/{step}"))
 
 
 def parse_records(archive: bytes) -> Iterator[tuple]:
@@ -107,15 +126,23 @@ def parse_records(archive: bytes) -> Iterator[tuple]:
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record of the archives under ``path``; a response's digest is computed from its payload."""
+    names = [part.split()[0] for part in RECORD.split(", ")]
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = [part.split()[0] for part in RECORD.split(", ")]
         for frame in frames:
             for content in frame["content"]:
-                records = list(parse_records(gzip.decompress(content)))
-                for i in range(0, len(records), 1000):
-                    yield pd.DataFrame(records[i:i + 1000], columns=names)
-
-    return spark.read.format("binaryFile").load(path).select("content").mapInPandas(run, RECORD)
+                batch, size = [], 0
+                for record in parse_records(gzip.decompress(content)):
+                    batch.append(record)
+                    size += 1000 + len(record[-1] or b"")
+                    if size >= _BATCH_BYTES:
+                        yield pd.DataFrame(batch, columns=names)
+                        batch, size = [], 0
+                if batch:
+                    yield pd.DataFrame(batch, columns=names)
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.gz").load(path)
+    return files.select("content").mapInPandas(run, RECORD)
 
 
 def captures(records: DataFrame) -> DataFrame:

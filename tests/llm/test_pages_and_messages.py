@@ -1,5 +1,6 @@
 """Archives, page texts and quotes on small made-up tables."""
 
+import gzip
 import time
 
 import pytest
@@ -85,6 +86,19 @@ def test_archives_are_read_back(pages, tmp_path):
     assert captures.where("request IS NULL OR metadata IS NULL").isEmpty()
 
 
+def test_archives_are_bounded_by_bytes_and_complete(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "FILE_BYTES", 1 << 20)
+    texts = {i: f"{i} " * 6000 for i in range(10, 90)} | {1: "long é " * 700_000, 2: "x" * 400_000, 3: "y" * 500_000, 4: "z" * 500_000}
+    rows = spark.createDataFrame([(i, "http://h.example/", text) for i, text in texts.items()], "page_id long, url string, html string")
+    got = warc.archived_pages(rows.coalesce(1), str(tmp_path / "w")).collect()
+    assert {r.page_id: r.payload_bytes for r in got} == {i: len(text.encode()) for i, text in texts.items()}
+    for file in (tmp_path / "w").rglob("*.gz"):
+        content = gzip.decompress(file.read_bytes())
+        captures = content.count(b"WARC-Type: response")
+        assert captures == 1 or len(content) < 1.2 * (1 << 20)
+        assert content.count(b"WARC-Date: 20") == content.count(b"Content-Type: application/") == 3 * captures
+
+
 def test_no_pages(pages, tmp_path):
     none = pages.limit(0)
     assert wrappers.page_texts(none).isEmpty() and warc.archived_pages(none, str(tmp_path / "none")).isEmpty()
