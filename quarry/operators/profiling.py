@@ -106,7 +106,8 @@ def frequencies(df: DataFrame, columns: list[str], top: int = TOP_VALUES) -> dic
 
 # -- grouped statistics -------------------------------------------------------------
 
-_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+#: Types of whole numbers; only their columns can be dense identifiers.
+INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def column_stats(df: DataFrame, kinds: dict[str, str], formats: dict[str, str | None] | None = None,
@@ -139,7 +140,7 @@ def column_stats(df: DataFrame, kinds: dict[str, str], formats: dict[str, str |
             v["ln"] = F.char_length(as_text(df, f.name))
         if flags and isinstance(f.dataType, T.NumericType):
             v["fx"] = F.nanvl(q(f.name).cast("double"), F.lit(None).cast("double"))
-            if isinstance(f.dataType, _INTEGRAL):
+            if isinstance(f.dataType, INTEGRAL):
                 v["fd"] = q(f.name).cast("decimal(38,0)")
         items.append(F.struct(F.lit(i).alias("k"), present(df, f.name).isNotNull().alias("has"),
                               *[v[k].alias(k) for k in null]))
@@ -234,7 +235,7 @@ def value_counts_long(df: DataFrame, offset: int = 0) -> DataFrame:
         n = t = b = d = F.lit(None)
         if isinstance(dt, T.NumericType):
             n = F.nanvl(q(f.name).cast("double"), F.lit(None).cast("double"))
-            if isinstance(dt, _INTEGRAL):
+            if isinstance(dt, INTEGRAL):
                 d = q(f.name).cast("decimal(38,0)")
         elif isinstance(dt, (T.DateType, T.TimestampType, T.TimestampNTZType)):
             t = q(f.name).cast("timestamp_ntz")
@@ -523,16 +524,21 @@ def profile_text(df: DataFrame, columns: list[str]) -> list[tuple]:
     return [(c, distinct[c], st[c]["mean_length"]) for c in columns]
 
 
-def column_flags(df: DataFrame) -> list[tuple]:
-    """(column_name, count, distinct, probable_key, almost_constant, binary, identifier)."""
+def column_flags(df: DataFrame, counted: list[str] | None = None) -> list[tuple]:
+    """(column_name, count, distinct, probable_key, almost_constant, binary, identifier).
+
+    Counting distinct values moves them between tasks. ``counted`` names the columns
+    that need it, all by default; for the others distinct is null, and the flags that
+    depend on it are false.
+    """
     kinds = {f.name: "flags" for f in df.schema.fields}
     st = column_stats(df, kinds)
     from .inference import distinct_counts
-    distinct = distinct_counts(df, list(df.columns))
+    distinct = distinct_counts(df, list(df.columns) if counted is None else counted)
     out = []
     for f in df.schema.fields:
         count = st[f.name]["count"]
-        fl = flags_from(f.name, f.dataType, count, distinct[f.name], st[f.name])
-        out.append((f.name, count, distinct[f.name], fl["probable_key"], fl["almost_constant"],
+        fl = flags_from(f.name, f.dataType, count, distinct.get(f.name), st[f.name])
+        out.append((f.name, count, distinct.get(f.name), fl["probable_key"], fl["almost_constant"],
                     fl["binary"], fl["identifier"]))
     return out

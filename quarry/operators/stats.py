@@ -19,7 +19,7 @@ from ..errors import QuarryError
 from ..functions.parsing import iso_date, parse_date
 from .inference import q
 from .inference import distinct_counts
-from .profiling import _INTEGRAL, as_boolean, column_stats, flags_from, present
+from .profiling import INTEGRAL, as_boolean, column_stats, flags_from, present
 
 TREND_FLAT_SLOPE = 1e-12
 TREND_FLAT_SHARE = 0.001
@@ -37,7 +37,7 @@ def measure_columns(df: DataFrame, exclude_identifiers: bool = True) -> list[str
     frame = df.select(*[q(c) for c in numeric])
     stats = column_stats(frame, {c: "flags" for c in numeric})
     named = {c for c in numeric if c.lower() == "id" or c.lower().endswith("_id")}
-    integral = {f.name for f in frame.schema.fields if isinstance(f.dataType, _INTEGRAL)}
+    integral = {f.name for f in frame.schema.fields if isinstance(f.dataType, INTEGRAL)}
     need = [c for c in numeric if c in integral and c not in named]
     distinct = distinct_counts(frame, need) if need else {}
     kept = []

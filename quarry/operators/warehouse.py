@@ -80,19 +80,26 @@ def canonical_country(c):
             .when(low.isin(*US_NAMES), F.lit(COUNTRY_US)))
 
 
-def asset_snowflake(assets: DataFrame) -> dict[str, DataFrame]:
-    """Dimensions and the asset fact derived from a flat catalog with one row per ticker."""
+def asset_snowflake(assets: DataFrame, macro_of: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Dimensions and the asset fact derived from a flat catalog with one row per ticker.
+
+    ``macro_of`` (sector, macro_sector) groups the sectors, one row each; without it
+    no sector has a macro sector.
+    """
     a = assets.withColumn("_country", canonical_country(F.col("country")))
     categories = _dimension(a.select(F.col("type").alias("name")), "name", "asset_category_id")
     statuses = a.sparkSession.createDataFrame([(1, "active", 1)], "asset_status_id bigint, name string, is_tradable int")
-    sectors = _dimension(a.select(F.col("sector").alias("name")), "name", "sector_id") \
-        .withColumn("macro_sector_id", F.lit(None).cast("bigint"))
-    macro_sectors = a.sparkSession.createDataFrame([], "macro_sector_id bigint, name string")
+    if macro_of is None:
+        macro_of = a.sparkSession.createDataFrame([], "sector string, macro_sector string")
+    macro_sectors = _dimension(macro_of.select(F.col("macro_sector").alias("name")), "name", "macro_sector_id")
+    macro_ids = macro_of.join(macro_sectors.withColumnRenamed("name", "macro_sector"), "macro_sector")
+    sectors = (_dimension(a.select(F.col("sector").alias("name")), "name", "sector_id")
+               .join(macro_ids.select(F.col("sector").alias("name"), "macro_sector_id"), "name", "left"))
     countries = _dimension(a.select(F.col("_country").alias("name")), "name", "country_id")
     currencies = _dimension(a.select(F.col("currency").alias("code")), "code", "currency_id")
-    # Each exchange's country and currency: the most common among its listings.
+    # Each exchange's country and currency: the most common among its listings, then the first by name.
     ex = (a.where(F.col("exchange").isNotNull())
-          .groupBy("exchange").agg(F.mode("_country").alias("country"), F.mode("currency").alias("currency")))
+          .groupBy("exchange").agg(F.mode("_country", True).alias("country"), F.mode("currency", True).alias("currency")))
     exchanges = (_dimension(a.select(F.col("exchange").alias("name")), "name", "exchange_id")
                  .join(ex.withColumnRenamed("exchange", "name"), "name", "left")
                  .join(countries.withColumnRenamed("name", "country"), "country", "left")
@@ -122,8 +129,8 @@ def assets_full(w: dict[str, DataFrame]) -> DataFrame:
     """Each asset with the names of its category, status, sector, macro sector,
     exchange, exchange country and currency, issuer and fund segment.
 
-    Inner joins to category and status, left joins to the rest; every
-    dimension is small and broadcast after a size check.
+    Inner joins to category and status, left joins to the rest. Spark broadcasts
+    the dimensions that are small enough.
     """
     return (w["assets"].alias("a")
             .join(w["asset_categories"].alias("ac"), F.col("ac.asset_category_id") == F.col("a.asset_category_id"))

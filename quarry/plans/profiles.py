@@ -69,8 +69,10 @@ def profile_text_job(spark: SparkSession, base_dir: str) -> DataFrame:
                    "column_name string, distinct_count bigint, mean_length double")
 
 
-def _flags(spark, base_dir, tables):
-    return [(t, pr.column_flags(read_table(spark, base_dir, t))) for t in tables]
+def _flags(spark, base_dir, tables, counted=T.DataType):
+    """The flags of every table; distinct values are counted in columns of the given types only."""
+    frames = [(t, read_table(spark, base_dir, t)) for t in tables]
+    return [(t, pr.column_flags(df, [f.name for f in df.schema.fields if isinstance(f.dataType, counted)])) for t, df in frames]
 
 
 def flag_cardinality_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,13 +84,13 @@ def flag_cardinality_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flag_binary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """0/1 flags among the numeric columns of expenses and trades."""
-    parts = [(t, [(r[0], r[5]) for r in rows if r[5] is not None]) for t, rows in _flags(spark, base_dir, ["expenses", "trades"])]
+    parts = [(t, [(r[0], r[5]) for r in rows if r[5] is not None]) for t, rows in _flags(spark, base_dir, ["expenses", "trades"], counted=())]
     return _tagged(spark, parts, "column_name string, binary boolean")
 
 
 def flag_identifier_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Identifier columns among the numeric columns of trades and expenses."""
-    parts = [(t, [(r[0], r[6]) for r in rows if r[6] is not None]) for t, rows in _flags(spark, base_dir, ["trades", "expenses"])]
+    parts = [(t, [(r[0], r[6]) for r in rows if r[6] is not None]) for t, rows in _flags(spark, base_dir, ["trades", "expenses"], counted=pr.INTEGRAL)]
     return _tagged(spark, parts, "column_name string, identifier boolean")
 
 

@@ -178,3 +178,21 @@ def test_flatten_nested_records(spark):
     out = rs.flatten_records(df)
     assert out.columns == ["id", "data.name", "data.inner.v", "data.inner.w", "tags"]
     assert tuple(out.collect()[0]) == (1, "a", 2.5, "x", [1, 2])
+
+
+def test_asset_views_name_every_dimension(spark):
+    """Exchange X has as many listings in both countries, so the first by name counts."""
+    schema = "ticker string, name string, type string, sector string, country string, currency string, exchange string"
+    catalog = spark.createDataFrame([
+        ("AAA3", " Alfa ", "stock", "Banks", "brazil", "BRL", "X"), ("BBB3", "Beta", "stock", "Mines", "USA", "USD", "X"),
+        ("CCC11", "Gama", wh.REIT_TYPE, "Malls", "Brasil", "BRL", "Y"), ("DDD", None, "stock", None, None, None, None)], schema)
+    macro = spark.createDataFrame([("Banks", "Finance"), ("Malls", "Property"), ("Other", "Finance")], "sector string, macro_sector string")
+    full = wh.assets_full(wh.asset_snowflake(catalog, macro))
+    assert sorted(map(tuple, full.drop("status", "isin").collect())) == [
+        ("AAA3", " Alfa ", "stock", "Banks", "Finance", "X", "Brasil", "BRL", "Alfa", None),
+        ("BBB3", "Beta", "stock", "Mines", None, "X", "Brasil", "BRL", "Beta", None),
+        ("CCC11", "Gama", "FII", "Malls", "Property", "Y", "Brasil", "BRL", "Gama", "Malls"),
+        ("DDD", None, "stock", None, None, None, None, None, None, None)]
+    flat = {r.ticker: tuple(r)[1:] for r in wh.assets_flat(full).collect()}
+    assert flat["BBB3"] == ("Beta", "stock", "Brasil", "BRL", "Mines", "X") and flat["DDD"] == (None, "stock", *[None] * 4)
+    assert wh.assets_full(wh.asset_snowflake(catalog)).where("macro_sector IS NOT NULL").isEmpty()
