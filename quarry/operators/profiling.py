@@ -1,10 +1,10 @@
 """Column profiles: missing values, per-type statistics, frequencies and flags.
 
-The full profile (``profile_rows``) reads a table once: every row is
-unpivoted into (column, value) rows that are counted with map-side combine,
-and detection, distinct counts, the most frequent values and every statistic
-are computed from those weighted distinct values. The focused profiles
-(numeric, date, boolean, category, text, flags) each run one grouped
+The full profile (``profile_rows``) unpivots every row into (column, value)
+rows that are counted with map-side combine, numbers and times as stored and
+other values as text. Detection, distinct counts, the most frequent values
+and every statistic are computed from those weighted distinct values. The
+focused profiles (numeric, date, boolean, category, text, flags) each run one grouped
 aggregate over the unpivoted rows, with a fixed set of expressions however
 many columns there are. Exact quantiles come from ``quantiles``.
 
@@ -14,12 +14,14 @@ Nulls (and NaN) are never counted as values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.parsing import parse_boolean, parse_date, parse_number, trim_unicode
-from .inference import Guess, detect, elect_date_format, q
+from .inference import Guess, _is_native, detect, elect_date_format, q
 from .parallel import pinned
 from .quantiles import exact_quantiles
 
@@ -221,34 +223,42 @@ def missing_pct(missing: int, rows: int) -> float:
     return round(100.0 * missing / rows, 2) if rows else 0.0
 
 
-def value_counts_long(df: DataFrame, offset: int = 0) -> DataFrame:
-    """Every column's distinct values with their row counts, in one shuffle.
+def _stored_kind(dt) -> str | None:
+    """The semantic type of a column that is profiled from values as stored; None if its text is needed."""
+    return None if isinstance(dt, T.DecimalType) else _is_native(dt)
+
+
+def text_counts(df: DataFrame, columns: dict[int, str]) -> DataFrame:
+    """The distinct texts (k, v) of several columns with their row counts w; ``columns`` maps k to names."""
+    items = [F.struct(F.lit(k).alias("k"), as_text(df, name).alias("v")) for k, name in columns.items()]
+    return (df.select(F.explode(F.array(*items)).alias("p")).select("p.*").where(F.col("v").isNotNull())
+            .groupBy("k", "v").agg(F.count(F.lit(1)).alias("w")))
+
+
+def stored_counts(df: DataFrame, columns: dict[int, str]) -> DataFrame:
+    """The distinct numbers, times and booleans of several columns with their row counts w.
 
-    Rows are unpivoted into (column index, text as stored, typed copies of
-    native values) and counted with map-side combine, so repeated values
-    collapse before the shuffle. NaN and null are not values. Column indexes
-    start at ``offset``, so several tables can share one value table.
+    Values keep a fixed width: whole numbers and booleans are in ``i``, other
+    numbers in ``x``, times in ``t``. NaN and null are not values.
     """
     items = []
-    for i, f in enumerate(df.schema.fields):
-        dt = f.dataType
-        n = t = b = d = F.lit(None)
-        if isinstance(dt, T.NumericType):
-            n = F.nanvl(q(f.name).cast("double"), F.lit(None).cast("double"))
-            if isinstance(dt, INTEGRAL):
-                d = q(f.name).cast("decimal(38,0)")
-        elif isinstance(dt, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-            t = q(f.name).cast("timestamp_ntz")
-        elif isinstance(dt, T.BooleanType):
-            b = q(f.name)
-        items.append(F.struct(F.lit(offset + i).alias("k"), as_text(df, f.name).alias("v"),
-                              n.cast("double").alias("n"), t.cast("timestamp_ntz").alias("t"),
-                              b.cast("boolean").alias("b"), d.cast("decimal(38,0)").alias("d")))
-    long = df.select(F.explode(F.array(*items)).alias("p")).select("p.*").where(F.col("v").isNotNull())
-    return long.groupBy("k", "v", "n", "t", "b", "d").agg(F.count(F.lit(1)).alias("w"))
-
-
-def _weighted_detection(values: DataFrame, fields, text_cols: list[int]) -> dict[int, dict]:
+    for k, name in columns.items():
+        i, x, t = F.lit(None), F.lit(None), F.lit(None)
+        if isinstance(df.schema[name].dataType, (*INTEGRAL, T.BooleanType)):
+            i = q(name)
+        elif _is_float(df.schema[name].dataType):
+            x = present(df, name)
+            # Grouping takes -0.0 for 0.0; as texts they are two values.
+            i = F.when(x == 0, F.when(x.cast("string") == "-0.0", 1))
+        else:
+            t = q(name)
+        items.append(F.struct(F.lit(k).alias("k"), i.cast("long").alias("i"), x.cast("double").alias("x"),
+                              t.cast("timestamp_ntz").alias("t")))
+    return (df.select(F.explode(F.array(*items)).alias("p")).select("p.*").where("i IS NOT NULL OR x IS NOT NULL OR t IS NOT NULL")
+            .groupBy("k", "i", "x", "t").agg(F.count(F.lit(1)).alias("w")))
+
+
+def _weighted_detection(values: DataFrame, text_cols: list[int]) -> dict[int, dict]:
     """Detection statistics of text columns from their weighted values."""
     from .inference import DATE_FORMATS, DETECT_FALSE_WORDS, DETECT_TRUE_WORDS
     if not text_cols:
@@ -271,15 +281,62 @@ def _weighted_detection(values: DataFrame, fields, text_cols: list[int]) -> dict
     return {r["k"]: r.asDict() for r in rows}
 
 
+def _typed_texts(texts: DataFrame, fields, kinds: dict[int, str], formats: dict[int, str | None]) -> DataFrame:
+    """Counted texts read by their column's type: number x, time ts, boolean bo, length ln; n and i as stored."""
+    k, v = F.col("k"), F.col("v")
+    n, i = F.lit(None).cast("double"), F.lit(None).cast("long")
+    ts = F.lit(None).cast("timestamp_ntz")
+    for c, f in enumerate(fields):
+        if isinstance(f.dataType, T.NumericType):
+            n = F.when(k == c, v.cast(f.dataType).cast("double")).otherwise(n)
+            if isinstance(f.dataType, INTEGRAL):
+                i = F.when(k == c, v.cast("long")).otherwise(i)
+
+    def of(kind, *types):
+        return [c for c, f in enumerate(fields) if kinds[c] == kind and (_is_native(f.dataType) in types)]
+
+    x = (F.when(k.isin(of("numeric", "numeric")), n).when(k.isin(of("numeric", "boolean")), v.cast("boolean").cast("double"))
+         .when(k.isin(of("numeric", None, "date")), parse_number(v)))
+    for fmt in sorted({fmt for fmt in formats.values() if fmt}):
+        ts = F.when(k.isin([c for c in formats if formats[c] == fmt]), parse_date(v, fmt)).otherwise(ts)
+    bo = (F.when(k.isin(of("boolean", "numeric")), F.when(n == 1, True).when(n == 0, False))
+          .when(k.isin(of("boolean", None, "date")), parse_boolean(v)))
+    return texts.select("k", "w", n.alias("n"), i.alias("i"), x.alias("x"), ts.alias("ts"), bo.alias("bo"), F.char_length(v).alias("ln"))
+
+
+def _typed_natives(natives: DataFrame, kinds: dict[int, str]) -> DataFrame:
+    """Values counted as stored, in the columns of ``_typed_texts``."""
+    boolean = F.col("k").isin([c for c, kind in kinds.items() if kind == "boolean"])
+    n = F.when(~boolean, F.coalesce("x", F.col("i").cast("double")))
+    return natives.select("k", "w", n.alias("n"), "i", n.alias("x"), F.col("t").alias("ts"),
+                          F.when(boolean, F.col("i") == 1).alias("bo"), F.lit(None).cast("int").alias("ln"))
+
+
+def _weighted_statistics(typed: DataFrame) -> dict[int, dict]:
+    """Counts, extremes, mean and flags of every column from its counted values."""
+    n, x, w = F.col("n"), F.col("x"), F.col("w")
+    xw = F.when(x.isNotNull(), w)
+    rows = typed.groupBy("k").agg(
+        F.sum(w).alias("n"), F.count(F.lit(1)).alias("distinct"), (F.sum(x * w) / F.sum(xw)).alias("mean"),
+        F.min(x).alias("min"), F.max(x).alias("max"), F.min("ts").alias("dmin"), F.max("ts").alias("dmax"),
+        F.sum(F.when(F.col("bo"), w).otherwise(0)).alias("true"), F.sum(F.when(~F.col("bo"), w).otherwise(0)).alias("false"),
+        (F.sum(F.col("ln") * w) / F.sum(w)).alias("mean_length"),
+        F.bool_and(F.when(n.isNotNull(), n == F.floor(n))).alias("whole"),
+        F.bool_and(F.when(n.isNotNull(), n.isin(0.0, 1.0))).alias("zero_one"),
+        F.min(n).alias("fmin"), F.max(n).alias("fmax"), F.min("i").alias("imin"), F.max("i").alias("imax"))
+    return {r["k"]: r.asDict() for r in rows.collect()}
+
+
 def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tuple]:
     """One profile row per column (see ``PROFILE_SCHEMA``), chosen by its type.
 
     Without guesses the types are detected; a column absent from the given
-    guesses is profiled as text. The table is read once into weighted
+    guesses is profiled as text. The table is read into weighted
     (column, value, count) rows; detection, frequencies, distinct counts and
     every statistic then come from those rows (exact quantiles, the deviation
     a second pass around the weighted mean), so a repeated value is parsed
-    once and the input is shuffled once.
+    and moved once. Numbers, times and booleans that are profiled as such are
+    counted as stored; only other columns are turned into text.
     """
     return profile_tables([df], [guesses])[0]
 
@@ -287,45 +344,43 @@ def profile_rows(df: DataFrame, guesses: list[Guess] | None = None) -> list[tupl
 def profile_tables(frames: list[DataFrame], guesses: list | None = None) -> list[list[tuple]]:
     """``profile_rows`` of several tables at once.
 
-    The tables' value tables are unioned under one column index, so every
+    The tables' counted values are unioned under one column index, so every
     later step (detection, statistics, quantiles, deviation, top values) is
     one job for all tables together rather than one per table.
     """
-    from functools import reduce
-
-    from .inference import MAX_CATEGORY_RATIO, MIN_MATCH_RATIO, _elect, _is_native
+    from .inference import MAX_CATEGORY_RATIO, MIN_MATCH_RATIO, _elect
     guesses = guesses or [None] * len(frames)
-    slots, parts, offset = [], [], 0
-    for j, df in enumerate(frames):
-        for i, f in enumerate(df.schema.fields):
-            slots.append((j, f))
-        parts.append(value_counts_long(df, offset))
-        offset += len(df.schema.fields)
-    sized = reduce(lambda a, b: a.unionByName(b),
+    slots = [(j, f) for j, df in enumerate(frames) for f in df.schema.fields]
+    fields = [f for _, f in slots]
+    named = [{g.column_name: g for g in (gs or [])} for gs in guesses]
+    # The type of each column; None until it is detected.
+    kinds = {i: (_is_native(f.dataType) if guesses[j] is None else named[j][f.name].type if f.name in named[j] else "text")
+             for i, (j, f) in enumerate(slots)}
+    stored = {i for i, f in enumerate(fields) if kinds[i] is not None and kinds[i] == _stored_kind(f.dataType)}
+    sized = reduce(DataFrame.unionByName,
                    [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(j).alias("j"), "n") for j, df in enumerate(frames)])
     totals = {r["j"]: r["n"] for r in sized.collect()}
-    values = reduce(lambda a, b: a.unionByName(b), parts).persist()
-    fields = [f for _, f in slots]
+
+    def counted(count, some) -> DataFrame | None:
+        parts = [(df, {i: fields[i].name for i in sorted(some) if slots[i][0] == j}) for j, df in enumerate(frames)]
+        parts = [count(df, columns) for df, columns in parts if columns]
+        return reduce(DataFrame.unionByName, parts).persist() if parts else None
+
+    texts = counted(text_counts, set(kinds) - stored)
+    natives = counted(stored_counts, stored)
+    stats, numbers, ranked = {}, [], []
     try:
-        text_cols = [i for i, f in enumerate(fields) if _is_native(f.dataType) is None]
-        det = _weighted_detection(values, fields, text_cols)
-        counts = {r["k"]: (r["n"], r["distinct"]) for r in
-                  values.groupBy("k").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("distinct")).collect()}
-        named = [{g.column_name: g for g in (gs or [])} for gs in guesses]
-        kinds, formats = {}, {}
-        for i, f in enumerate(fields):
-            n = counts.get(i, (0, 0))[0]
-            native = _is_native(f.dataType)
-            table = slots[i][0]
-            g = named[table].get(f.name)
-            if guesses[table] is not None:
-                kinds[i] = g.type if g else "text"
-            elif n == 0:
-                kinds[i] = "text"
-            elif native is not None:
-                kinds[i] = native
-            else:
-                st = det[i]
+        if texts is not None:
+            counts = {r["k"]: r["n"] for r in texts.groupBy("k").agg(F.sum("w").alias("n")).collect()}
+            formats = {i: named[slots[i][0]][fields[i].name].date_format for i, kind in kinds.items()
+                       if kind == "date" and _is_native(fields[i].dataType) is None}
+            det = _weighted_detection(texts, [i for i in kinds if i in counts and (
+                kinds[i] is None or (i in formats and not formats[i]))])
+            for i in [i for i, kind in kinds.items() if kind is None]:
+                if i not in counts:
+                    kinds[i] = "text"
+                    continue
+                n, st = counts[i], det[i]
                 fmt, ratio, _ = _elect(st, "", n)
                 if st["b"] / n > MIN_MATCH_RATIO:
                     kinds[i] = "boolean"
@@ -333,67 +388,45 @@ def profile_tables(frames: list[DataFrame], guesses: list | None = None) -> list
                     kinds[i] = "numeric"
                 elif fmt is not None and ratio > MIN_MATCH_RATIO:
                     kinds[i] = "date"
+                    formats[i] = fmt
                 else:
-                    d = st["distinct"] / n
-                    kinds[i] = "category" if d <= MAX_CATEGORY_RATIO else "text"
-            if kinds[i] == "date" and native is None:
-                fmt = g.date_format if g is not None and g.date_format else None
-                if fmt is None and i in det:
-                    fmt = _elect(det[i], "", det[i]["n"])[0]
-                formats[i] = fmt
-        v, w = F.col("v"), F.col("w")
-        x = F.lit(None).cast("double")
-        ts = F.lit(None).cast("timestamp_ntz")
-        bo = F.lit(None).cast("boolean")
-        for i, f in enumerate(fields):
-            native = _is_native(f.dataType)
-            is_k = F.col("k") == i
-            if kinds[i] == "numeric":
-                x = F.when(is_k, F.col("n") if native == "numeric" else
-                           (F.col("b").cast("double") if native == "boolean" else parse_number(v))).otherwise(x)
-            elif kinds[i] == "date":
-                parsed = F.col("t") if native == "date" else (
-                    parse_date(v, formats[i]) if formats.get(i) else F.lit(None).cast("timestamp_ntz"))
-                ts = F.when(is_k, parsed).otherwise(ts)
-            elif kinds[i] == "boolean":
-                if native == "boolean":
-                    parsed = F.col("b")
-                elif native == "numeric":
-                    parsed = F.when(F.col("n") == 1, F.lit(True)).when(F.col("n") == 0, F.lit(False))
-                else:
-                    parsed = parse_boolean(v)
-                bo = F.when(is_k, parsed).otherwise(bo)
-        typed = values.select("k", "v", "n", "d", "w", x.alias("x"), ts.alias("ts"), bo.alias("bo"))
-        xw = F.when(F.col("x").isNotNull(), w)
-        first = typed.groupBy("k").agg(
-            F.sum(xw).alias("values"), (F.sum(F.col("x") * w) / F.sum(xw)).alias("mean"),
-            F.min("x").alias("min"), F.max("x").alias("max"),
-            F.min("ts").alias("dmin"), F.max("ts").alias("dmax"),
-            F.sum(F.when(F.col("bo"), w).otherwise(0)).alias("true"),
-            F.sum(F.when(~F.col("bo"), w).otherwise(0)).alias("false"),
-            (F.sum(F.char_length(v) * w) / F.sum(w)).alias("mean_length"),
-            F.bool_and(F.when(F.col("n").isNotNull(), F.col("n") == F.floor(F.col("n")))).alias("whole"),
-            F.bool_and(F.when(F.col("n").isNotNull(), F.col("n").isin(0.0, 1.0))).alias("zero_one"),
-            F.min("n").alias("fmin"), F.max("n").alias("fmax"),
-            F.min("d").alias("imin"), F.max("d").alias("imax"),
-        )
-        stats = {r["k"]: r.asDict() for r in first.collect()}
-        if "numeric" in kinds.values():
-            for k, qs in exact_quantiles(typed.select("k", "x", "w"), w="w").items():
-                stats[k]["quartiles"] = qs
-        means = [(k, st["mean"]) for k, st in stats.items() if st["mean"] is not None]
+                    kinds[i] = "category" if st["distinct"] / n <= MAX_CATEGORY_RATIO else "text"
+            for i in formats:
+                if not formats[i] and i in det:
+                    formats[i] = _elect(det[i], "", det[i]["n"])[0]
+            typed = _typed_texts(texts, fields, kinds, formats)
+            stats |= _weighted_statistics(typed)
+            numbers.append(typed.select("k", "x", "w"))
+            ranked.append(texts.select("k", "v", "w"))
+        if natives is not None:
+            typed = _typed_natives(natives, kinds)
+            stats |= _weighted_statistics(typed)
+            numbers.append(typed.select("k", "x", "w"))
+            dates = [i for i in stored if isinstance(fields[i].dataType, T.DateType)]
+            day = F.col("t").cast("date").cast("string")
+            ranked.append(natives.where(F.col("t").isNotNull()).select(
+                "k", F.when(F.col("k").isin(dates), day).otherwise(F.col("t").cast("string")).alias("v"), "w"))
+        # Columns without values have no type of their own.
+        kinds |= {i: "text" for i in kinds if i not in stats and guesses[slots[i][0]] is None}
+        means = [(k, st["mean"]) for k, st in stats.items() if kinds[k] == "numeric" and st["mean"] is not None]
         spread_rows = {}
         if means:
-            centre = values.sparkSession.createDataFrame(means, "k int, _m double")
-            dev = (typed.join(F.broadcast(centre), "k").where(F.col("x").isNotNull())
-                   .groupBy("k").agg(F.sum(w * (F.col("x") - F.col("_m")) * (F.col("x") - F.col("_m"))).alias("ss"),
-                                     F.sum(w).alias("nn")))
+            measured = reduce(DataFrame.unionByName, numbers).where(F.col("k").isin([k for k, _ in means]) & F.col("x").isNotNull())
+            for k, qs in exact_quantiles(measured, w="w").items():
+                stats[k]["quartiles"] = qs
+            centre = measured.sparkSession.createDataFrame(means, "k int, _m double")
+            off = F.col("x") - F.col("_m")
+            dev = (measured.join(F.broadcast(centre), "k")
+                   .groupBy("k").agg(F.sum(F.col("w") * off * off).alias("ss"), F.sum("w").alias("nn")))
             spread_rows = {r["k"]: (r["ss"] / (r["nn"] - 1) if r["nn"] > 1 else None) for r in dev.collect()}
         wk = Window.partitionBy("k").orderBy(F.col("w").desc(), F.col("v"))
-        best = (values.select("k", "v", "w").withColumn("r", F.row_number().over(wk))
-                .where(F.col("r") <= TOP_VALUES).collect())
+        listed = [i for i, kind in kinds.items() if kind in ("category", "text", "date")]
+        best = [r for part in ranked for r in part.where(F.col("k").isin(listed))
+                .withColumn("r", F.row_number().over(wk)).where(F.col("r") <= TOP_VALUES).collect()]
     finally:
-        values.unpersist()
+        for held in (texts, natives):
+            if held is not None:
+                held.unpersist()
     tops: dict[int, list] = {}
     for r in sorted(best, key=lambda r: (r["k"], r["r"])):
         tops.setdefault(r["k"], []).append((r["v"], r["w"]))
@@ -403,7 +436,7 @@ def profile_tables(frames: list[DataFrame], guesses: list | None = None) -> list
         total = totals[table]
         st = stats.get(i, {})
         kind = kinds[i]
-        count, distinct = counts.get(i, (0, 0))
+        count, distinct = st.get("n", 0), st.get("distinct", 0)
         numeric = kind == "numeric"
         q1 = med = q3 = None
         if numeric and st.get("quartiles"):

@@ -145,3 +145,19 @@ def test_profiling_tables_together_equals_one_at_a_time(spark, data_root):
         for a, b in zip(rows, alone):
             for x, y in zip(a, b):
                 assert x == pytest.approx(y) if isinstance(x, float) else x == y
+
+
+def test_numbers_and_times_are_counted_as_stored(spark):
+    from quarry.operators import profiling as pr
+    day = dt.date(2024, 1, 2)
+    rows = [(1, 0.0, True, day), (1, -0.0, None, day), (2, float("nan"), False, None), (None, 0.0, False, day)]
+    df = spark.createDataFrame(rows, "n long, x double, b boolean, d date")
+    values = pr.stored_counts(df, dict(enumerate(df.columns)))
+    assert "string" not in dict(values.dtypes).values()
+    counts = {}
+    for r in values.collect():
+        counts.setdefault(df.columns[r["k"]], []).append(r["w"])
+    assert {c: sorted(w) for c, w in counts.items()} == {"n": [1, 2], "x": [1, 2], "b": [1, 2], "d": [3]}
+    got = {r[0]: dict(zip(pr.PROFILE_SCHEMA.names, r)) for r in pr.profile_rows(df)}
+    assert (got["n"]["mean"], got["n"]["median"], got["x"]["count"], got["x"]["missing"]) == (4 / 3, 1.0, 3, 1)
+    assert (got["b"]["true_count"], got["b"]["false_count"], got["d"]["top_values"]) == (1, 2, [("2024-01-02", 3)])
