@@ -20,7 +20,7 @@ BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
 
 
 def decide_tickers(assets: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Per requested ticker: status, reason and quotes; plus the bars of all.
+    """Per requested ticker: status, reason and quotes; plus the bars of the loaded ones.
 
     Requested tickers are the subjects of chart responses; the chosen
     response is the status-200 one with the highest attempt, then the latest
@@ -45,12 +45,14 @@ def decide_tickers(assets: DataFrame, responses: DataFrame) -> tuple[DataFrame,
               .when(F.coalesce(F.col("_results"), F.lit(0)) < 1, F.lit("fetch_failed"))
               .when(F.coalesce(F.col("bars"), F.lit(0)) == 0, F.lit("no_quotes"))
               .when(F.col("most") > 1, F.lit("duplicate_key")))
-    decided = facts.select(
+    # Stored, as the decisions also choose the bars and the labels.
+    decided = materialize(facts.select(
         "ticker",
         F.when(reason.isNull(), F.lit("loaded")).otherwise(F.lit("rejected")).alias("status"),
         reason.alias("reason"),
-        F.when(reason.isNull(), F.col("bars")).otherwise(F.lit(0)).cast("bigint").alias("quotes"))
-    return decided, bars.select(*BAR_COLUMNS)
+        F.when(reason.isNull(), F.col("bars")).otherwise(F.lit(0)).cast("bigint").alias("quotes")))
+    loaded = decided.where(F.col("status") == "loaded").select("ticker")
+    return decided, bars.select(*BAR_COLUMNS).join(loaded, "ticker", "left_semi")
 
 
 def load_with_rejects(assets: DataFrame, responses: DataFrame) -> dict[str, DataFrame]:
@@ -59,12 +61,11 @@ def load_with_rejects(assets: DataFrame, responses: DataFrame) -> dict[str, Data
     Loaded assets take their display name and sector from the search payloads.
     """
     decided, bars = decide_tickers(assets, responses)
-    decided = materialize(decided)
     loaded = decided.where(F.col("status") == "loaded").select("ticker")
     labels = asset_labels(loaded, responses)
     return {
         "decisions": decided,
-        "quotes": bars.join(loaded, "ticker", "left_semi"),
+        "quotes": bars,
         "assets": labels,
         "rejects": decided.where(F.col("status") == "rejected").select("ticker", "reason"),
     }
